@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import ymd_date
 from pricelens.operators import allowed_amounts as oon
 from pricelens.operators import in_network as inn
-from pricelens.operators import landing, toc
+from pricelens.operators import analytics, downloads, graph, landing, toc
 from pricelens.plans.staging import StagedDocuments, stage_documents
 from pricelens.sources.splitter import SECTION_HEADER, amounts_are_numbers
 from pricelens.sources.tables import RawTables
@@ -216,3 +216,247 @@ def inn_provider_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def inn_rate_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """in_network_rates rows of every accepted in-network file."""
     return in_network_rate_rows(spark, _raw(spark, folder))
+
+
+# ------------------------------------------------------------------ allowed-amount reports
+
+
+def _oon_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return allowed_amount_rows(spark, _raw(spark, folder))
+
+
+def oon_billed_allowed_by_employer_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed and allowed out-of-network sums per employer and billing code."""
+    return analytics.oon_billed_allowed_by_employer_code(_oon_rows(spark, folder))
+
+
+def oon_allowed_ratio_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed / billed per billing class and place of service."""
+    return analytics.oon_allowed_ratio_by_class(_oon_rows(spark, folder))
+
+
+def top_tins_by_oon_billed(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty TINs with the largest billed out-of-network charges."""
+    return analytics.top_tins_by_oon_billed(_oon_rows(spark, folder))
+
+
+def oon_rows_per_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-network rows, files, employers and sums per plan."""
+    return analytics.oon_rows_per_plan(_oon_rows(spark, folder))
+
+
+def oon_npi_billed(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-network billing per listed NPI."""
+    return analytics.oon_npi_billed(_oon_rows(spark, folder))
+
+
+def oon_service_code_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Place-of-service codes per billing class on allowed amounts."""
+    return analytics.oon_service_code_mix(_oon_rows(spark, folder))
+
+
+# ------------------------------------------------------------------ in-network reports
+
+
+def _inn_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    raw = _raw(spark, folder)
+    staged = stage_in_network(spark, raw)
+    return in_network_rate_rows(spark, raw, staged), provider_reference_rows(spark, raw, staged)
+
+
+def billing_code_rate_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate count, files, min, max, mean per code type, code and class."""
+    return analytics.billing_code_rate_stats(in_network_rate_rows(spark, _raw(spark, folder)))
+
+
+def billing_code_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate rate deciles and quartiles per billing code."""
+    return analytics.billing_code_rate_quantiles(in_network_rate_rows(spark, _raw(spark, folder)))
+
+
+def top_codes_by_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 billing codes with the most rate rows."""
+    return analytics.top_codes_by_rate_rows(in_network_rate_rows(spark, _raw(spark, folder)))
+
+
+def rate_expiration_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Expired and unreadable expiration dates per in-network file."""
+    return analytics.rate_expiration_audit(in_network_rate_rows(spark, _raw(spark, folder)))
+
+
+def in_network_rate_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated in_network_rates rows collapsed with their copy counts."""
+    return analytics.in_network_rate_dedupe(in_network_rate_rows(spark, _raw(spark, folder)))
+
+
+def provider_group_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider groups by TIN and NPI set across files."""
+    return analytics.provider_group_canonical(provider_reference_rows(spark, _raw(spark, folder)))
+
+
+def rates_with_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates resolved to provider groups and NPIs."""
+    rates, refs = _inn_tables(spark, folder)
+    return analytics.rates_with_providers(rates, refs)
+
+
+def distinct_npis_per_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct NPIs per billing code."""
+    rates, refs = _inn_tables(spark, folder)
+    return analytics.distinct_npis_per_code(analytics.rates_with_providers(rates, refs))
+
+
+def npi_code_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates, TINs and rate range per NPI and billing code."""
+    rates, refs = _inn_tables(spark, folder)
+    return analytics.npi_code_rates(analytics.rates_with_providers(rates, refs))
+
+
+def tin_rate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes, rows, files and rate range per provider TIN."""
+    rates, refs = _inn_tables(spark, folder)
+    return analytics.tin_rate_summary(analytics.rates_with_groups(rates, refs))
+
+
+def rate_changes_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rate changes between snapshot dates per code, class and TIN."""
+    rates, refs = _inn_tables(spark, folder)
+    return analytics.rate_changes_by_snapshot(analytics.rates_with_groups(rates, refs))
+
+
+def inn_reference_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate rows whose provider reference names no group in their file."""
+    raw = _raw(spark, folder)
+    staged = stage_in_network(spark, raw)
+    rates = in_network_rate_rows(spark, raw, staged)
+    ids = staged.ok_section(inn.SECTION_REFERENCES).select(
+        "path", F.get_json_object("element", "$.provider_group_id").cast("bigint").alias("provider_group_id")
+    ).join(staged.inventory.select("path", F.col("stem").alias("source")), "path")
+    return analytics.reference_integrity(rates, ids)
+
+
+def duplicate_in_network_items(spark: SparkSession, folder: str) -> DataFrame:
+    """In-network items published more than once within a file."""
+    raw = _raw(spark, folder)
+    staged = stage_in_network(spark, raw)
+    items = staged.ok_section(inn.SECTION_ITEMS).join(
+        staged.inventory.select("path", F.col("stem").alias("source")), "path"
+    )
+    return analytics.duplicate_items(items)
+
+
+def in_vs_out_of_network(spark: SparkSession, folder: str) -> DataFrame:
+    """In-network rates against out-of-network allowed amounts per code."""
+    raw = _raw(spark, folder)
+    return analytics.in_vs_out_of_network(in_network_rate_rows(spark, raw), allowed_amount_rows(spark, raw))
+
+
+def billing_code_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing codes of both file kinds with their most common name."""
+    raw = _raw(spark, folder)
+    return analytics.billing_code_catalog(in_network_rate_rows(spark, raw), allowed_amount_rows(spark, raw))
+
+
+def npi_format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded NPIs that are not ten-digit numbers."""
+    raw = _raw(spark, folder)
+    return analytics.npi_format_report(provider_reference_rows(spark, raw), allowed_amount_rows(spark, raw))
+
+
+# ------------------------------------------------------------------ TOC reports and graphs
+
+
+def _toc_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    return toc.with_file_keys(backfill_rows(_raw(spark, folder)))
+
+
+def shared_network_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Employers, plans and TOCs listing each in-network file."""
+    return toc.shared_network_files(_toc_keyed(spark, folder))
+
+
+def employer_plan_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """TOCs, plans and files per employer and snapshot date."""
+    return toc.employer_plan_file_counts(_toc_keyed(spark, folder))
+
+
+def plan_network_files(spark: SparkSession, folder: str) -> DataFrame:
+    """In-network files pricing each plan per snapshot date."""
+    return toc.plan_network_files(_toc_keyed(spark, folder))
+
+
+def toc_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Files added or removed between an employer's snapshot dates."""
+    return toc.toc_snapshot_diff(_toc_keyed(spark, folder))
+
+
+def employer_network_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Employers clustered through the in-network files they share."""
+    links = toc.employer_file_edges(_toc_keyed(spark, folder))
+    edges = links.select(
+        F.concat(F.lit("E:"), "employer").alias("src"), F.concat(F.lit("F:"), "file_key").alias("dst")
+    )
+    comps = graph.connected_components(edges).filter(F.col("node").startswith("E:"))
+    employers = comps.select(
+        F.substring("node", 3, 1 << 30).alias("employer"), F.substring("component", 3, 1 << 30).alias("cluster")
+    )
+    sizes = employers.groupBy("cluster").agg(F.count("*").alias("size"))
+    return employers.join(sizes, "cluster").select("employer", "cluster", "size")
+
+
+def provider_entity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Organizations: components of TINs and NPIs linked by provider groups."""
+    refs = provider_reference_rows(spark, _raw(spark, folder)).filter(F.col("tin_value").isNotNull())
+    tin_node = F.concat(F.lit("T:"), F.col("tin_value"))
+    edges = refs.select(tin_node.alias("src"), F.explode("npi_lst").alias("npi")).select(
+        "src", F.concat(F.lit("N:"), F.col("npi")).alias("dst")
+    ).filter(F.col("dst").isNotNull()).distinct()
+    linked = graph.connected_components(edges)
+    tins = refs.select(tin_node.alias("node")).distinct()
+    alone = graph.isolated_nodes(tins.join(linked.select("node"), "node", "left_anti"))
+    return linked.unionByName(alone)
+
+
+# ------------------------------------------------------------------ download planning
+
+
+def oon_download_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed-amount files still to download, one per name."""
+    raw = _raw(spark, folder)
+    return downloads.oon_download_plan(backfill_rows(raw), raw.landed_files, raw.archived_files)
+
+
+def inn_download_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """In-network files still to download, one per name."""
+    raw = _raw(spark, folder)
+    return downloads.inn_download_plan(backfill_rows(raw), raw.landed_files)
+
+
+def pending_inn_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of in-network files still to download."""
+    return downloads.pending_count(inn_download_plan(spark, folder))
+
+
+def download_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """File names claimed by several distinct locations."""
+    return downloads.download_name_conflicts(backfill_rows(_raw(spark, folder)))
+
+
+DEFAULT_EMPLOYER_TEXT = "SUMMIT-ADMIN"
+
+
+def inn_employer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One employer's in-network files and their landed copies."""
+    raw = _raw(spark, folder)
+    return downloads.employer_in_network_files(backfill_rows(raw), raw.landed_files, DEFAULT_EMPLOYER_TEXT)
+
+
+DEFAULT_ARCHIVE_FOLDER = "file:/mnt/mrf/archive/allowed_amounts/"
+
+
+def oon_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted allowed-amount files and their archive destinations."""
+    raw = _raw(spark, folder)
+    staged = stage_allowed_amounts(spark, raw)
+    accepted = staged.status().filter(F.col("status") == "ok").select("path")
+    return downloads.archive_plan(accepted, DEFAULT_ARCHIVE_FOLDER)

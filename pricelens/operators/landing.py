@@ -123,3 +123,45 @@ def late_landed_files(files: DataFrame, days: int = 14) -> DataFrame:
         .filter(F.col("us") > F.lit(days * 86_400_000_000))
         .select("path", "snapshot", "delay_days")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the raw tables registered as views; tests
+# compare the jobs above with it.  DuckDB's url_decode keeps '+' as '+'.
+
+LANDING_INVENTORY_SQL = r"""
+WITH n AS (SELECT path, url_decode(split_part(path, '/', -1)) AS name, length, modificationTime FROM landed_files)
+SELECT path, name, regexp_replace(name, '^(.+)\.[^.]*$', '\1') AS stem,
+       CASE WHEN suffix(name, 'allowed-amounts.json.gz') THEN 'allowed_amounts'
+            WHEN suffix(name, 'in-network-rates.json.gz') THEN 'in_network' ELSE 'other' END AS kind,
+       length, modificationTime
+FROM n
+"""
+
+IDENTICAL_LANDED_FILES_SQL = r"""
+WITH f AS (SELECT path, content FROM landed_files WHERE length > 0),
+g AS (SELECT content, count(*) AS n_files, min(path) AS group_path FROM f GROUP BY content HAVING count(*) >= 2)
+SELECT f.path, g.group_path, g.n_files FROM f JOIN g USING (content)
+"""
+
+REDOWNLOADED_FILES_SQL = r"""
+SELECT l.name, l.path AS landed_path, a.path AS archived_path, l.modificationTime AS landed_at
+FROM (SELECT url_decode(split_part(path, '/', -1)) AS name, path, modificationTime FROM landed_files) l
+JOIN (SELECT url_decode(split_part(path, '/', -1)) AS name, path FROM archived_files) a USING (name)
+"""
+
+LATE_LANDED_FILES_SQL = r"""
+WITH n AS (
+  SELECT path, modificationTime, url_decode(split_part(path, '/', -1)) AS name FROM landed_files
+), d AS (
+  SELECT path, modificationTime,
+         CASE WHEN strpos(name, '_') > 0 AND regexp_matches(split_part(name, '_', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN CAST(try_strptime(split_part(name, '_', 1), '%Y-%m-%d') AS DATE) END AS snapshot
+  FROM n
+)
+SELECT path, snapshot,
+       CAST(floor((epoch_us(modificationTime) - epoch_us(CAST(snapshot AS TIMESTAMP))) / 86400000000.0) AS INTEGER) AS delay_days
+FROM d
+WHERE snapshot IS NOT NULL
+  AND epoch_us(modificationTime) - epoch_us(CAST(snapshot AS TIMESTAMP)) > 14 * 86400000000
+"""

@@ -13,7 +13,7 @@ The flat ``toc`` table has one row per structure x plan x file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import (
@@ -56,8 +56,8 @@ def latest_index(toc_index: DataFrame) -> DataFrame:
 
 def clean_line(line: Column) -> Column:
     """An index line without its trailing carriage return and surrounding
-    white space."""
-    return F.trim(F.regexp_replace(line, r"\r$", ""))
+    white space (spaces, tabs, carriage returns)."""
+    return F.regexp_replace(line, r"^\s+|\s+$", "")
 
 
 def index_urls(toc_index: DataFrame) -> DataFrame:
@@ -257,3 +257,188 @@ def fetch_report(urls: DataFrame, toc_fetches: DataFrame) -> DataFrame:
     return joined.select(
         "url", status.alias("status"), n.alias("n_fetches"), F.col("last.http_status").alias("last_status")
     )
+
+
+# ---------------------------------------------------------------- TOC reports
+
+IN_NETWORK_KEY_MARK = "_in-network-rates.json"
+
+
+def shared_network_files(toc_keyed: DataFrame) -> DataFrame:
+    """Per in-network file key: distinct employers, plans (plan_id,
+    plan_name pairs with a non-null member), TOC documents and rows."""
+    rows = toc_keyed.filter(F.col("file_key").isNotNull() & F.col("file_key").contains(IN_NETWORK_KEY_MARK))
+    plan = F.when(
+        F.col("plan_id").isNotNull() | F.col("plan_name").isNotNull(), F.struct("plan_id", "plan_name")
+    )
+    return rows.groupBy("file_key").agg(
+        F.countDistinct("employer").alias("n_employers"),
+        F.countDistinct(plan).alias("n_plans"),
+        F.countDistinct("filename").alias("n_tocs"),
+        F.count("*").alias("n_rows"),
+    )
+
+
+def employer_plan_file_counts(toc_keyed: DataFrame) -> DataFrame:
+    """Per employer and date: TOC documents, plans, in-network and
+    allowed-amount file keys listed."""
+    loc = F.col("location")
+    inn_key = F.when(loc.contains("_in-network-rates.json.gz"), F.col("file_key"))
+    oon_key = F.when(loc.contains("_allowed-amounts.json.gz"), F.col("file_key"))
+    return (
+        toc_keyed.filter(F.col("employer").isNotNull())
+        .groupBy("employer", "date")
+        .agg(
+            F.countDistinct("filename").alias("n_tocs"),
+            F.countDistinct("plan_id").alias("n_plans"),
+            F.countDistinct(inn_key).alias("n_in_network"),
+            F.countDistinct(oon_key).alias("n_allowed"),
+        )
+    )
+
+
+def plan_network_files(toc_keyed: DataFrame) -> DataFrame:
+    """Plan x snapshot date x in-network file key, with distinct employers."""
+    rows = toc_keyed.filter(
+        F.col("plan_id").isNotNull()
+        & F.col("location").contains("_in-network-rates.json.gz")
+        & F.col("file_key").isNotNull()
+    )
+    return rows.groupBy("plan_id", "date", "file_key").agg(F.countDistinct("employer").alias("n_employers"))
+
+
+def toc_snapshot_diff(toc_keyed: DataFrame) -> DataFrame:
+    """File keys each employer's TOC added or removed between consecutive
+    snapshot dates.
+
+    Works on distinct (employer, date, key) sets: the previous date comes
+    from a window over the employer's dates (a few rows per employer), and
+    the set differences are anti joins.
+    """
+    dated = toc_keyed.filter(F.col("employer").isNotNull() & F.col("date").isNotNull())
+    keys = dated.filter(F.col("file_key").isNotNull()).select("employer", "date", "file_key").distinct()
+    dates = dated.select("employer", "date").distinct()
+    w = Window.partitionBy("employer").orderBy("date")
+    steps = dates.select("employer", "date", F.lag("date").over(w).alias("prev")).filter(F.col("prev").isNotNull())
+    current = keys.join(steps, ["employer", "date"])
+    added = current.join(
+        keys.select("employer", F.col("date").alias("prev"), "file_key"), ["employer", "prev", "file_key"], "left_anti"
+    ).select("employer", "date", "file_key", F.lit("added").alias("change"))
+    before = keys.select("employer", F.col("date").alias("prev"), "file_key").join(steps, ["employer", "prev"])
+    removed = before.join(keys, ["employer", "date", "file_key"], "left_anti").select(
+        "employer", "date", "file_key", F.lit("removed").alias("change")
+    )
+    return added.unionByName(removed)
+
+
+def employer_file_edges(toc_keyed: DataFrame) -> DataFrame:
+    """Distinct (employer, file_key) links through in-network files."""
+    return (
+        toc_keyed.filter(
+            F.col("employer").isNotNull()
+            & F.col("file_key").isNotNull()
+            & F.col("file_key").contains(IN_NETWORK_KEY_MARK)
+        )
+        .select("employer", "file_key")
+        .distinct()
+    )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the raw tables registered as views, stating
+# what the jobs above return; tests compare the jobs with it.
+
+LATEST_INDEX_SQL = r"""
+SELECT index_file
+FROM (SELECT DISTINCT index_file FROM toc_index)
+ORDER BY right(regexp_replace(index_file, '\.[^.]*$', ''), 10) DESC, index_file DESC
+LIMIT 1
+"""
+
+INDEX_URLS_SQL = r"""
+WITH latest AS (""" + LATEST_INDEX_SQL + r"""),
+cleaned AS (
+  SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS url
+  FROM toc_index WHERE index_file = (SELECT index_file FROM latest)
+)
+SELECT url FROM cleaned WHERE url <> ''
+"""
+
+# TOC rows of a bag of URLs given by the CTE ``urls``.
+_TOC_ROWS_SQL = r"""
+best AS (
+  SELECT url, body FROM (
+    SELECT url, body, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM toc_fetches WHERE http_status = 200)
+  WHERE rn = 1 AND coalesce(json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) = 'OBJECT', false)
+),
+docs AS (
+  SELECT u.url,
+         json_transform(CASE WHEN json_valid(b.body) THEN b.body ELSE '{}' END, '{"reporting_entity_name": "VARCHAR", "reporting_entity_type": "VARCHAR",
+           "reporting_structure": [{"reporting_plans": [{"plan_name": "VARCHAR", "plan_id": "VARCHAR",
+             "plan_id_type": "VARCHAR", "plan_market_type": "VARCHAR"}],
+             "in_network_files": [{"description": "VARCHAR", "location": "VARCHAR"}],
+             "allowed_amount_file": {"description": "VARCHAR", "location": "VARCHAR"}}]}') AS d
+  FROM urls u JOIN best b USING (url)
+),
+structures AS (
+  SELECT url, d.reporting_entity_name AS en, d.reporting_entity_type AS et, unnest(d.reporting_structure) AS rs FROM docs
+),
+plans AS (
+  SELECT url, en, et, rs, unnest(rs.reporting_plans) AS p FROM structures WHERE rs IS NOT NULL
+),
+pairs AS (
+  SELECT url, en, et, p,
+         unnest(list_concat(coalesce(rs.in_network_files, []),
+                CASE WHEN rs.allowed_amount_file IS NULL THEN [] ELSE [rs.allowed_amount_file] END)) AS f
+  FROM plans
+),
+named AS (
+  SELECT *, split_part(split_part(url, '?', 1), '/', -1) AS filename FROM pairs
+)
+SELECT filename,
+       CASE WHEN strpos(filename, '_') > 0 AND regexp_matches(split_part(filename, '_', 1), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+            THEN CAST(try_strptime(split_part(filename, '_', 1), '%Y-%m-%d') AS DATE) END AS date,
+       CASE WHEN strpos(filename, '_') > 0 THEN split_part(filename, '_', 2) END AS employer,
+       coalesce(en, '') AS entity_name, coalesce(et, '') AS entity_type,
+       p.plan_name, p.plan_id, p.plan_id_type, p.plan_market_type, f.description, f.location
+FROM named
+"""
+
+TOC_INGEST_SQL = r"""
+WITH urls AS (""" + INDEX_URLS_SQL + r"""),
+""" + _TOC_ROWS_SQL
+
+TOC_BACKFILL_SQL = r"""
+WITH urls AS (
+  SELECT DISTINCT regexp_replace(line, '^\s+|\s+$', '', 'g') AS url FROM toc_index
+  WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> ''
+),
+""" + _TOC_ROWS_SQL
+
+DISTINCT_LOCATIONS_SQL = r"""
+SELECT location, count(*) AS n_rows FROM (""" + TOC_BACKFILL_SQL + r""")
+WHERE location IS NOT NULL GROUP BY location
+"""
+
+FETCH_REPORT_SQL = r"""
+WITH urls AS (SELECT DISTINCT url FROM (""" + INDEX_URLS_SQL + r""")),
+stats AS (
+  SELECT url, count(*) AS n_fetches,
+         max(CASE WHEN rn = 1 THEN http_status END) AS last_status
+  FROM (SELECT url, http_status,
+               row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, http_status DESC) AS rn
+        FROM toc_fetches)
+  GROUP BY url
+),
+best AS (
+  SELECT url, coalesce(json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) = 'OBJECT', false) AS ok FROM (
+    SELECT url, body, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM toc_fetches WHERE http_status = 200)
+  WHERE rn = 1
+)
+SELECT u.url,
+       CASE WHEN coalesce(s.n_fetches, 0) = 0 THEN 'missing' WHEN coalesce(b.ok, false) THEN 'loaded' ELSE 'failed' END AS status,
+       coalesce(s.n_fetches, 0) AS n_fetches, s.last_status
+FROM urls u LEFT JOIN stats s USING (url) LEFT JOIN best b USING (url)
+"""
