@@ -15,7 +15,9 @@ from pricelens.functions import ymd_date
 from pricelens.operators import allowed_amounts as oon
 from pricelens.operators import in_network as inn
 from pricelens.operators import analytics, downloads, graph, landing, toc
+from pricelens.plans import loaders, merges
 from pricelens.plans.staging import StagedDocuments, stage_documents
+from pricelens.session import new_work_folder
 from pricelens.sources.splitter import SECTION_HEADER, amounts_are_numbers
 from pricelens.sources.tables import RawTables
 
@@ -460,3 +462,85 @@ def oon_archive(spark: SparkSession, folder: str) -> DataFrame:
     staged = stage_allowed_amounts(spark, raw)
     accepted = staged.status().filter(F.col("status") == "ok").select("path")
     return downloads.archive_plan(accepted, DEFAULT_ARCHIVE_FOLDER)
+
+
+# ------------------------------------------------------------------ resumable loads and merges
+
+
+def toc_ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every indexed URL's TOC rows into a store, run twice: the
+    second run finds every URL recorded and adds nothing."""
+    raw = _raw(spark, folder)
+    root = new_work_folder(spark, "toc")
+    urls = toc.all_index_urls(raw.toc_index)
+    for _ in range(2):
+        store = loaders.load_toc(spark, urls, raw.toc_fetches, root)
+    return store.read("toc")
+
+
+def oon_ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, ledger and archive allowed-amount files, run twice; the
+    result is the allowed_amounts rows after the second run."""
+    raw = _raw(spark, folder)
+    root = new_work_folder(spark, "allowed-amounts")
+    plans = toc.plan_metadata(backfill_rows(raw))
+    for _ in range(2):
+        load = loaders.load_allowed_amounts(spark, raw.landed_files, plans, root, archive_folder=root + "/archive")
+    return load.rows()
+
+
+def inn_ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Load provider references and rates of in-network files, run twice;
+    the result is the in_network_rates rows after the second run."""
+    raw = _raw(spark, folder)
+    root = new_work_folder(spark, "in-network")
+    for _ in range(2):
+        store = loaders.load_in_network(spark, raw.landed_files, root)
+    return store.read("in_network_rates")
+
+
+def toc_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current TOC: snapshots merged one date at a time, keyed by employer."""
+    rows = backfill_rows(_raw(spark, folder)).filter(F.col("date").isNotNull()).checkpoint()
+    dates = sorted(r[0] for r in rows.select("date").distinct().collect())
+    root = new_work_folder(spark, "toc-current")
+    store = None
+    for d in dates:
+        store = merges.merge_toc_current(spark, rows.filter(F.col("date") == F.lit(d)), root)
+    if store is None:
+        return rows.limit(0)
+    return store.read("toc")
+
+
+def allowed_amounts_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """allowed_amounts upserted by file key, files loaded in arrival order."""
+    raw = _raw(spark, folder)
+    staged = stage_allowed_amounts(spark, raw)
+    rows = allowed_amount_rows(spark, raw, staged, with_path=True).checkpoint()
+    accepted = staged.status().filter(F.col("status") == "ok").select("path")
+    files = accepted.join(staged.inventory.select("path", F.col("stem").alias("fn"), "modificationTime"), "path")
+    root = new_work_folder(spark, "allowed-amounts-merge")
+    store = None
+    for batch in loaders.arrival_batches(files, loaders.DEFAULT_FILES_PER_BATCH, ["modificationTime", "path"]):
+        store = merges.merge_allowed_amounts(spark, rows.join(batch.select("path"), "path", "left_semi"), batch, root)
+    if store is None:
+        return rows.drop("path").limit(0)
+    return store.read("allowed_amounts")
+
+
+def npi_directory_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider directory keyed by NPI, merging in-network files in arrival order."""
+    raw = _raw(spark, folder)
+    staged = stage_in_network(spark, raw)
+    refs = provider_reference_rows(spark, raw, staged).checkpoint()
+    files = staged.status().filter(F.col("status") == "ok").join(
+        staged.inventory.select("path", F.col("stem").alias("source"), "modificationTime"), "path"
+    ).select("source", "modificationTime", merges.load_order("modificationTime", "source").alias("order"))
+    root = new_work_folder(spark, "npi-directory")
+    directory = None
+    for batch in loaders.arrival_batches(files, loaders.DEFAULT_FILES_PER_BATCH, ["modificationTime", "source"]):
+        order = batch.select("source", "order")
+        directory = merges.merge_npi_directory(spark, refs.join(order.select("source"), "source", "left_semi"), order, root)
+    if directory is None:
+        directory = merges.directory_store(spark, root).read("directory")
+    return merges.npi_directory(directory)

@@ -67,7 +67,7 @@ def in_network_files(headers: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def flatten_provider_references(refs: DataFrame, files: DataFrame) -> DataFrame:
+def flatten_provider_references(refs: DataFrame, files: DataFrame, with_path: bool = False) -> DataFrame:
     """``provider_references`` elements (path, element) -> one row per
     provider group: tin_value, tin_type, npi_lst, provider_group_id, source.
 
@@ -77,18 +77,21 @@ def flatten_provider_references(refs: DataFrame, files: DataFrame) -> DataFrame:
     dim = broadcast_if_small(files.select("path", "source"))
     parsed = refs.select("path", F.from_json("element", PROVIDER_REFERENCE_SCHEMA).alias("r")).join(dim, "path")
     groups = parsed.select(
-        "source", F.col("r.provider_group_id").alias("provider_group_id"), F.explode("r.provider_groups").alias("g")
+        "path", "source", F.col("r.provider_group_id").alias("provider_group_id"),
+        F.explode("r.provider_groups").alias("g"),
     )
+    extra = ["path"] if with_path else []
     return groups.select(
         id_text(F.col("g.tin.value")).alias("tin_value"),
         F.col("g.tin.type").alias("tin_type"),
         id_text_list(F.col("g.npi"), NPI_CHARS).alias("npi_lst"),
         "provider_group_id",
         "source",
-    ).select(*PROVIDER_REFERENCES_COLUMNS)
+        "path",
+    ).select(*PROVIDER_REFERENCES_COLUMNS, *extra)
 
 
-def flatten_in_network_rates(items: DataFrame, files: DataFrame) -> DataFrame:
+def flatten_in_network_rates(items: DataFrame, files: DataFrame, with_path: bool = False) -> DataFrame:
     """``in_network`` elements (path, element) -> one row per item x
     negotiated rate x price x provider reference id (in_network_rates).
 
@@ -101,7 +104,7 @@ def flatten_in_network_rates(items: DataFrame, files: DataFrame) -> DataFrame:
         "negotiation_arrangement", "name", "billing_code_type", "billing_code_type_version",
         "billing_code", "description",
     ]
-    file_cols = ["source", "reporting_entity_name", "reporting_entity_type"]
+    file_cols = ["path", "source", "reporting_entity_name", "reporting_entity_type"]
     per_item = parsed.select(
         *file_cols, *[F.col(f"it.{c}").alias(c) for c in item_cols], F.explode("it.negotiated_rates").alias("r")
     )
@@ -121,4 +124,4 @@ def flatten_in_network_rates(items: DataFrame, files: DataFrame) -> DataFrame:
         F.col("pp.additional_information").alias("additional_information"),
         F.explode("refs").alias("provider_reference"),
     )
-    return per_price.select(*IN_NETWORK_RATES_COLUMNS)
+    return per_price.select(*IN_NETWORK_RATES_COLUMNS, *(["path"] if with_path else []))

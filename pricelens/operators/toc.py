@@ -13,6 +13,8 @@ The flat ``toc`` table has one row per structure x plan x file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,19 +114,22 @@ def toc_filename(url: Column) -> Column:
     return last_segment(strip_query(url))
 
 
-def flatten_toc(docs: DataFrame, url_col: str = "url", body_col: str = "body") -> DataFrame:
+def flatten_toc(docs: DataFrame, url_col: str = "url", body_col: str = "body", carry: Sequence[str] = ()) -> DataFrame:
     """Flatten TOC documents (one row per URL occurrence with its body) into
     toc rows: per reporting_structure element, every plan paired with every
     file (in_network_files, then allowed_amount_file when present).
 
     The explodes are lateral (generate) operators: no shuffle, no cartesian
-    product.  Absent or null arrays count as empty.
+    product.  Absent or null arrays count as empty.  ``carry`` names
+    input columns passed through after the TOC columns.
     """
+    carry = list(carry)
     parsed = docs.select(
-        F.col(url_col).alias("url"), F.from_json(F.col(body_col), TOC_DOCUMENT_SCHEMA).alias("d")
+        F.col(url_col).alias("url"), F.from_json(F.col(body_col), TOC_DOCUMENT_SCHEMA).alias("d"), *carry
     )
     filename = toc_filename(F.col("url"))
     header = parsed.select(
+        *carry,
         filename.alias("filename"),
         F.coalesce(F.col("d.reporting_entity_name"), F.lit("")).alias("entity_name"),
         F.coalesce(F.col("d.reporting_entity_type"), F.lit("")).alias("entity_type"),
@@ -135,12 +140,12 @@ def flatten_toc(docs: DataFrame, url_col: str = "url", body_col: str = "body") -
         F.array_compact(F.array(F.col("rs.allowed_amount_file"))),
     )
     plans = header.select(
-        "filename", "entity_name", "entity_type",
+        *carry, "filename", "entity_name", "entity_type",
         F.explode(F.col("rs.reporting_plans")).alias("p"),
         files.alias("files"),
     )
     pairs = plans.select(
-        "filename", "entity_name", "entity_type", "p", F.explode("files").alias("f")
+        *carry, "filename", "entity_name", "entity_type", "p", F.explode("files").alias("f")
     )
     first = F.substring_index(F.col("filename"), "_", 1)
     return pairs.select(
@@ -155,7 +160,8 @@ def flatten_toc(docs: DataFrame, url_col: str = "url", body_col: str = "body") -
         F.col("p.plan_market_type").alias("plan_market_type"),
         F.col("f.description").alias("description"),
         F.col("f.location").alias("location"),
-    ).select(*TOC_COLUMNS)
+        *carry,
+    ).select(*TOC_COLUMNS, *carry)
 
 
 def toc_rows(urls: DataFrame, toc_fetches: DataFrame) -> DataFrame:
