@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import ymd_date
 from pricelens.operators import allowed_amounts as oon
 from pricelens.operators import in_network as inn
-from pricelens.operators import analytics, downloads, graph, landing, toc
+from pricelens.operators import analytics, downloads, graph, landing, model, similarity, toc
 from pricelens.plans import loaders, merges
 from pricelens.plans.staging import StagedDocuments, stage_documents
 from pricelens.session import new_work_folder
@@ -544,3 +544,29 @@ def npi_directory_merge(spark: SparkSession, folder: str) -> DataFrame:
     if directory is None:
         directory = merges.directory_store(spark, root).read("directory")
     return merges.npi_directory(directory)
+
+
+# ------------------------------------------------------------------ model
+
+
+def allowed_amount_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the allowed-amount model on all but the last fifth of files,
+    save it, and return its predictions for the held-out files."""
+    rows = model.labelled(allowed_amount_rows(spark, _raw(spark, folder))).checkpoint()
+    train, test = model.split_by_file(rows)
+    fitted = model.fit(train)
+    fitted.write().save(new_work_folder(spark, "allowed-amount-model"))
+    return model.score(fitted, test)
+
+
+# ------------------------------------------------------------------ network similarity
+
+
+def similar_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per in-network file, the other file whose NPI set overlaps it most."""
+    return similarity.most_similar(provider_reference_rows(spark, _raw(spark, folder)))
+
+
+def similar_networks_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash estimate of each file's most similar other file."""
+    return similarity.most_similar_approx(provider_reference_rows(spark, _raw(spark, folder)))
