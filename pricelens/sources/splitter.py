@@ -280,9 +280,13 @@ def _open_path(path: str) -> Iterator[bytes]:
     object stores), for listings that carry no ``content`` column."""
     from pyarrow import fs
 
-    uri = "file:///" + path[len("file:/") :].lstrip("/") if path.startswith("file:/") else path
-    filesystem, inner = fs.FileSystem.from_uri(uri)
-    with filesystem.open_input_stream(inner) as stream:
+    from urllib.parse import unquote
+
+    if path.startswith("file:"):
+        filesystem, inner = fs.LocalFileSystem(), "/" + unquote(path[len("file:"):].lstrip("/"))
+    else:
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    with filesystem.open_input_stream(inner, compression=None) as stream:
         while True:
             data = stream.read(_READ_CHUNK)
             if not data:
