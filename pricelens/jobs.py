@@ -570,3 +570,37 @@ def similar_networks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_networks_approx(spark: SparkSession, folder: str) -> DataFrame:
     """MinHash estimate of each file's most similar other file."""
     return similarity.most_similar_approx(provider_reference_rows(spark, _raw(spark, folder)))
+
+
+# ------------------------------------------------------------------ per-file ledgers
+
+
+def inn_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed in-network file: status, reason, array sizes, items
+    missing a required key, and provider and rate rows it contributes."""
+    raw = _raw(spark, folder)
+    staged = stage_in_network(spark, raw)
+    report = quarantine_report(staged, "source")
+    items = staged.ok_section(inn.SECTION_ITEMS)
+    keys = F.json_object_keys("element")
+    missing = F.exists(
+        F.array(*[F.lit(k) for k in loaders.IN_NETWORK_REQUIRED_KEYS]), lambda k: ~F.array_contains(keys, k)
+    )
+    issues = items.groupBy("path").agg(F.count(F.when(missing, 1)).alias("n_items_missing_keys"))
+    files = _inn_files(staged)
+    refs = inn.flatten_provider_references(staged.ok_section(inn.SECTION_REFERENCES), files, with_path=True)
+    rates = inn.flatten_in_network_rates(items, files, with_path=True)
+    n_refs = refs.groupBy("path").agg(F.count("*").alias("n_provider_rows"))
+    n_rates = rates.groupBy("path").agg(F.count("*").alias("n_rate_rows"))
+    zero = F.lit(0).cast("bigint")
+    return (
+        report.join(issues, "path", "left").join(n_refs, "path", "left").join(n_rates, "path", "left")
+        .select(
+            "path", "source", "status", "reason",
+            F.coalesce(F.col("counts")[inn.SECTION_ITEMS], zero).alias("n_items"),
+            F.coalesce(F.col("counts")[inn.SECTION_REFERENCES], zero).alias("n_references"),
+            F.coalesce("n_items_missing_keys", zero).alias("n_items_missing_keys"),
+            F.coalesce("n_provider_rows", zero).alias("n_provider_rows"),
+            F.coalesce("n_rate_rows", zero).alias("n_rate_rows"),
+        )
+    )
