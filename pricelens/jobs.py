@@ -332,7 +332,7 @@ def inn_reference_integrity(spark: SparkSession, folder: str) -> DataFrame:
     staged = stage_in_network(spark, raw)
     rates = in_network_rate_rows(spark, raw, staged)
     ids = staged.ok_section(inn.SECTION_REFERENCES).select(
-        "path", F.get_json_object("element", "$.provider_group_id").cast("bigint").alias("provider_group_id")
+        "path", F.get_json_object("element", "$.provider_group_id").try_cast("bigint").alias("provider_group_id")
     ).join(staged.inventory.select("path", F.col("stem").alias("source")), "path")
     return analytics.reference_integrity(rates, ids)
 

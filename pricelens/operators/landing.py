@@ -114,8 +114,10 @@ def late_landed_files(files: DataFrame, days: int = 14) -> DataFrame:
     token = F.substring_index(F.col("name"), "_", 1)
     has_token = F.col("name").contains("_")
     snap = F.when(has_token, iso_date(token))
-    start = F.to_timestamp(snap)
-    seconds = F.unix_micros(F.col("modificationTime")) - F.unix_micros(start)
+    # UTC midnight of the snapshot date, in microseconds; independent of the
+    # session time zone.
+    start = F.unix_date(snap).cast("bigint") * F.lit(86_400_000_000)
+    seconds = F.unix_micros(F.col("modificationTime")) - start
     delay = F.floor(seconds / F.lit(86_400_000_000)).cast("int")
     return (
         inv.select("path", snap.alias("snapshot"), "modificationTime", seconds.alias("us"), delay.alias("delay_days"))

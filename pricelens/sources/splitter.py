@@ -380,6 +380,7 @@ def split_documents(
     files: DataFrame,
     arrays: Sequence[str],
     check: Callable[[str, object], bool] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Split each file of ``files`` (columns ``path`` and, optionally,
     ``content``) into element, header and status rows.
@@ -398,7 +399,8 @@ def split_documents(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _split_batches(batches, arrays, check, has_content)
 
-    return files.select(*cols).mapInArrow(run, SPLIT_SCHEMA)
+    n = partitions or 4 * files.sparkSession.sparkContext.defaultParallelism
+    return files.select(*cols).repartition(n, "path").mapInArrow(run, SPLIT_SCHEMA)
 
 
 def ship_by_value(module) -> None:

@@ -65,6 +65,11 @@ def start_in_network_stream(
     return _run(files.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), available_now)
 
 
+def utc_day(ts: F.Column) -> F.Column:
+    """Calendar day (UTC) of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_counts(files: DataFrame) -> DataFrame:
     """Streaming aggregate: files and bytes per landing day (UTC) and kind.
 
@@ -72,7 +77,7 @@ def daily_counts(files: DataFrame) -> DataFrame:
     landed, and the state is one row per (day, kind).
     """
     inv = landing_inventory(files.select("path", "modificationTime", "length"))
-    return inv.groupBy(F.to_date("modificationTime").alias("day"), "kind").agg(
+    return inv.groupBy(utc_day(F.col("modificationTime")).alias("day"), "kind").agg(
         F.count("*").alias("n_files"), F.sum("length").alias("bytes")
     )
 

@@ -20,8 +20,9 @@ from pricelens.schemas import TOC_SCHEMA
 
 
 def fetch_version() -> F.Column:
-    """Text ordered like (fetched_at, body)."""
-    return F.concat(F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("|"), F.col("body"))
+    """Text ordered like (fetched_at, body); the instant is written as
+    zero-padded microseconds, independent of the session time zone."""
+    return F.concat(F.lpad(F.unix_micros(F.col("fetched_at")).cast("string"), 20, "0"), F.lit("|"), F.col("body"))
 
 
 def upsert_fetches(spark: SparkSession, fetches: DataFrame, urls: DataFrame, store: Store) -> None:
