@@ -604,3 +604,12 @@ def inn_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce("n_rate_rows", zero).alias("n_rate_rows"),
         )
     )
+
+
+def toc_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs of every index snapshot still without a usable document (no
+    status-200 fetch, or its latest 200 body is not one JSON object): the
+    list to fetch next, with the fetches made so far."""
+    raw = _raw(spark, folder)
+    report = toc.fetch_report(toc.all_index_urls(raw.toc_index), raw.toc_fetches)
+    return report.filter(F.col("status") != "loaded")

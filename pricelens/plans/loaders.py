@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import allowed_amounts as oon
@@ -51,18 +51,33 @@ def _noop(step: str) -> None:
 
 
 def arrival_batches(pending: DataFrame, per_batch: int, order: list[str]) -> list[DataFrame]:
-    """Split a (small) listing into consecutive batches in ``order``.
-
-    Only the batch numbers reach the driver; each batch stays a DataFrame.
-    The numbering window runs over the listing (one row per file or URL,
-    no content) and is checkpointed so every batch sees the same numbers.
+    """Split a listing into batches of about ``per_batch`` rows, in arrival
+    order.
+
+    ``order[0]`` is the arrival column: a timestamp (files, batched by UTC
+    arrival day) or text (URLs, batched by hash).  A day with more than
+    ``per_batch`` rows is split further by a hash of the row, so no global
+    sort or single-partition window is needed; only the small set of batch
+    keys reaches the driver.  The listing is checkpointed so every batch
+    sees the same keys.
     """
-    checkpoint_root(pending.sparkSession)
-    numbered = pending.withColumn(
-        "_batch", F.floor((F.row_number().over(Window.orderBy(*order)) - 1) / per_batch)
-    ).checkpoint()
-    ids = sorted(r[0] for r in numbered.select("_batch").distinct().collect())
-    return [numbered.filter(F.col("_batch") == i).drop("_batch") for i in ids]
+    spark = pending.sparkSession
+    checkpoint_root(spark)
+    first = pending.schema[order[0]].dataType.typeName()
+    if first == "timestamp":
+        day = F.floor(F.unix_micros(F.col(order[0])) / F.lit(86_400_000_000))
+    else:
+        day = F.lit(0)
+    keyed = pending.withColumn("_day", day).checkpoint()
+    sizes = keyed.groupBy("_day").agg(F.ceil(F.count("*") / F.lit(per_batch)).alias("_n"))
+    row_hash = F.xxhash64(*[F.col(c) for c in order])
+    batched = keyed.join(F.broadcast(sizes), "_day").withColumn(
+        "_part", F.pmod(row_hash, F.col("_n"))
+    ).drop("_n").checkpoint()
+    keys = sorted((r[0], r[1]) for r in batched.select("_day", "_part").distinct().collect())
+    return [
+        batched.filter((F.col("_day") == d) & (F.col("_part") == p)).drop("_day", "_part") for d, p in keys
+    ]
 
 
 def _info(**cols) -> F.Column:
