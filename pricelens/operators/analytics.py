@@ -30,10 +30,6 @@ def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def _sum_or_null(c: str) -> Column:
-    return F.sum(c)
-
-
 # ------------------------------------------------------------------ allowed amounts
 
 

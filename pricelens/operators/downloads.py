@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.landing import decoded_name, landing_inventory
-from pricelens.operators.toc import location_file_keys
+from pricelens.operators.toc import TOC_WITH_FILE_KEYS_SQL, location_file_keys
 
 ALLOWED_MARK = "_allowed-amounts.json.gz"
 IN_NETWORK_MARK = "_in-network-rates.json.gz"
@@ -114,3 +114,59 @@ def archive_plan(accepted: DataFrame, archive_folder: str) -> DataFrame:
     return accepted.select(
         "path", F.concat(F.lit(folder), F.substring_index(F.col("path"), "/", -1)).alias("archive_path")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the raw tables registered as views; tests
+# compare the jobs above with it.
+
+_LISTED_NAMES_SQL = r"""
+listed AS (
+  SELECT url_decode(split_part(path, '/', -1)) AS ascii_name FROM landed_files
+  {archived}
+)
+"""
+
+
+def _plan_sql(mark: str, with_archive: bool, select: str) -> str:
+    archived = "UNION SELECT url_decode(split_part(path, '/', -1)) FROM archived_files" if with_archive else ""
+    return (
+        TOC_WITH_FILE_KEYS_SQL + ",\n" + _LISTED_NAMES_SQL.format(archived=archived) + r""",
+pending AS (
+  SELECT * FROM file_keys
+  WHERE strpos(location, '""" + mark + r"""') > 0 AND ascii_name IS NOT NULL
+    AND ascii_name NOT IN (SELECT ascii_name FROM listed WHERE ascii_name IS NOT NULL)
+),
+chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ascii_name ORDER BY location DESC) AS rn FROM pending)
+  WHERE rn = 1
+)
+""" + select
+    )
+
+
+OON_DOWNLOAD_PLAN_SQL = _plan_sql(
+    ALLOWED_MARK, True,
+    r"""SELECT ascii_name AS name, location,
+       coalesce(fn IS NOT NULL AND fn <> ascii_name, false) AS direct,
+       CASE WHEN fn IS NOT NULL AND fn <> ascii_name THEN fd || '/' || encoded_name END AS request_path
+FROM chosen""",
+)
+
+INN_DOWNLOAD_PLAN_SQL = _plan_sql(
+    IN_NETWORK_MARK, False,
+    r"""SELECT ascii_name AS name, location,
+       CASE WHEN fd IS NOT NULL THEN fd || '/' || encoded_name END AS request_path
+FROM chosen""",
+)
+
+PENDING_INN_COUNT_SQL = "SELECT count(*) AS n FROM (" + INN_DOWNLOAD_PLAN_SQL + ")"
+
+DOWNLOAD_NAME_CONFLICTS_SQL = TOC_WITH_FILE_KEYS_SQL + r"""
+SELECT ascii_name AS name, count(DISTINCT location) AS n_locations, max(location) AS kept_location
+FROM file_keys
+WHERE (strpos(location, '_allowed-amounts.json.gz') > 0 OR strpos(location, '_in-network-rates.json.gz') > 0)
+  AND ascii_name IS NOT NULL
+GROUP BY ascii_name
+HAVING count(DISTINCT location) >= 2
+"""

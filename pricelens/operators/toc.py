@@ -192,12 +192,6 @@ def location_file_keys(locations: DataFrame, col: str = "location") -> DataFrame
     )
 
 
-def file_key(location: Column) -> Column:
-    """The file key of one location (ASCII name minus its last suffix)."""
-    name = F.coalesce(query_param(location, "fn"), decode_query_value(last_segment(strip_query(location))))
-    return file_stem(ascii_name(name))
-
-
 def distinct_locations(toc: DataFrame) -> DataFrame:
     """Distinct non-null locations with the number of TOC rows naming them."""
     return (
@@ -448,3 +442,99 @@ SELECT u.url,
        coalesce(s.n_fetches, 0) AS n_fetches, s.last_status
 FROM urls u LEFT JOIN stats s USING (url) LEFT JOIN best b USING (url)
 """
+
+# File keys of the distinct locations of the TOC rows given by CTE ``toc``.
+_FILE_KEYS_SQL = r"""
+locs AS (SELECT DISTINCT location FROM toc WHERE location IS NOT NULL),
+raw_parts AS (
+  SELECT location,
+         list_filter(regexp_extract_all(location, '[?&]fd=([^&#]*)', 1), lambda x: trim(x) <> '')[1] AS fd_raw,
+         list_filter(regexp_extract_all(location, '[?&]fn=([^&#]*)', 1), lambda x: trim(x) <> '')[1] AS fn_raw,
+         split_part(split_part(location, '?', 1), '/', -1) AS seg_raw
+  FROM locs
+),
+decoded AS (
+  SELECT location,
+         try(url_decode(replace(fd_raw, '+', ' '))) AS fd,
+         try(url_decode(replace(fn_raw, '+', ' '))) AS fn,
+         try(url_decode(replace(seg_raw, '+', ' '))) AS seg
+  FROM raw_parts
+),
+named AS (SELECT location, fd, fn, coalesce(fn, seg) AS name FROM decoded),
+keys AS (
+  SELECT location, fd, fn, name,
+         regexp_replace(name, '[^\x00-\x7F]', '', 'g') AS ascii_name,
+         replace(replace(replace(replace(replace(replace(url_encode(name),
+           '%3F', '?'), '%3D', '='), '%2F', '/'), '%3A', ':'), '%26', '&'), '%7E', '~') AS encoded_name
+  FROM named
+),
+file_keys AS (
+  SELECT *, regexp_replace(split_part(ascii_name, '/', -1), '^(.+)\.[^.]*$', '\1') AS file_key FROM keys
+)
+"""
+
+TOC_WITH_FILE_KEYS_SQL = "WITH toc AS (" + TOC_BACKFILL_SQL + "),\n" + _FILE_KEYS_SQL
+
+LOCATION_FILE_KEYS_SQL = TOC_WITH_FILE_KEYS_SQL + r"""
+SELECT location, fd, fn, name, ascii_name, encoded_name, file_key FROM file_keys
+"""
+
+PLAN_METADATA_SQL = TOC_WITH_FILE_KEYS_SQL + r"""
+SELECT fn, plan_id, plan_id_type, plan_market_type, employer, entity_name, entity_type FROM (
+  SELECT k.file_key AS fn, t.*,
+         row_number() OVER (PARTITION BY k.file_key ORDER BY
+           t.date DESC NULLS LAST, t.filename DESC NULLS LAST, t.plan_id DESC NULLS LAST,
+           t.plan_id_type DESC NULLS LAST, t.plan_market_type DESC NULLS LAST, t.employer DESC NULLS LAST,
+           t.entity_name DESC NULLS LAST, t.entity_type DESC NULLS LAST) AS rn
+  FROM toc t JOIN file_keys k USING (location)
+  WHERE t.description = 'allowed amount file' AND k.file_key IS NOT NULL)
+WHERE rn = 1
+"""
+
+SHARED_NETWORK_FILES_SQL = TOC_WITH_FILE_KEYS_SQL + r"""
+SELECT k.file_key,
+       count(DISTINCT t.employer) AS n_employers,
+       count(DISTINCT CASE WHEN t.plan_id IS NOT NULL OR t.plan_name IS NOT NULL THEN row(t.plan_id, t.plan_name) END) AS n_plans,
+       count(DISTINCT t.filename) AS n_tocs,
+       count(*) AS n_rows
+FROM toc t JOIN file_keys k USING (location)
+WHERE k.file_key IS NOT NULL AND strpos(k.file_key, '_in-network-rates.json') > 0
+GROUP BY k.file_key
+"""
+
+EMPLOYER_PLAN_FILE_COUNTS_SQL = TOC_WITH_FILE_KEYS_SQL + r"""
+SELECT t.employer, t.date,
+       count(DISTINCT t.filename) AS n_tocs,
+       count(DISTINCT t.plan_id) AS n_plans,
+       count(DISTINCT CASE WHEN strpos(t.location, '_in-network-rates.json.gz') > 0 THEN k.file_key END) AS n_in_network,
+       count(DISTINCT CASE WHEN strpos(t.location, '_allowed-amounts.json.gz') > 0 THEN k.file_key END) AS n_allowed
+FROM toc t LEFT JOIN file_keys k USING (location)
+WHERE t.employer IS NOT NULL
+GROUP BY t.employer, t.date
+"""
+
+PLAN_NETWORK_FILES_SQL = TOC_WITH_FILE_KEYS_SQL + r"""
+SELECT t.plan_id, t.date, k.file_key, count(DISTINCT t.employer) AS n_employers
+FROM toc t JOIN file_keys k USING (location)
+WHERE t.plan_id IS NOT NULL AND strpos(t.location, '_in-network-rates.json.gz') > 0 AND k.file_key IS NOT NULL
+GROUP BY t.plan_id, t.date, k.file_key
+"""
+
+TOC_SNAPSHOT_DIFF_SQL = TOC_WITH_FILE_KEYS_SQL + r""",
+dated AS (SELECT t.employer, t.date, k.file_key FROM toc t LEFT JOIN file_keys k USING (location)
+          WHERE t.employer IS NOT NULL AND t.date IS NOT NULL),
+sets AS (SELECT DISTINCT employer, date, file_key FROM dated WHERE file_key IS NOT NULL),
+steps AS (
+  SELECT employer, date, prev FROM (
+    SELECT employer, date, lag(date) OVER (PARTITION BY employer ORDER BY date) AS prev
+    FROM (SELECT DISTINCT employer, date FROM dated))
+  WHERE prev IS NOT NULL
+)
+SELECT s.employer, s.date, c.file_key, 'added' AS change
+FROM steps s JOIN sets c ON c.employer = s.employer AND c.date = s.date
+WHERE NOT EXISTS (SELECT 1 FROM sets p WHERE p.employer = s.employer AND p.date = s.prev AND p.file_key = c.file_key)
+UNION ALL
+SELECT s.employer, s.date, p.file_key, 'removed' AS change
+FROM steps s JOIN sets p ON p.employer = s.employer AND p.date = s.prev
+WHERE NOT EXISTS (SELECT 1 FROM sets c WHERE c.employer = s.employer AND c.date = s.date AND c.file_key = p.file_key)
+"""

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from pricelens.operators import allowed_amounts as oon
 from pricelens.operators import in_network as inn
 from pricelens.operators import landing, toc
+from pricelens.operators.downloads import archive_plan
 from pricelens.plans.staging import StagedDocuments, stage_documents
 from pricelens.plans.store import Store
+from pricelens.plans.transfer import copy_contents
 from pricelens.session import checkpoint_root
 from pricelens.schemas import (
     ALLOWED_AMOUNTS_SCHEMA,
@@ -217,11 +219,9 @@ def archive_accepted(spark: SparkSession, store: Store, archive: Store, landed:
     The landed file itself is left in place: removing it is the landing
     folder's own clean-up, driven by the archive log.
     """
-    from pricelens.plans.transfer import copy_contents
-
     accepted = store.current().filter(F.get_json_object("info", "$.status") == "ok").select(F.col("key").alias("path"))
     todo = accepted.join(archive.committed_keys().withColumnRenamed("key", "path"), "path", "left_anti")
-    plan = downloads_archive_plan(todo, folder)
+    plan = archive_plan(todo, folder)
     with_bytes = plan.join(landed.select("path", "content"), "path")
     copied = copy_contents(with_bytes, "archive_path")
     log = copied.select(F.col("path").alias("key"), F.lit("").alias("version"), _info(
@@ -230,12 +230,6 @@ def archive_accepted(spark: SparkSession, store: Store, archive: Store, landed:
     return copied
 
 
-def downloads_archive_plan(accepted: DataFrame, folder: str) -> DataFrame:
-    from pricelens.operators.downloads import archive_plan
-
-    return archive_plan(accepted, folder)
-
-
 # ------------------------------------------------------------------ in-network
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pricelens import jobs
-from pricelens.operators import landing, toc
+from pricelens.operators import downloads, landing, toc
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -15,6 +15,16 @@ CASES = {
     "toc_backfill": toc.TOC_BACKFILL_SQL,
     "distinct_locations": toc.DISTINCT_LOCATIONS_SQL,
     "toc_fetch_report": toc.FETCH_REPORT_SQL,
+    "location_file_keys": toc.LOCATION_FILE_KEYS_SQL,
+    "plan_metadata": toc.PLAN_METADATA_SQL,
+    "shared_network_files": toc.SHARED_NETWORK_FILES_SQL,
+    "employer_plan_file_counts": toc.EMPLOYER_PLAN_FILE_COUNTS_SQL,
+    "plan_network_files": toc.PLAN_NETWORK_FILES_SQL,
+    "toc_snapshot_diff": toc.TOC_SNAPSHOT_DIFF_SQL,
+    "oon_download_plan": downloads.OON_DOWNLOAD_PLAN_SQL,
+    "inn_download_plan": downloads.INN_DOWNLOAD_PLAN_SQL,
+    "pending_inn_count": downloads.PENDING_INN_COUNT_SQL,
+    "download_name_conflicts": downloads.DOWNLOAD_NAME_CONFLICTS_SQL,
     "landing_inventory": landing.LANDING_INVENTORY_SQL,
     "identical_landed_files": landing.IDENTICAL_LANDED_FILES_SQL,
     "redownloaded_files": landing.REDOWNLOADED_FILES_SQL,
