@@ -69,3 +69,19 @@ def test_copy_contents_never_replaces(spark):
     out = {r.path: r.status for r in copy_contents(rows).collect()}
     assert out == {"file:/l/new.gz": "ok", "file:/l/kept.gz": "exists"}
     assert (dest / "new.gz").read_bytes() == b"new" and (dest / "kept.gz").read_bytes() == b"old"
+
+
+def test_read_index_folder_keeps_lines_as_written(spark):
+    from pricelens.operators import toc
+    from pricelens.sources.index_files import read_index_folder
+
+    folder = make_folder()
+    (folder / "toc_index_2024-01-01.txt").write_bytes(b"https://h/a_index.json\r\n  https://h/b_index.json \r\n\r\n")
+    (folder / "toc_index_2024-02-01.txt").write_bytes(b"https://h/c_index.json\nhttps://h/c_index.json\n\n")
+    index = read_index_folder(spark, str(folder))
+    assert index.count() == 6
+    assert [r.index_file for r in toc.latest_index(index).collect()] == ["toc_index_2024-02-01.txt"]
+    assert sorted(r.url for r in toc.index_urls(index).collect()) == ["https://h/c_index.json"] * 2
+    assert sorted(r.url for r in toc.all_index_urls(index).collect()) == [
+        "https://h/a_index.json", "https://h/b_index.json", "https://h/c_index.json"
+    ]
