@@ -537,13 +537,10 @@ def npi_directory_merge(spark: SparkSession, folder: str) -> DataFrame:
         staged.inventory.select("path", F.col("stem").alias("source"), "modificationTime"), "path"
     ).select("source", "modificationTime", merges.load_order("modificationTime", "source").alias("order"))
     root = new_work_folder(spark, "npi-directory")
-    directory = None
     for batch in loaders.arrival_batches(files, loaders.DEFAULT_FILES_PER_BATCH, ["modificationTime", "source"]):
         order = batch.select("source", "order")
-        directory = merges.merge_npi_directory(spark, refs.join(order.select("source"), "source", "left_semi"), order, root)
-    if directory is None:
-        directory = merges.directory_store(spark, root).read("directory")
-    return merges.npi_directory(directory)
+        merges.merge_npi_directory(spark, refs.join(order.select("source"), "source", "left_semi"), order, root)
+    return merges.npi_directory_view(merges.directory_store(spark, root))
 
 
 # ------------------------------------------------------------------ model

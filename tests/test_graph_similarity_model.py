@@ -128,3 +128,16 @@ def test_model_beats_median(spark, data_dir):
     assert train.join(test.select("fn").distinct(), "fn", "left_semi").count() == 0
     mae, baseline = model.mean_absolute_errors(scored, train)
     assert mae <= 0.8 * baseline
+
+
+def test_approx_similarity_identical_networks(spark):
+    # Made-up provider groups: three files publish the same network, one
+    # overlaps it partly, one shares nothing.
+    same = [f"n{i}" for i in range(30)]
+    files = {"f3": same, "f1": same, "f2": same, "f4": same[:20] + ["x1", "x2"], "f5": ["z"]}
+    rows = [("1", "ein", npis, 1, src) for src, npis in files.items()]
+    df = spark.createDataFrame(rows, "tin_value string, tin_type string, npi_lst array<string>, provider_group_id bigint, source string")
+    got = {r.source: (r.best, r.jaccard) for r in similarity.most_similar_approx(df).collect()}
+    assert got["f1"] == ("f2", 1.0) and got["f2"] == ("f1", 1.0) and got["f3"] == ("f1", 1.0)
+    assert got["f4"][0] == "f1" and abs(got["f4"][1] - 20 / 32) < 1e-12
+    assert "f5" not in got

@@ -97,4 +97,4 @@ def test_npi_directory_batches_and_repeats(spark, small):
     sources = sorted(r[0] for r in order.collect())
     for s in sources + sources[:1]:
         d = merges.merge_npi_directory(spark, refs.filter(F.col("source") == s), order.filter(F.col("source") == s), root)
-    assert bag(merges.npi_directory(d)) == one
+    assert bag(d) == one
