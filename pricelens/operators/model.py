@@ -23,6 +23,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.joins import broadcast_if_small
+
 CATEGORICAL = ["billing_code", "billing_class", "service_code"]
 LABEL = "allowed_amount"
 
@@ -38,7 +40,7 @@ def split_by_file(rows: DataFrame, test_fraction: float = 0.2) -> tuple[DataFram
     fns = rows.select("fn").distinct()
     n = fns.count()
     k = -(-int(round(test_fraction * 1_000_000)) * n // 1_000_000)
-    test_fns = F.broadcast(fns.orderBy(F.col("fn").desc()).limit(k))
+    test_fns = broadcast_if_small(fns.orderBy(F.col("fn").desc()).limit(k))
     return rows.join(test_fns, "fn", "left_anti"), rows.join(test_fns, "fn", "left_semi")
 
 
