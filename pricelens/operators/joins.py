@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.session import checkpoint_root
+
 # Dimension tables keyed by file (one row per landed file) stay far below
 # this; past it the join falls back to a shuffle join chosen by Spark.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+    """``df`` materialized once (checkpoint to the shared folder) and
+    broadcast when it has at most ``max_rows`` rows; otherwise the
+    materialized ``df`` for a shuffle join.
 
-    The count runs one job over ``df``; use it for dimensions that are
-    cheap to count (staged or already filtered), never for the fact side.
+    Materializing first means the row count and the join read the same
+    stored rows, so an expensive dimension (say, plan metadata derived from
+    every TOC document) is computed once; it also cuts the lineage.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
