@@ -42,7 +42,9 @@ def stage_allowed_amounts(spark: SparkSession, raw: RawTables) -> StagedDocument
 def stage_in_network(spark: SparkSession, raw: RawTables) -> StagedDocuments:
     """Split every landed in-network file into its two arrays and header."""
     files = landing.files_of_kind(raw.landed_files, landing.KIND_IN_NETWORK)
-    return stage_documents(spark, files, [inn.SECTION_REFERENCES, inn.SECTION_ITEMS])
+    return stage_documents(
+        spark, files, [inn.SECTION_REFERENCES, inn.SECTION_ITEMS], required=inn.REQUIRED_ITEM_KEYS
+    )
 
 
 def quarantine_report(staged: StagedDocuments, key: str) -> DataFrame:
@@ -154,8 +156,15 @@ def oon_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def oon_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat allowed_amounts rows of every accepted file."""
-    return allowed_amount_rows(spark, _raw(spark, folder))
+    """Load every landed allowed-amount file: quarantine bad files with a
+    reason, append the accepted files' rows to the allowed_amounts table,
+    write the per-file ledger, then archive the accepted files.  Returns
+    the table's rows."""
+    raw = _raw(spark, folder)
+    root = new_work_folder(spark, "allowed-amounts")
+    plans = toc.plan_metadata(backfill_rows(raw))
+    load = loaders.load_allowed_amounts(spark, raw.landed_files, plans, root, archive_folder=root + "/archive")
+    return load.rows()
 
 
 def oon_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,13 +220,18 @@ def inn_header(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inn_provider_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """provider_references rows of every accepted in-network file."""
-    return provider_reference_rows(spark, _raw(spark, folder))
+    """Load every landed in-network file and return the provider_references
+    table: one row per provider group of each accepted file."""
+    root = new_work_folder(spark, "in-network")
+    return loaders.load_in_network(spark, _raw(spark, folder).landed_files, root).read("provider_references")
 
 
 def inn_rate_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """in_network_rates rows of every accepted in-network file."""
-    return in_network_rate_rows(spark, _raw(spark, folder))
+    """Load every landed in-network file (appending provider references and
+    rates, with a per-file ledger counting items that miss a required key)
+    and return the in_network_rates table."""
+    root = new_work_folder(spark, "in-network")
+    return loaders.load_in_network(spark, _raw(spark, folder).landed_files, root).read("in_network_rates")
 
 
 # ------------------------------------------------------------------ allowed-amount reports
@@ -578,25 +592,20 @@ def inn_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     staged = stage_in_network(spark, raw)
     report = quarantine_report(staged, "source")
-    items = staged.ok_section(inn.SECTION_ITEMS)
-    keys = F.json_object_keys("element")
-    missing = F.exists(
-        F.array(*[F.lit(k) for k in loaders.IN_NETWORK_REQUIRED_KEYS]), lambda k: ~F.array_contains(keys, k)
-    )
-    issues = items.groupBy("path").agg(F.count(F.when(missing, 1)).alias("n_items_missing_keys"))
     files = _inn_files(staged)
     refs = inn.flatten_provider_references(staged.ok_section(inn.SECTION_REFERENCES), files, with_path=True)
-    rates = inn.flatten_in_network_rates(items, files, with_path=True)
+    rates = inn.flatten_in_network_rates(staged.ok_section(inn.SECTION_ITEMS), files, with_path=True)
     n_refs = refs.groupBy("path").agg(F.count("*").alias("n_provider_rows"))
     n_rates = rates.groupBy("path").agg(F.count("*").alias("n_rate_rows"))
     zero = F.lit(0).cast("bigint")
+    counts = F.col("counts")
     return (
-        report.join(issues, "path", "left").join(n_refs, "path", "left").join(n_rates, "path", "left")
+        report.join(n_refs, "path", "left").join(n_rates, "path", "left")
         .select(
             "path", "source", "status", "reason",
-            F.coalesce(F.col("counts")[inn.SECTION_ITEMS], zero).alias("n_items"),
-            F.coalesce(F.col("counts")[inn.SECTION_REFERENCES], zero).alias("n_references"),
-            F.coalesce("n_items_missing_keys", zero).alias("n_items_missing_keys"),
+            F.coalesce(counts[inn.SECTION_ITEMS], zero).alias("n_items"),
+            F.coalesce(counts[inn.SECTION_REFERENCES], zero).alias("n_references"),
+            F.coalesce(counts[f"{inn.SECTION_ITEMS}_missing_keys"], zero).alias("n_items_missing_keys"),
             F.coalesce("n_provider_rows", zero).alias("n_provider_rows"),
             F.coalesce("n_rate_rows", zero).alias("n_rate_rows"),
         )

@@ -40,6 +40,15 @@ SECTION_ITEMS = "in_network"
 SECTION_REFERENCES = "provider_references"
 NPI_CHARS = 10
 
+# Keys every in_network item should carry; items missing one are counted
+# per file (the splitter counts them while parsing).
+REQUIRED_ITEM_KEYS = {
+    SECTION_ITEMS: [
+        "negotiation_arrangement", "name", "billing_code_type", "billing_code_type_version",
+        "billing_code", "description", "negotiated_rates",
+    ]
+}
+
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 

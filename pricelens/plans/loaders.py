@@ -39,14 +39,8 @@ from pricelens.sources.splitter import amounts_are_numbers
 # raise from it to stop a load at that point.
 StepHook = Callable[[str], None]
 
-DEFAULT_FILES_PER_BATCH = 200
-DEFAULT_URLS_PER_BATCH = 5000
-
-IN_NETWORK_REQUIRED_KEYS = [
-    "negotiation_arrangement", "name", "billing_code_type", "billing_code_type_version",
-    "billing_code", "description", "negotiated_rates",
-]
-
+DEFAULT_FILES_PER_BATCH = 2000
+DEFAULT_URLS_PER_BATCH = 20000
 
 def _noop(step: str) -> None:
     return None
@@ -56,30 +50,48 @@ def arrival_batches(pending: DataFrame, per_batch: int, order: list[str]) -> lis
     """Split a listing into batches of about ``per_batch`` rows, in arrival
     order.
 
-    ``order[0]`` is the arrival column: a timestamp (files, batched by UTC
-    arrival day) or text (URLs, batched by hash).  A day with more than
-    ``per_batch`` rows is split further by a hash of the row, so no global
-    sort or single-partition window is needed; only the small set of batch
-    keys reaches the driver.  The listing is checkpointed so every batch
-    sees the same keys.
+    ``order[0]`` is the arrival column: a timestamp (files, grouped by UTC
+    arrival day) or text (URLs, one group).  Only the row count per day
+    reaches the driver; consecutive days are packed into batches of about
+    ``per_batch`` rows, and a day with more rows than that is split by a
+    hash of the row.  No global sort or single-partition window is needed.
+    The listing is checkpointed so every batch sees the same assignment.
     """
     spark = pending.sparkSession
     checkpoint_root(spark)
-    first = pending.schema[order[0]].dataType.typeName()
-    if first == "timestamp":
+    if pending.schema[order[0]].dataType.typeName() == "timestamp":
         day = F.floor(F.unix_micros(F.col(order[0])) / F.lit(86_400_000_000))
     else:
-        day = F.lit(0)
+        day = F.lit(0).cast("bigint")
     keyed = pending.withColumn("_day", day).checkpoint()
-    sizes = keyed.groupBy("_day").agg(F.ceil(F.count("*") / F.lit(per_batch)).alias("_n"))
+    counts = sorted((r[0], r[1]) for r in keyed.groupBy("_day").count().collect())
+    plan: list[tuple[int, int, int, int]] = []  # (day, parts, part, batch)
+    batch, filled = 0, 0
+    for d, n in counts:
+        if n > per_batch:
+            if filled:
+                batch, filled = batch + 1, 0
+            parts = -(-n // per_batch)
+            plan.extend((d, parts, p, batch + p) for p in range(parts))
+            batch += parts
+            continue
+        if filled and filled + n > per_batch:
+            batch, filled = batch + 1, 0
+        plan.append((d, 1, 0, batch))
+        filled += n
+    if not plan:
+        return []
+    assignment = spark.createDataFrame(plan, "_day bigint, _parts int, _part int, _batch int")
     row_hash = F.xxhash64(*[F.col(c) for c in order])
-    batched = keyed.join(F.broadcast(sizes), "_day").withColumn(
-        "_part", F.pmod(row_hash, F.col("_n"))
-    ).drop("_n").checkpoint()
-    keys = sorted((r[0], r[1]) for r in batched.select("_day", "_part").distinct().collect())
-    return [
-        batched.filter((F.col("_day") == d) & (F.col("_part") == p)).drop("_day", "_part") for d, p in keys
-    ]
+    assigned = (
+        keyed.join(F.broadcast(assignment.select("_day", "_parts").distinct()), "_day")
+        .withColumn("_part", F.pmod(row_hash, F.col("_parts")).cast("int"))
+        .join(F.broadcast(assignment.select("_day", "_part", "_batch")), ["_day", "_part"])
+        .drop("_day", "_parts", "_part")
+        .checkpoint()
+    )
+    ids = sorted({b for *_, b in plan})
+    return [assigned.filter(F.col("_batch") == i).drop("_batch") for i in ids]
 
 
 def _info(**cols) -> F.Column:
@@ -173,6 +185,7 @@ def load_allowed_amounts(
     """
     store = Store(spark, store_root, OON_DATASETS)
     store.ensure()
+    plans = plans.checkpoint()  # the plan lookup is computed once per load
     archive = Store(spark, store_root + "/_archive", {}) if archive_folder else None
     if archive is not None:
         archive.ensure()
@@ -259,7 +272,9 @@ def load_in_network(
     pending = listing.join(store.committed_keys().withColumnRenamed("key", "path"), "path", "left_anti")
     for batch in arrival_batches(pending, per_batch, ["modificationTime", "path"]):
         batch_files = files.join(batch.select("path"), "path", "left_semi")
-        staged = stage_documents(spark, batch_files, [inn.SECTION_REFERENCES, inn.SECTION_ITEMS])
+        staged = stage_documents(
+            spark, batch_files, [inn.SECTION_REFERENCES, inn.SECTION_ITEMS], required=inn.REQUIRED_ITEM_KEYS
+        )
         dim = inn.in_network_files(staged.headers(), staged.inventory)
         key = F.col("path")
         refs = inn.flatten_provider_references(
@@ -268,20 +283,15 @@ def load_in_network(
         rates = inn.flatten_in_network_rates(
             staged.ok_section(inn.SECTION_ITEMS), dim, with_path=True
         ).withColumn("_key", key).withColumn("_version", F.lit("")).drop("path")
-        keys = F.json_object_keys("element")
-        missing = F.exists(F.array(*[F.lit(k) for k in IN_NETWORK_REQUIRED_KEYS]), lambda k: ~F.array_contains(keys, k))
-        issues = staged.ok_section(inn.SECTION_ITEMS).groupBy("path").agg(
-            F.count(F.when(missing, 1)).alias("n_items_missing_keys")
-        )
         status = staged.status().join(staged.inventory.select("path", F.col("stem").alias("source")), "path")
-        log = status.join(issues, "path", "left").select(
+        log = status.select(
             F.col("path").alias("key"),
             F.lit("").alias("version"),
             _info(
                 source=F.col("source"), status=F.col("status"), reason=F.col("reason"),
                 n_items=F.coalesce(F.col("counts")[inn.SECTION_ITEMS], F.lit(0)),
                 n_references=F.coalesce(F.col("counts")[inn.SECTION_REFERENCES], F.lit(0)),
-                n_items_missing_keys=F.coalesce(F.col("n_items_missing_keys"), F.lit(0)),
+                n_items_missing_keys=F.coalesce(F.col("counts")[f"{inn.SECTION_ITEMS}_missing_keys"], F.lit(0)),
             ).alias("info"),
         )
         cid = store.begin()

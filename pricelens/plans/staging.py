@@ -10,7 +10,7 @@ a re-read of staged rows, not a re-decompression of the inputs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +65,12 @@ def stage_documents(
     arrays: Sequence[str],
     check: Callable[[str, object], bool] | None = None,
     folder: str | None = None,
+    required: Mapping[str, Sequence[str]] | None = None,
 ) -> StagedDocuments:
     """Split ``files`` (inventory columns plus ``content`` or a readable
     ``path``) and write the rows under ``folder`` (a new work folder by
     default).  Returns a handle to read them back."""
     folder = folder or new_work_folder(spark, "sections")
-    split_documents(files, arrays, check).write.partitionBy("section").parquet(folder)
+    split_documents(files, arrays, check, required=required).write.partitionBy("section").parquet(folder)
     inventory = files.drop("content")
     return StagedDocuments(spark, folder, inventory, tuple(arrays))

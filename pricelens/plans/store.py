@@ -29,6 +29,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +53,17 @@ class Store:
 
     # ------------------------------------------------------------- reading
 
+    def _parquet(self, path: str, schema: str) -> DataFrame:
+        """Rows under ``path``; none when nothing was committed there yet
+        (the missing folder is detected while listing, without a job)."""
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def log(self) -> DataFrame:
         """Every committed log row (key, version, info, commit)."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
+        return self._parquet(f"{self.root}/log", LOG_SCHEMA)
 
     def current(self) -> DataFrame:
         """Per key, the log row of its current version: the greatest
@@ -65,7 +74,7 @@ class Store:
     def read(self, dataset: str) -> DataFrame:
         """Visible rows of ``dataset``: rows of each key's current commit."""
         schema = f"{self.schemas[dataset]}, _key string, _version string, commit string"
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/data/{dataset}")
+        rows = self._parquet(f"{self.root}/data/{dataset}", schema)
         live = broadcast_if_small(
             self.current().select(F.col("key").alias("_key"), F.col("version").alias("_version"), "commit")
         )
@@ -104,16 +113,6 @@ class Store:
         return cid
 
     def ensure(self) -> None:
-        """Create empty dataset and log folders so first reads succeed."""
-        empty_log = self.spark.createDataFrame([], "key string, version string, info string")
-        if self._exists():
-            return
-        empty = {n: self.spark.createDataFrame([], f"{s}, _key string, _version string") for n, s in self.schemas.items()}
-        self.commit(empty, empty_log)
-
-    def _exists(self) -> bool:
-        try:
-            self.log().limit(1).collect()
-            return True
-        except Exception:
-            return False
+        """Kept for callers that prepare a store before use; reads of a
+        store with no commits already return no rows."""
+        return None

@@ -37,7 +37,7 @@ import codecs
 import json
 import sys
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -223,6 +223,7 @@ def _parse_document(
     source: GzipText,
     arrays: Sequence[str],
     check: Callable[[str, object], bool] | None,
+    required: Mapping[str, Sequence[str]] | None = None,
 ) -> Iterator[tuple[str, int, str]]:
     """Yield (section, ordinal, element text) rows, then the header row.
 
@@ -231,6 +232,9 @@ def _parse_document(
     """
     buf = _Buffer(source)
     counts = {a: 0 for a in arrays}
+    required = required or {}
+    for section in required:
+        counts[f"{section}_missing_keys"] = 0
     header: dict[str, object] = {}
     bad_type = False
     buf.expect("{")
@@ -251,13 +255,17 @@ def _parse_document(
                         obj, text = buf.value()
                         if check is not None and not bad_type and not check(key, obj):
                             bad_type = True
+                        if key in required and (
+                            not isinstance(obj, dict) or any(k not in obj for k in required[key])
+                        ):
+                            counts[f"{key}_missing_keys"] += 1
                         yield key, counts[key], text
                         counts[key] += 1
                         if buf.expect(",]") == "]":
                             break
             else:
                 obj, _ = buf.value()
-                if key not in counts:
+                if key not in arrays:
                     header[key] = obj
             if buf.expect(",}") == "}":
                 break
@@ -300,10 +308,12 @@ def split_one(
     first: bytes,
     arrays: Sequence[str],
     check: Callable[[str, object], bool] | None = None,
+    required: Mapping[str, Sequence[str]] | None = None,
 ) -> Iterator[tuple]:
     """Rows of one file.  ``first`` holds its leading bytes (empty for a
     zero-byte file); ``chunks`` yields all of its bytes from the start."""
-    counts = {a: 0 for a in arrays}
+    empty_counts = {a: 0 for a in arrays} | {f"{r}_missing_keys": 0 for r in (required or {})}
+    counts = dict(empty_counts)
     status, reason = "ok", None
     if not first:
         status, reason = "quarantined", "empty"
@@ -312,7 +322,7 @@ def split_one(
     else:
         source = GzipText(chunks)
         try:
-            parser = _parse_document(source, arrays, check)
+            parser = _parse_document(source, arrays, check, required)
             while True:
                 try:
                     section, ordinal, text = next(parser)
@@ -330,7 +340,7 @@ def split_one(
             if source.total_out == 0 and reason != "bad_gzip":
                 reason = "empty"
             status = "quarantined"
-            counts = {a: 0 for a in arrays}
+            counts = dict(empty_counts)
     yield (path, SECTION_STATUS, 0, json.dumps(counts), status, reason)
 
 
@@ -344,6 +354,7 @@ def _split_batches(
     arrays: Sequence[str],
     check: Callable[[str, object], bool] | None,
     has_content: bool,
+    required: Mapping[str, Sequence[str]] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     chars = 0
@@ -360,7 +371,7 @@ def _split_batches(
                 head = next(chunks, b"")
                 first = head[:2]
                 chunks = _chain_first(head, chunks)
-            for row in split_one(path, chunks, first, arrays, check):
+            for row in split_one(path, chunks, first, arrays, check, required):
                 rows.append(row)
                 chars += len(row[3])
                 if len(rows) >= _FLUSH_ROWS or chars >= _FLUSH_CHARS:
@@ -381,6 +392,7 @@ def split_documents(
     arrays: Sequence[str],
     check: Callable[[str, object], bool] | None = None,
     partitions: int | None = None,
+    required: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Split each file of ``files`` (columns ``path`` and, optionally,
     ``content``) into element, header and status rows.
@@ -394,10 +406,11 @@ def split_documents(
     ship_by_value(sys.modules[__name__])
     has_content = "content" in files.columns
     arrays = tuple(arrays)
+    required = {k: tuple(v) for k, v in (required or {}).items()}
     cols = ["path", "content"] if has_content else ["path"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _split_batches(batches, arrays, check, has_content)
+        return _split_batches(batches, arrays, check, has_content, required)
 
     n = partitions or 4 * files.sparkSession.sparkContext.defaultParallelism
     return files.select(*cols).repartition(n, "path").mapInArrow(run, SPLIT_SCHEMA)
