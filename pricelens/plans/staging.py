@@ -11,7 +11,7 @@ a re-read of staged rows, not a re-decompression of the inputs.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class StagedDocuments:
     folder: str
     inventory: DataFrame  # path, name, stem, kind, length, modificationTime
     arrays: tuple[str, ...]
+    _cache: dict = field(default_factory=dict, compare=False, repr=False)
 
     def _rows(self) -> DataFrame:
         return self.spark.read.schema(SPLIT_SCHEMA).parquet(self.folder)
@@ -47,8 +48,11 @@ class StagedDocuments:
         )
 
     def ok_paths(self) -> DataFrame:
-        """Paths of files that passed every check (small: one row per file)."""
-        return broadcast_if_small(self.status().filter(F.col("status") == "ok").select("path"))
+        """Paths of files that passed every check (small: one row per file),
+        materialized once per staged set."""
+        if "ok" not in self._cache:
+            self._cache["ok"] = broadcast_if_small(self.status().filter(F.col("status") == "ok").select("path"))
+        return self._cache["ok"]
 
     def ok_section(self, name: str) -> DataFrame:
         """Rows of one section from files that passed every check."""
