@@ -77,6 +77,17 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not valid JSON")
 
 
+# A decode error this far before the end of the window cannot be caused
+# by the window cutting a value short (only an open string can span it).
+_CUT_MARGIN = 64
+
+
+def _definitely_malformed(err: json.JSONDecodeError, window: int) -> bool:
+    """True when more input cannot fix the error, so a malformed file is
+    rejected without buffering the rest of it."""
+    return err.pos < window - _CUT_MARGIN and not err.msg.startswith("Unterminated string")
+
+
 def _decoder() -> json.JSONDecoder:
     """Strict JSON: NaN and Infinity are rejected."""
     return json.JSONDecoder(parse_constant=_reject_constant)
@@ -210,9 +221,11 @@ class _Buffer:
                     text = self.text[self.pos : end]
                     self.pos = end
                     return obj, text
-            except ValueError:
-                if self.eof:
+            except json.JSONDecodeError as err:
+                if self.eof or _definitely_malformed(err, len(self.text)):
                     raise Rejected("bad_json") from None
+            except ValueError:
+                raise Rejected("bad_json") from None  # NaN or Infinity
             # The value may run past the window: grow it geometrically.
             if not self.fill(max(len(self.text) - self.pos, _TEXT_CHUNK)) and self.eof:
                 # Nothing more arrived; one last attempt happens above.

@@ -103,3 +103,17 @@ def test_agrees_with_json_loads(doc, items, chunk, indent):
     assert [json.loads(r[3]) for r in rows if r[1] == "in_network"] == items
     header = json.loads([r[3] for r in rows if r[1] == SECTION_HEADER][0])
     assert header == {k: v for k, v in doc.items() if k != "in_network"}
+
+
+def test_malformed_element_rejected_without_reading_on(monkeypatch):
+    monkeypatch.setattr(splitter, "_TEXT_CHUNK", 256)
+    # Made-up broken document: an invalid element early, then a long tail.
+    doc = '{"in_network": [{"a": 1}, {"b": tru, "c": 2}, ' + ", ".join(['{"x": 1}'] * 20000) + "]}"
+    source = splitter.GzipText(iter([gz(doc)]))
+    rows = []
+    with pytest.raises(splitter.Rejected) as bad:
+        for row in splitter._parse_document(source, ["in_network"], None):
+            rows.append(row)
+    assert bad.value.reason == "bad_json"
+    assert len(rows) == 1
+    assert source.total_out < len(doc) // 4
