@@ -19,6 +19,7 @@ from pricelens.plans import loaders, merges
 from pricelens.plans.staging import StagedDocuments, stage_documents
 from pricelens.session import new_work_folder
 from pricelens.sources.splitter import SECTION_HEADER, amounts_are_numbers
+from pricelens.schemas import TOC_COLUMNS
 from pricelens.sources.tables import RawTables
 
 # ------------------------------------------------------------------ helpers
@@ -90,14 +91,24 @@ def toc_index_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toc_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat toc rows of the latest index's documents."""
+    """Load the latest index's TOC documents into a toc table (blank lines
+    dropped; each URL without a document recorded with a reason) and
+    return its rows, a URL listed twice in the index counting twice."""
     raw = _raw(spark, folder)
-    return toc.toc_rows(toc.index_urls(raw.toc_index), raw.toc_fetches)
+    urls = toc.index_urls(raw.toc_index)
+    store = loaders.load_toc(spark, urls, raw.toc_fetches, new_work_folder(spark, "toc"))
+    listed = urls.groupBy(F.col("url").alias("_key")).agg(F.count("*").alias("_times"))
+    rows = store.read("toc", with_key=True).join(listed, "_key")
+    repeated = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))))
+    return repeated.select(*TOC_COLUMNS)
 
 
 def toc_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat toc rows of every indexed snapshot, each distinct URL once."""
-    return backfill_rows(_raw(spark, folder))
+    """Load every indexed snapshot's TOC documents, each distinct URL once,
+    into a toc table and return its rows."""
+    raw = _raw(spark, folder)
+    urls = toc.all_index_urls(raw.toc_index)
+    return loaders.load_toc(spark, urls, raw.toc_fetches, new_work_folder(spark, "toc")).read("toc")
 
 
 def toc_fetch_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,14 +71,16 @@ class Store:
         w = Window.partitionBy("key").orderBy(F.col("version").desc(), F.col("commit").asc())
         return self.log().withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
-    def read(self, dataset: str) -> DataFrame:
-        """Visible rows of ``dataset``: rows of each key's current commit."""
+    def read(self, dataset: str, with_key: bool = False) -> DataFrame:
+        """Visible rows of ``dataset``: rows of each key's current commit
+        (with their ``_key`` column when ``with_key``)."""
         schema = f"{self.schemas[dataset]}, _key string, _version string, commit string"
         rows = self._parquet(f"{self.root}/data/{dataset}", schema)
         live = broadcast_if_small(
             self.current().select(F.col("key").alias("_key"), F.col("version").alias("_version"), "commit")
         )
-        return rows.join(live, ["_key", "_version", "commit"], "left_semi").drop("_key", "_version", "commit")
+        visible = rows.join(live, ["_key", "_version", "commit"], "left_semi").drop("_version", "commit")
+        return visible if with_key else visible.drop("_key")
 
     def committed_keys(self) -> DataFrame:
         return self.log().select("key").distinct()
