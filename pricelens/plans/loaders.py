@@ -81,6 +81,8 @@ def arrival_batches(pending: DataFrame, per_batch: int, order: list[str]) -> lis
         filled += n
     if not plan:
         return []
+    if len(plan) == 1:
+        return [keyed.drop("_day")]  # everything fits one batch
     assignment = spark.createDataFrame(plan, "_day bigint, _parts int, _part int, _batch int")
     row_hash = F.xxhash64(*[F.col(c) for c in order])
     assigned = (
