@@ -473,7 +473,7 @@ file_keys AS (
 )
 """
 
-TOC_WITH_FILE_KEYS_SQL = "WITH toc AS (" + TOC_BACKFILL_SQL + "),\n" + _FILE_KEYS_SQL
+TOC_WITH_FILE_KEYS_SQL = "WITH RECURSIVE toc AS (" + TOC_BACKFILL_SQL + "),\n" + _FILE_KEYS_SQL
 
 LOCATION_FILE_KEYS_SQL = TOC_WITH_FILE_KEYS_SQL + r"""
 SELECT location, fd, fn, name, ascii_name, encoded_name, file_key FROM file_keys
@@ -538,3 +538,17 @@ SELECT s.employer, s.date, p.file_key, 'removed' AS change
 FROM steps s JOIN sets p ON p.employer = s.employer AND p.date = s.prev
 WHERE NOT EXISTS (SELECT 1 FROM sets c WHERE c.employer = s.employer AND c.date = s.date AND c.file_key = p.file_key)
 """
+
+EMPLOYER_NETWORK_CLUSTERS_SQL = TOC_WITH_FILE_KEYS_SQL + r""",
+links AS (
+  SELECT DISTINCT t.employer, k.file_key FROM toc t JOIN file_keys k USING (location)
+  WHERE t.employer IS NOT NULL AND k.file_key IS NOT NULL AND strpos(k.file_key, '_in-network-rates.json') > 0
+),
+edges AS (SELECT DISTINCT a.employer AS a, b.employer AS b FROM links a JOIN links b USING (file_key)),
+reach(a, b) AS (
+  SELECT DISTINCT employer, employer FROM links
+  UNION
+  SELECT r.a, e.b FROM reach r JOIN edges e ON r.b = e.a
+)
+SELECT a AS employer, min(b) AS cluster, count(DISTINCT b) AS size FROM reach GROUP BY a
+"""

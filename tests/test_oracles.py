@@ -21,6 +21,7 @@ CASES = {
     "employer_plan_file_counts": toc.EMPLOYER_PLAN_FILE_COUNTS_SQL,
     "plan_network_files": toc.PLAN_NETWORK_FILES_SQL,
     "toc_snapshot_diff": toc.TOC_SNAPSHOT_DIFF_SQL,
+    "employer_network_clusters": toc.EMPLOYER_NETWORK_CLUSTERS_SQL,
     "oon_download_plan": downloads.OON_DOWNLOAD_PLAN_SQL,
     "inn_download_plan": downloads.INN_DOWNLOAD_PLAN_SQL,
     "pending_inn_count": downloads.PENDING_INN_COUNT_SQL,
