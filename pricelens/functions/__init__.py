@@ -10,7 +10,7 @@ from pricelens.functions.names import (
     query_param,
     strip_query,
 )
-from pricelens.functions.identifiers import first_or_null, id_text, id_text_list, join_codes
+from pricelens.functions.identifiers import first_or_null, id_text, id_text_list, join_codes, whole_number
 from pricelens.functions.dates import ymd_date, iso_date
 
 __all__ = [
@@ -27,5 +27,6 @@ __all__ = [
     "percent_encode",
     "query_param",
     "strip_query",
+    "whole_number",
     "ymd_date",
 ]

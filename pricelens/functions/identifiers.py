@@ -26,6 +26,14 @@ def id_text(v: Column | str) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", v.cast("string")).otherwise(number)
 
 
+def whole_number(text: Column | str) -> Column:
+    """The integer that a JSON number or string stands for (``7``, ``7.0``,
+    ``"7"``); null for anything else."""
+    t = _col(text)
+    number = t.try_cast("double")
+    return F.coalesce(t.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
+
+
 def id_text_list(a: Column | str, max_chars: int | None = None) -> Column:
     """``id_text`` of every element of a variant array, ``[]`` when null.
 

@@ -33,27 +33,26 @@ def last_segment(path: Column | str) -> Column:
 
 
 def _percent_decode(text: Column, plus_is_space: bool) -> Column:
-    """Decode %XX escapes as UTF-8; a '%' without two hex digits is kept.
-
-    Returns null when the decoded bytes are not valid UTF-8 (Spark decodes
-    those to U+FFFD, so a replacement character that was not in the input
-    marks invalid UTF-8).
-    """
+    """Decode %XX escapes as UTF-8, bytes that aren't valid to U+FFFD; a '%'
+    without two hex digits is kept."""
     safe = F.regexp_replace(text, r"%(?![0-9A-Fa-f]{2})", "%25")
     if not plus_is_space:
         safe = F.regexp_replace(safe, r"\+", "%2B")
-    decoded = F.try_url_decode(safe)
-    invalid = F.contains(decoded, F.lit("�")) & ~F.contains(text, F.lit("�"))
-    return F.when(invalid, F.lit(None).cast("string")).otherwise(decoded)
+    return F.try_url_decode(safe)
 
 
 def decode_query_value(value: Column | str) -> Column:
-    """Decode a query-string value: %XX as UTF-8, '+' as space."""
-    return _percent_decode(_col(value), plus_is_space=True)
+    """Decode a query-string value: %XX as UTF-8, '+' as space; null when the
+    bytes are not valid UTF-8 (a replacement character that the input lacks)."""
+    text = _col(value)
+    decoded = _percent_decode(text, plus_is_space=True)
+    valid = ~F.contains(decoded, F.lit("�")) | F.contains(text, F.lit("�"))
+    return F.when(valid, decoded)
 
 
 def decode_file_name(name: Column | str) -> Column:
-    """Decode a percent-encoded file name: %XX as UTF-8, '+' stays '+'."""
+    """Decode a percent-encoded file name: %XX as UTF-8, '+' stays '+'.  Bytes
+    that aren't valid UTF-8 become U+FFFD, so that such a file keeps a name."""
     return _percent_decode(_col(name), plus_is_space=False)
 
 

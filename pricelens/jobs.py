@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions import ymd_date
+from pricelens.functions import whole_number, ymd_date
 from pricelens.operators import allowed_amounts as oon
 from pricelens.operators import in_network as inn
 from pricelens.operators import analytics, downloads, graph, landing, model, similarity, toc
@@ -357,7 +357,7 @@ def inn_reference_integrity(spark: SparkSession, folder: str) -> DataFrame:
     staged = stage_in_network(spark, raw)
     rates = in_network_rate_rows(spark, raw, staged)
     ids = staged.ok_section(inn.SECTION_REFERENCES).select(
-        "path", F.get_json_object("element", "$.provider_group_id").try_cast("bigint").alias("provider_group_id")
+        "path", whole_number(F.get_json_object("element", "$.provider_group_id")).alias("provider_group_id")
     ).join(staged.inventory.select("path", F.col("stem").alias("source")), "path")
     return analytics.reference_integrity(rates, ids)
 

@@ -327,7 +327,7 @@ def billing_code_catalog(rates: DataFrame, oon_rows: DataFrame) -> DataFrame:
     )
 
 
-TEN_DIGITS = r"^[0-9]{10}$"
+TEN_DIGITS = r"^[0-9]{10}\z"
 
 
 def npi_format_report(refs: DataFrame, oon_rows: DataFrame) -> DataFrame:

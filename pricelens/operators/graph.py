@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from pricelens.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Components of the undirected graph given by ``edges``.
@@ -38,7 +36,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
 
-    for _ in range(MAX_ROUNDS):
+    while True:  # ends: labels only fall
         # Smallest label among the node and its neighbours.
         neighbour = both.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), "label"
@@ -59,8 +57,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         labels = new_labels
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions import id_text, id_text_list, join_codes, ymd_date
+from pricelens.functions import id_text, id_text_list, join_codes, whole_number, ymd_date
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.schemas import (
     DOCUMENT_HEADER_SCHEMA,
@@ -86,7 +86,7 @@ def flatten_provider_references(refs: DataFrame, files: DataFrame, with_path: bo
     dim = broadcast_if_small(files.select("path", "source"))
     parsed = refs.select("path", F.from_json("element", PROVIDER_REFERENCE_SCHEMA).alias("r")).join(dim, "path")
     groups = parsed.select(
-        "path", "source", F.col("r.provider_group_id").alias("provider_group_id"),
+        "path", "source", whole_number("r.provider_group_id").alias("provider_group_id"),
         F.explode("r.provider_groups").alias("g"),
     )
     extra = ["path"] if with_path else []
@@ -132,5 +132,5 @@ def flatten_in_network_rates(items: DataFrame, files: DataFrame, with_path: bool
         join_codes(F.col("pp.billing_code_modifier")).alias("billing_code_modifier"),
         F.col("pp.additional_information").alias("additional_information"),
         F.explode("refs").alias("provider_reference"),
-    )
+    ).withColumn("provider_reference", whole_number("provider_reference"))
     return per_price.select(*IN_NETWORK_RATES_COLUMNS, *(["path"] if with_path else []))

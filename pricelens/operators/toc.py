@@ -83,10 +83,17 @@ def all_index_urls(toc_index: DataFrame) -> DataFrame:
 
 def is_one_json_object(body: Column) -> Column:
     """True when ``body`` is exactly one JSON object, white space around it
-    allowed.  Wrapping in '[...]' makes trailing junk or a second value a
-    parse error (the JSON readers otherwise ignore text after the object)."""
-    n = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    return F.coalesce((n == 1) & body.rlike(r"^\s*\{"), F.lit(False))
+    allowed.
+
+    The JSON readers stop after the first complete value.  So the body is read
+    as the only entry of an array and again with another entry behind it: text
+    after the object is a parse error or changes one of the two lengths.  They
+    also take single quotes, which ``from_json`` can be told to refuse."""
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), body, F.lit(end)))
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "bad"}
+    parsed = F.from_json(body, "reporting_entity_name string, bad string", strict)
+    whole = (length("]") == 1) & (length(",0]") == 2) & parsed["bad"].isNull()
+    return F.coalesce(whole & body.rlike(r"^\s*\{"), F.lit(False))
 
 
 def latest_success(toc_fetches: DataFrame) -> DataFrame:

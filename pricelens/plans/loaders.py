@@ -123,7 +123,6 @@ def load_toc(
     rows once.
     """
     store = Store(spark, store_root, TOC_DATASETS)
-    store.ensure()
     loaded = store.log().filter(F.col("version") == "1").select(F.col("key").alias("url"))
     pending = urls.select("url").distinct().join(loaded, "url", "left_anti")
     fetched = toc.latest_success(toc_fetches).select("url", "ok", "body")
@@ -186,11 +185,8 @@ def load_allowed_amounts(
     itself recorded, so each file is archived once.
     """
     store = Store(spark, store_root, OON_DATASETS)
-    store.ensure()
     plans = plans.checkpoint()  # the plan lookup is computed once per load
     archive = Store(spark, store_root + "/_archive", {}) if archive_folder else None
-    if archive is not None:
-        archive.ensure()
     files = landing.files_of_kind(landed, landing.KIND_ALLOWED)
     listing = files.select("path", "modificationTime")
     pending = listing.join(store.committed_keys().withColumnRenamed("key", "path"), "path", "left_anti")
@@ -268,7 +264,6 @@ def load_in_network(
     the number of items missing a required key.
     """
     store = Store(spark, store_root, INN_DATASETS)
-    store.ensure()
     files = landing.files_of_kind(landed, landing.KIND_IN_NETWORK)
     listing = files.select("path", "modificationTime")
     pending = listing.join(store.committed_keys().withColumnRenamed("key", "path"), "path", "left_anti")

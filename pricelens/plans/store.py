@@ -100,8 +100,10 @@ class Store:
         return self.spark.read.schema(f"{self.schemas[dataset]}, _key string, _version string").parquet(path)
 
     def finish(self, cid: str, log_rows: DataFrame) -> None:
-        """Write the log rows (key, version, info): the commit point."""
-        log_rows.select("key", "version", "info").coalesce(1).write.mode("errorifexists").parquet(
+        """Write the log rows (key, version, info): the commit point.  The log is
+        one file, so the commit is atomic; a shuffle before it keeps the work
+        that makes the rows spread over all tasks."""
+        log_rows.select("key", "version", "info").repartition(1).write.mode("errorifexists").parquet(
             f"{self.root}/log/commit={cid}"
         )
 
@@ -113,8 +115,3 @@ class Store:
             self.write(cid, name, df)
         self.finish(cid, log_rows)
         return cid
-
-    def ensure(self) -> None:
-        """Kept for callers that prepare a store before use; reads of a
-        store with no commits already return no rows."""
-        return None

@@ -2,7 +2,8 @@
 
 Every schema is fixed, so types never drift between batches.  Identifiers
 (NPI, TIN values) and amounts that may arrive as text are read as
-``VARIANT`` and typed by ``pricelens.functions``.  JSON scans prune only
+``VARIANT`` and typed by ``pricelens.functions``; provider group ids, which may
+be integers, floats or text, as strings.  JSON scans prune only
 top-level fields, so document schemas list just the keys the jobs read.
 """
 
@@ -36,7 +37,7 @@ OON_ITEM_SCHEMA = (
 
 # One element of ``provider_references`` in an in-network document.
 PROVIDER_REFERENCE_SCHEMA = (
-    "provider_group_id bigint, "
+    "provider_group_id string, "
     "provider_groups array<struct<npi: array<variant>, tin: struct<type: string, value: variant>>>"
 )
 
@@ -44,7 +45,7 @@ PROVIDER_REFERENCE_SCHEMA = (
 IN_NETWORK_ITEM_SCHEMA = (
     "negotiation_arrangement string, name string, billing_code_type string, "
     "billing_code_type_version string, billing_code string, description string, "
-    "negotiated_rates array<struct<provider_references: array<bigint>, "
+    "negotiated_rates array<struct<provider_references: array<string>, "
     "negotiated_prices: array<struct<negotiated_type: string, negotiated_rate: variant, "
     "expiration_date: string, billing_class: string, service_code: array<string>, "
     "billing_code_modifier: array<string>, additional_information: string>>>>"

@@ -63,6 +63,7 @@ _TEXT_CHUNK = 4 << 20  # decompressed bytes produced per step
 _FLUSH_ROWS = 2048
 _FLUSH_CHARS = 16 << 20
 _WS = " \t\n\r"
+_NUMBER = "0123456789+-.eE"
 
 
 class Rejected(Exception):
@@ -88,9 +89,14 @@ def _definitely_malformed(err: json.JSONDecodeError, window: int) -> bool:
     return err.pos < window - _CUT_MARGIN and not err.msg.startswith("Unterminated string")
 
 
+def _integer(digits: str) -> int | float:
+    """An integer of any length; Python reads only some thousand digits."""
+    return int(digits) if len(digits) < 4000 else float(digits)
+
+
 def _decoder() -> json.JSONDecoder:
     """Strict JSON: NaN and Infinity are rejected."""
-    return json.JSONDecoder(parse_constant=_reject_constant)
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_int=_integer)
 
 
 class GzipText:
@@ -217,15 +223,20 @@ class _Buffer:
         while True:
             try:
                 obj, end = self.decoder.raw_decode(self.text, self.pos)
-                if end < len(self.text) or self.eof:
+                seen = end
+                if isinstance(obj, (int, float)):
+                    # More digits or an exponent may follow what is in the window.
+                    while seen < len(self.text) and self.text[seen] in _NUMBER:
+                        seen += 1
+                if seen < len(self.text) or self.eof:
                     text = self.text[self.pos : end]
                     self.pos = end
                     return obj, text
             except json.JSONDecodeError as err:
                 if self.eof or _definitely_malformed(err, len(self.text)):
                     raise Rejected("bad_json") from None
-            except ValueError:
-                raise Rejected("bad_json") from None  # NaN or Infinity
+            except (ValueError, RecursionError):
+                raise Rejected("bad_json") from None  # NaN, Infinity or nested too deeply
             # The value may run past the window: grow it geometrically.
             if not self.fill(max(len(self.text) - self.pos, _TEXT_CHUNK)) and self.eof:
                 # Nothing more arrived; one last attempt happens above.
@@ -248,7 +259,7 @@ def _parse_document(
     required = required or {}
     for section in required:
         counts[f"{section}_missing_keys"] = 0
-    header: dict[str, object] = {}
+    header: dict[str, str] = {}  # values as written in the document
     bad_type = False
     buf.expect("{")
     if buf.peek() == "}":
@@ -277,16 +288,16 @@ def _parse_document(
                         if buf.expect(",]") == "]":
                             break
             else:
-                obj, _ = buf.value()
+                _, text = buf.value()
                 if key not in arrays:
-                    header[key] = obj
+                    header[key] = text
             if buf.expect(",}") == "}":
                 break
     if buf.peek() != "":
         raise Rejected("bad_json")  # something after the object
     if bad_type:
         raise Rejected("bad_type")
-    yield SECTION_HEADER, 0, json.dumps(header, ensure_ascii=False)
+    yield SECTION_HEADER, 0, "{" + ", ".join(f"{json.dumps(key)}: {text}" for key, text in header.items()) + "}"
     return counts
 
 

@@ -89,7 +89,6 @@ def start_daily_counts(files: DataFrame, store_root: str, checkpoint: str, avail
     """Maintain the daily counts table: every batch commits the complete
     aggregate as the table's next version."""
     store = Store(files.sparkSession, store_root, {"daily_counts": COUNTS_SCHEMA})
-    store.ensure()
 
     def batch(df: DataFrame, epoch: int) -> None:
         version = f"{epoch:020d}"

@@ -45,7 +45,6 @@ def start_toc_stream(fetches: DataFrame, urls: DataFrame, store_root: str, check
     """Run ``upsert_fetches`` over a stream of fetch results."""
     spark = fetches.sparkSession
     store = Store(spark, store_root, {"toc": TOC_SCHEMA})
-    store.ensure()
 
     def batch(df: DataFrame, epoch: int) -> None:
         upsert_fetches(df.sparkSession, df, urls, store)

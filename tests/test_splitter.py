@@ -117,3 +117,19 @@ def test_malformed_element_rejected_without_reading_on(monkeypatch):
     assert bad.value.reason == "bad_json"
     assert len(rows) == 1
     assert source.total_out < len(doc) // 4
+
+
+@pytest.mark.parametrize("number", ["6.61462799118755e-275", "1.5", "-12E+3", "7" * 5000])
+def test_numbers_at_the_window_edge_are_read_whole(number):
+    # Every window length, so that the number is cut at each of its places.
+    for chunk in range(1, 12):
+        rows, status, _, _ = run(gz('{"in_network": [' + number + '], "n": ' + number + "}"), arrays=("in_network",), chunk=chunk)
+        assert status == "ok"
+        assert [r[3] for r in rows if r[1] == "in_network"] == [number]
+
+
+def test_odd_documents_get_a_status():
+    # Made-up headers: half a surrogate pair, and nesting beyond any parser.
+    rows, status, _, _ = run(gz('{"name": "a\\ud800b"}'), arrays=())
+    assert status == "ok" and all(r[3].encode() for r in rows)
+    assert run(gz('{"name": ' + "[" * 200_000 + "]" * 200_000 + "}"), arrays=())[1:3] == ("quarantined", "bad_json")
