@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.storage import ROW_NAME, distinct_rows, row_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def starts(rows: DataFrame, group: str, bucket: Column, order: Sequence[str], value: Column) -> DataFrame:
