@@ -209,19 +209,23 @@ def inn_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def inn_sections(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged element rows of every accepted in-network file."""
-    raw = _raw(spark, folder)
-    staged = stage_in_network(spark, raw)
+def in_network_sections(staged: StagedDocuments) -> DataFrame:
+    """Element and header rows of every accepted file: path, source, section,
+    ordinal, element."""
     rows = None
     for section in (inn.SECTION_REFERENCES, inn.SECTION_ITEMS, SECTION_HEADER):
         part = staged.ok_section(section).select("path", F.lit(section).alias("section"), "ordinal", "element")
         rows = part if rows is None else rows.unionByName(part)
     return rows.join(staged.inventory.select("path", F.col("stem").alias("source")), "path").select(
-        "source", "section", "ordinal", "element"
+        "path", "source", "section", "ordinal", "element"
     )
 
 
+def inn_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged element rows of every accepted in-network file."""
+    return in_network_sections(stage_in_network(spark, _raw(spark, folder))).drop("path")
+
+
 def inn_header(spark: SparkSession, folder: str) -> DataFrame:
     """One header record per accepted in-network file."""
     raw = _raw(spark, folder)
@@ -330,25 +334,44 @@ def rates_with_providers(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_npis_per_code(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct NPIs per billing code."""
     rates, refs = _inn_tables(spark, folder)
-    return analytics.distinct_npis_per_code(analytics.rates_with_providers(rates, refs))
+    return analytics.distinct_npis_per_code(rates, refs)
 
 
 def npi_code_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rates, TINs and rate range per NPI and billing code."""
     rates, refs = _inn_tables(spark, folder)
-    return analytics.npi_code_rates(analytics.rates_with_providers(rates, refs))
+    return analytics.npi_code_rates(rates, refs)
 
 
 def tin_rate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Codes, rows, files and rate range per provider TIN."""
     rates, refs = _inn_tables(spark, folder)
-    return analytics.tin_rate_summary(analytics.rates_with_groups(rates, refs))
+    return analytics.tin_rate_summary(rates, refs)
 
 
 def rate_changes_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rate changes between snapshot dates per code, class and TIN."""
     rates, refs = _inn_tables(spark, folder)
-    return analytics.rate_changes_by_snapshot(analytics.rates_with_groups(rates, refs))
+    return analytics.rate_changes_by_snapshot(rates, refs)
+
+
+def rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates more than ten times above or below their billing code's median."""
+    return analytics.rate_outliers(in_network_rate_rows(spark, _raw(spark, folder)))
+
+
+def employer_code_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Negotiated rates per employer and billing code, over the in-network
+    files that the employer's newest table of contents lists."""
+    listed = toc.with_file_keys(toc_current(spark, folder)).filter(F.col("file_key").isNotNull())
+    files = listed.select("employer", "file_key").distinct()
+    return analytics.employer_code_rates(files, in_network_rate_rows(spark, _raw(spark, folder)))
+
+
+def oon_claims_of_network_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-network payments to providers with an in-network rate for the code."""
+    rates, refs = _inn_tables(spark, folder)
+    return analytics.oon_claims_of_network_providers(rates, refs, _oon_rows(spark, folder))
 
 
 def inn_reference_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,6 +482,14 @@ def inn_download_plan(spark: SparkSession, folder: str) -> DataFrame:
     return downloads.inn_download_plan(backfill_rows(raw), raw.landed_files)
 
 
+DEFAULT_STORAGE_URL = "https://storage.example.test/public"
+
+
+def download_requests(spark: SparkSession, folder: str, base: str = DEFAULT_STORAGE_URL) -> DataFrame:
+    """URL and file name of every download still to make, both kinds."""
+    return downloads.download_requests(oon_download_plan(spark, folder), inn_download_plan(spark, folder), base)
+
+
 def pending_inn_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of in-network files still to download."""
     return downloads.pending_count(inn_download_plan(spark, folder))
@@ -537,6 +568,16 @@ def toc_current(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("toc")
 
 
+def plan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each version of an employer's plans appeared and was dropped,
+    snapshots merged one date at a time."""
+    rows = backfill_rows(_raw(spark, folder)).filter(F.col("date").isNotNull()).checkpoint()
+    root = new_work_folder(spark, "plan-history")
+    for (date,) in sorted(rows.select("date").distinct().collect()):
+        merges.merge_plan_snapshot(spark, rows.filter(F.col("date") == F.lit(date)), root)
+    return merges.plan_history_view(merges.plan_store(spark, root))
+
+
 def allowed_amounts_merge(spark: SparkSession, folder: str) -> DataFrame:
     """allowed_amounts upserted by file key, files loaded in arrival order."""
     raw = _raw(spark, folder)
@@ -571,13 +612,14 @@ def npi_directory_merge(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ model
 
 
-def allowed_amount_model(spark: SparkSession, folder: str) -> DataFrame:
+def allowed_amount_model(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Fit the allowed-amount model on all but the last fifth of files,
-    save it, and return its predictions for the held-out files."""
+    save it to ``model_folder`` (a new work folder by default) for scoring new
+    files, and return its predictions for the held-out files."""
     rows = model.labelled(allowed_amount_rows(spark, _raw(spark, folder))).checkpoint()
     train, test = model.split_by_file(rows)
     fitted = model.fit(train)
-    fitted.write().save(new_work_folder(spark, "allowed-amount-model"))
+    fitted.write().save(model_folder or new_work_folder(spark, "allowed-amount-model"))
     return model.score(fitted, test)
 
 

@@ -10,11 +10,16 @@ not a skewed partition of raw rows.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import json
+import sys
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import iso_date
+from pricelens.sources.splitter import ship_by_value
 
 # ------------------------------------------------------------------ helpers
 
@@ -197,43 +202,58 @@ def rates_with_providers(rates: DataFrame, refs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_npis_per_code(providers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rate rows and approximate distinct NPIs per billing code
-    (HyperLogLog++ with relative standard deviation ``rsd``)."""
-    return (
-        providers.filter(F.col("npi").isNotNull())
-        .groupBy("billing_code")
-        .agg(F.count("*").alias("n_rate_rows"), F.approx_count_distinct("npi", rsd).alias("n_npis"))
+def rates_per_reference(rates: DataFrame, by: list[str]) -> DataFrame:
+    """Rates summed up per file, provider reference and ``by`` columns: n_rows,
+    n_rates and sum_rate (rates that are not null), min_rate, max_rate.
+
+    Reports per provider join these few rows to the provider groups, instead of
+    every rate row.
+    """
+    rate = F.col("negotiated_rate")
+    return rates.groupBy("source", "provider_reference", *by).agg(
+        F.count("*").alias("n_rows"), F.count(rate).alias("n_rates"), F.sum(rate).alias("sum_rate"),
+        F.min(rate).alias("min_rate"), F.max(rate).alias("max_rate"),
     )
 
 
-def npi_code_rates(providers: DataFrame) -> DataFrame:
+def _per_npi(summed: DataFrame, refs: DataFrame) -> DataFrame:
+    """Summed rates matched to every non-null NPI of their provider groups."""
+    return rates_with_groups(summed, refs).withColumn("npi", F.explode("npi_lst")).filter(F.col("npi").isNotNull())
+
+
+def distinct_npis_per_code(rates: DataFrame, refs: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact (rate row, provider) pairs and approximate distinct NPIs per
+    billing code (HyperLogLog++ with relative standard deviation ``rsd``)."""
+    return _per_npi(rates_per_reference(rates, ["billing_code"]), refs).groupBy("billing_code").agg(
+        F.sum("n_rows").alias("n_rate_rows"), F.approx_count_distinct("npi", rsd).alias("n_npis")
+    )
+
+
+def npi_code_rates(rates: DataFrame, refs: DataFrame) -> DataFrame:
     """Per NPI and billing code: rates, TINs billed under, rate range."""
-    return (
-        providers.filter(F.col("npi").isNotNull() & F.col("negotiated_rate").isNotNull())
-        .groupBy("npi", "billing_code")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.countDistinct("tin_value").alias("n_tins"),
-            F.min("negotiated_rate").alias("min_rate"),
-            F.max("negotiated_rate").alias("max_rate"),
-        )
+    summed = rates_per_reference(rates, ["billing_code"]).filter(F.col("n_rates") > 0)
+    return _per_npi(summed, refs).groupBy("npi", "billing_code").agg(
+        F.sum("n_rates").alias("n_rows"),
+        F.countDistinct("tin_value").alias("n_tins"),
+        F.min("min_rate").alias("min_rate"),
+        F.max("max_rate").alias("max_rate"),
     )
 
 
-def tin_rate_summary(pairs: DataFrame) -> DataFrame:
+def tin_rate_summary(rates: DataFrame, refs: DataFrame) -> DataFrame:
     """Per TIN over matching (rate, group) pairs: codes, pairs, files and
     rate range."""
+    pairs = rates_with_groups(rates_per_reference(rates, ["billing_code"]), refs)
     return pairs.groupBy("tin_value").agg(
         F.countDistinct("billing_code").alias("n_codes"),
-        F.count("*").alias("n_rows"),
+        F.sum("n_rows").alias("n_rows"),
         F.countDistinct("source").alias("n_sources"),
-        F.min("negotiated_rate").alias("min_rate"),
-        F.max("negotiated_rate").alias("max_rate"),
+        F.min("min_rate").alias("min_rate"),
+        F.max("max_rate").alias("max_rate"),
     )
 
 
-def rate_changes_by_snapshot(pairs: DataFrame) -> DataFrame:
+def rate_changes_by_snapshot(rates: DataFrame, refs: DataFrame) -> DataFrame:
     """Mean rate per (billing code, class, TIN) and snapshot date, with the
     previous date's mean and the relative change.
 
@@ -241,12 +261,14 @@ def rate_changes_by_snapshot(pairs: DataFrame) -> DataFrame:
     per snapshot date, so partitions stay small even for hot keys.
     """
     token = F.substring_index(F.col("source"), "_", 1)
-    dated = pairs.filter(F.col("negotiated_rate").isNotNull()).select(
-        "billing_code", "billing_class", "tin_value",
-        F.when(F.col("source").contains("_"), iso_date(token)).alias("date"), "negotiated_rate",
-    ).filter(F.col("date").isNotNull())
+    summed = rates_per_reference(rates, ["billing_code", "billing_class"]).filter(F.col("n_rates") > 0)
+    dated = summed.withColumn("date", F.when(F.col("source").contains("_"), iso_date(token))).filter(
+        F.col("date").isNotNull()
+    )
     key = ["billing_code", "billing_class", "tin_value"]
-    means = dated.groupBy(*key, "date").agg(F.avg("negotiated_rate").alias("mean"))
+    means = rates_with_groups(dated, refs).groupBy(*key, "date").agg(
+        (F.sum("sum_rate") / F.sum("n_rates")).alias("mean")
+    )
     w = Window.partitionBy(*key).orderBy("date")
     with_prev = means.select(
         *key, "date", F.lag("date").over(w).alias("prev_date"), F.lag("mean").over(w).alias("prev_mean"), "mean"
@@ -255,6 +277,74 @@ def rate_changes_by_snapshot(pairs: DataFrame) -> DataFrame:
     return with_prev.select(*key, "date", "prev_date", "prev_mean", "mean", change.alias("change"))
 
 
+RATE_GROUP = ["billing_code_type", "billing_code", "billing_class", "negotiated_type"]
+
+
+def rate_outliers(rates: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Negotiated rates more than ``factor`` times above or below the median of
+    their billing code, code type, class and negotiated type.
+
+    The median is the exact lower middle rate.  It comes from counts per
+    distinct rate, summed from both ends, so a task streams over the distinct
+    prices of a code and never over its rows.
+    """
+    rate = F.col("negotiated_rate")
+    group = F.struct(*RATE_GROUP).alias("rate_group")
+    per_file = rates.filter(rate.isNotNull()).groupBy("source", group, rate).agg(F.count("*").alias("n_rows")).checkpoint()
+    counts = per_file.groupBy("rate_group", "negotiated_rate").agg(F.sum("n_rows").alias("n"))
+    by_group = Window.partitionBy("rate_group")
+    up = F.sum("n").over(by_group.orderBy(rate).rowsBetween(Window.unboundedPreceding, 0))
+    down = F.sum("n").over(by_group.orderBy(rate.desc()).rowsBetween(Window.unboundedPreceding, 0))
+    upper_half = counts.select("rate_group", "negotiated_rate", "n", up.alias("up"), down.alias("down")).filter(
+        F.col("up") + F.col("n") >= F.col("down")
+    )
+    medians = upper_half.groupBy("rate_group").agg(F.min("negotiated_rate").alias("median_rate"))
+    far = (rate > F.lit(factor) * F.col("median_rate")) | (F.lit(factor) * rate < F.col("median_rate"))
+    return per_file.join(medians, "rate_group").filter(far).select(
+        "source", *[F.col(f"rate_group.{c}").alias(c) for c in RATE_GROUP], "negotiated_rate", "n_rows", "median_rate"
+    )
+
+
+def employer_code_rates(employer_files: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each employer's networks pay per billing code.  ``employer_files``
+    holds distinct (employer, file_key) pairs; rates are summed up per file
+    before they are joined to the employers that use it."""
+    rate = F.col("negotiated_rate")
+    per_file = rates.filter(rate.isNotNull()).groupBy(F.col("source").alias("file_key"), *RATE_GROUP).agg(
+        F.count("*").alias("n"), F.sum(rate).alias("total"), F.min(rate).alias("lo"), F.max(rate).alias("hi")
+    )
+    return employer_files.join(per_file, "file_key").groupBy("employer", *RATE_GROUP).agg(
+        F.count("*").alias("n_files"), F.sum("n").alias("n_rows"), F.min("lo").alias("min_rate"),
+        F.max("hi").alias("max_rate"), (F.sum("total") / F.sum("n")).alias("mean_rate"),
+    )
+
+
+def oon_claims_of_network_providers(rates: DataFrame, refs: DataFrame, oon_rows: DataFrame) -> DataFrame:
+    """Out-of-network payments to providers who hold an in-network rate for the
+    same billing code, against the range of those rates.  Percentages are not
+    amounts and stay out."""
+    amounts = rates.filter(
+        F.col("billing_code").isNotNull() & F.col("negotiated_rate").isNotNull()
+        & ~F.col("negotiated_type").eqNullSafe("percentage")
+    )
+    held = _per_npi(rates_per_reference(amounts, ["billing_code"]), refs).groupBy("npi", "billing_code").agg(
+        F.min("min_rate").alias("min_rate"), F.max("max_rate").alias("max_rate")
+    )
+    npis = F.array_distinct(F.transform("npi_lst", lambda n: F.substring(n, 1, 10)))
+    paid = (
+        oon_rows.filter(F.col("billing_code").isNotNull() & F.col("allowed_amount").isNotNull())
+        .select(F.explode(npis).alias("npi"), "billing_code", "allowed_amount")
+        .groupBy("npi", "billing_code", "allowed_amount").agg(F.count("*").alias("n"))
+    )
+    return paid.join(held, ["npi", "billing_code"]).groupBy("npi", "billing_code").agg(
+        F.sum("n").alias("oon_rows"),
+        F.sum(F.col("n") * F.col("allowed_amount")).alias("allowed"),
+        F.first("min_rate").alias("min_rate"),
+        F.first("max_rate").alias("max_rate"),
+        F.sum(F.when(F.col("allowed_amount") > F.col("max_rate"), F.col("n")).otherwise(0)).alias("n_above"),
+    )
+
+
 def reference_integrity(rates: DataFrame, defined: DataFrame) -> DataFrame:
     """(source, provider_reference) of rate rows naming no provider group
     defined in the same file, with their row counts.
@@ -267,16 +357,35 @@ def reference_integrity(rates: DataFrame, defined: DataFrame) -> DataFrame:
     return counts.join(ids, ["source", "provider_reference"], "left_anti")
 
 
+def json_value_digest(text: str) -> str:
+    """SHA-256 of a JSON text's value: key order, white space and the way a
+    number is written (``100``, ``1e2``) make no difference."""
+    def number(digits: str):
+        value = float(digits)
+        return int(value) if value.is_integer() else value
+
+    def whole(digits: str):
+        return int(digits) if len(digits) < 4000 else digits  # longer ones than int() reads stay text
+
+    value = json.loads(text, parse_float=number, parse_int=whole)
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()
+
+
 def duplicate_items(items: DataFrame) -> DataFrame:
     """Items published more than once within a file, compared as parsed
     JSON values: source, first_ordinal, billing_code, n_copies.
 
-    Each item is reduced to a digest of its canonical JSON (object keys
-    sorted), so the shuffle moves 32-byte keys, not item text.
+    Each item is reduced to a digest of its value, so the shuffle moves
+    64-character keys, not item text.
     """
-    canonical = F.coalesce(F.to_json(F.try_parse_json("element")), F.col("element"))
+    ship_by_value(sys.modules[__name__])
+
+    @F.pandas_udf("string")
+    def digest(elements: pd.Series) -> pd.Series:
+        return elements.map(json_value_digest)
+
     keyed = items.select(
-        "source", "ordinal", F.sha2(canonical, 256).alias("digest"),
+        "source", "ordinal", digest("element").alias("digest"),
         F.get_json_object("element", "$.billing_code").alias("billing_code"),
     )
     groups = keyed.groupBy("source", "digest").agg(

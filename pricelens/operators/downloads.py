@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.landing import decoded_name, landing_inventory
+from pricelens.operators.landing import KIND_ALLOWED, KIND_IN_NETWORK, decoded_name, landing_inventory
 from pricelens.operators.toc import TOC_WITH_FILE_KEYS_SQL, location_file_keys
 
 ALLOWED_MARK = "_allowed-amounts.json.gz"
@@ -72,6 +72,23 @@ def inn_download_plan(toc: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def download_requests(oon_plan: DataFrame, inn_plan: DataFrame, base: str) -> DataFrame:
+    """The URL to call for every planned file: kind, name, url, needs_token.
+
+    A file with a request path is read from the storage at ``base``, which asks
+    for an access token; any other comes from its location.  The token is added
+    when the request is made (``plans.transfer.download_files``), so no table
+    ever holds it."""
+    plans = oon_plan.select(F.lit(KIND_ALLOWED).alias("kind"), "name", "location", "request_path").unionByName(
+        inn_plan.select(F.lit(KIND_IN_NETWORK).alias("kind"), "name", "location", "request_path")
+    )
+    stored = F.concat(F.lit(base.rstrip("/") + "/"), F.col("request_path"))
+    return plans.select(
+        "kind", "name", F.coalesce(stored, F.col("location")).alias("url"),
+        F.col("request_path").isNotNull().alias("needs_token"),
+    )
+
+
 def pending_count(plan: DataFrame) -> DataFrame:
     """One row: n, the number of files still to download."""
     return plan.agg(F.count("*").alias("n"))
@@ -160,6 +177,13 @@ INN_DOWNLOAD_PLAN_SQL = _plan_sql(
 FROM chosen""",
 )
 
+DOWNLOAD_REQUESTS_SQL = f"""
+SELECT kind, name, coalesce('https://storage.example.test/public/' || request_path, location) AS url,
+       request_path IS NOT NULL AS needs_token
+FROM (SELECT 'allowed_amounts' AS kind, name, location, request_path FROM ({OON_DOWNLOAD_PLAN_SQL})
+      UNION ALL SELECT 'in_network', name, location, request_path FROM ({INN_DOWNLOAD_PLAN_SQL}))
+"""
+
 PENDING_INN_COUNT_SQL = "SELECT count(*) AS n FROM (" + INN_DOWNLOAD_PLAN_SQL + ")"
 
 DOWNLOAD_NAME_CONFLICTS_SQL = TOC_WITH_FILE_KEYS_SQL + r"""

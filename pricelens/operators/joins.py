@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 
 from pricelens.session import checkpoint_root
 
-# Dimension tables keyed by file (one row per landed file) stay far below
-# this; past it the join falls back to a shuffle join chosen by Spark.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest measured size of a side that every executor gets a copy of.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 32
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def stored_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s values written out as text, plus a fixed overhead per row."""
+    width = F.octet_length(F.to_json(F.struct("*"))) + F.lit(ROW_OVERHEAD_BYTES)
+    return df.agg(F.sum(width.cast("bigint"))).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``df`` materialized once (checkpoint to the shared folder) and
-    broadcast when it has at most ``max_rows`` rows; otherwise the
+    broadcast when its rows measure at most ``max_bytes``; otherwise the
     materialized ``df`` for a shuffle join.
 
-    Materializing first means the row count and the join read the same
+    Materializing first means the measurement and the join read the same
     stored rows, so an expensive dimension (say, plan metadata derived from
     every TOC document) is computed once; it also cuts the lineage.
     """
     checkpoint_root(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if stored_bytes(stored) <= max_bytes else stored

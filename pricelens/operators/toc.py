@@ -113,6 +113,15 @@ def latest_success(toc_fetches: DataFrame) -> DataFrame:
     ).withColumn("ok", is_one_json_object(F.col("body")))
 
 
+def received_documents(fetched: DataFrame) -> DataFrame:
+    """What each fetch (url, http_status, body) brought: url, status, body.
+    status is 'ok' for one JSON object, 'bad_json' for anything else received,
+    'failed' (with a null body) when the request did not succeed."""
+    got = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    status = F.when(~got, "failed").when(is_one_json_object(F.col("body")), "ok").otherwise("bad_json")
+    return fetched.select("url", status.alias("status"), F.when(got, F.col("body")).alias("body"))
+
+
 # ---------------------------------------------------------------- flattening
 
 

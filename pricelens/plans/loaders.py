@@ -13,7 +13,7 @@ on the listing, which carries no file bytes, so planning stays cheap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +47,14 @@ def _noop(step: str) -> None:
 
 
 def arrival_batches(pending: DataFrame, per_batch: int, order: list[str]) -> list[DataFrame]:
+    """The batches of ``number_batches``, each as its own listing."""
+    numbered, ids = number_batches(pending, per_batch, order)
+    return [numbered.filter(F.col("batch") == i).drop("batch") for i in ids]
+
+
+def number_batches(pending: DataFrame, per_batch: int, order: list[str]) -> tuple[DataFrame, list[int]]:
     """Split a listing into batches of about ``per_batch`` rows, in arrival
-    order.
+    order: the listing with its ``batch`` number, and the numbers in use.
 
     ``order[0]`` is the arrival column: a timestamp (files, grouped by UTC
     arrival day) or text (URLs, one group).  Only the row count per day
@@ -79,21 +85,31 @@ def arrival_batches(pending: DataFrame, per_batch: int, order: list[str]) -> lis
             batch, filled = batch + 1, 0
         plan.append((d, 1, 0, batch))
         filled += n
-    if not plan:
-        return []
-    if len(plan) == 1:
-        return [keyed.drop("_day")]  # everything fits one batch
-    assignment = spark.createDataFrame(plan, "_day bigint, _parts int, _part int, _batch int")
+    if len(plan) <= 1:  # everything fits one batch
+        return keyed.drop("_day").withColumn("batch", F.lit(0)), [0] * len(plan)
+    assignment = spark.createDataFrame(plan, "_day bigint, _parts int, _part int, batch int")
     row_hash = F.xxhash64(*[F.col(c) for c in order])
     assigned = (
         keyed.join(F.broadcast(assignment.select("_day", "_parts").distinct()), "_day")
         .withColumn("_part", F.pmod(row_hash, F.col("_parts")).cast("int"))
-        .join(F.broadcast(assignment.select("_day", "_part", "_batch")), ["_day", "_part"])
+        .join(F.broadcast(assignment.select("_day", "_part", "batch")), ["_day", "_part"])
         .drop("_day", "_parts", "_part")
         .checkpoint()
     )
-    ids = sorted({b for *_, b in plan})
-    return [assigned.filter(F.col("_batch") == i).drop("_batch") for i in ids]
+    return assigned, sorted({b for *_, b in plan})
+
+
+def _stage_pending(spark: SparkSession, files: DataFrame, store: Store, per_batch: int, arrays: list[str],
+                   **options) -> Iterator[StagedDocuments]:
+    """Split every file that ``store`` has not committed yet in one pass over
+    the bytes, and yield the staged rows batch by batch, in arrival order."""
+    committed = store.committed_keys().withColumnRenamed("key", "path")
+    pending = files.select("path", "modificationTime").join(committed, "path", "left_anti")
+    numbered, ids = number_batches(pending, per_batch, ["modificationTime", "path"])
+    if ids:
+        batches = numbered.groupBy("path").agg(F.min("batch").alias("batch"))
+        staged = stage_documents(spark, files, arrays, batches=batches, **options)
+        yield from (staged.batch(i) for i in ids)
 
 
 def _info(**cols) -> F.Column:
@@ -126,6 +142,7 @@ def load_toc(
     loaded = store.log().filter(F.col("version") == "1").select(F.col("key").alias("url"))
     pending = urls.select("url").distinct().join(loaded, "url", "left_anti")
     fetched = toc.latest_success(toc_fetches).select("url", "ok", "body")
+    fetched = fetched.join(pending, "url", "left_semi").checkpoint()  # read once for all batches and their logs
     for batch in arrival_batches(pending, per_batch, ["url"]):
         batch = batch.join(fetched, "url", "left")
         docs = batch.filter("ok").select("url", "body", F.col("url").alias("_key"))
@@ -178,7 +195,7 @@ def load_allowed_amounts(
     """Quarantine, flatten, append and archive every allowed-amount file of
     ``landed`` not yet in the ledger.
 
-    Per batch: split and check the files (one pass over their bytes),
+    All files are split and checked in one pass over their bytes.  Per batch:
     write the accepted files' rows, then commit the ledger rows (path,
     status, reason, row count, document date).  Accepted files are copied
     to ``archive_folder`` only after their batch is committed; the copy is
@@ -188,11 +205,7 @@ def load_allowed_amounts(
     plans = plans.checkpoint()  # the plan lookup is computed once per load
     archive = Store(spark, store_root + "/_archive", {}) if archive_folder else None
     files = landing.files_of_kind(landed, landing.KIND_ALLOWED)
-    listing = files.select("path", "modificationTime")
-    pending = listing.join(store.committed_keys().withColumnRenamed("key", "path"), "path", "left_anti")
-    for batch in arrival_batches(pending, per_batch, ["modificationTime", "path"]):
-        batch_files = files.join(batch.select("path"), "path", "left_semi")
-        staged = stage_documents(spark, batch_files, ["out_of_network"], check=amounts_are_numbers)
+    for staged in _stage_pending(spark, files, store, per_batch, ["out_of_network"], check=amounts_are_numbers):
         _commit_allowed_amounts(spark, store, staged, plans, parent, hook)
         hook("batch_committed")
     if archive is not None:
@@ -225,18 +238,20 @@ def _commit_allowed_amounts(spark, store: Store, staged: StagedDocuments, plans,
 
 def archive_accepted(spark: SparkSession, store: Store, archive: Store, landed: DataFrame, folder: str) -> DataFrame:
     """Copy accepted, committed, not yet archived files to ``folder`` under
-    their landed name and record each copy.  Returns the copies made.
+    their landed name and record each copy, with what the archive held under
+    that name before ('same' or 'different' bytes).  Returns that record.
 
     The landed file itself is left in place: removing it is the landing
-    folder's own clean-up, driven by the archive log.
+    folder's own clean-up, driven by the archive log.  A 'different' file was
+    not archived, so its landed copy must stay.
     """
     accepted = store.current().filter(F.get_json_object("info", "$.status") == "ok").select(F.col("key").alias("path"))
     todo = accepted.join(archive.committed_keys().withColumnRenamed("key", "path"), "path", "left_anti")
     plan = archive_plan(todo, folder)
     with_bytes = plan.join(landed.select("path", "content"), "path")
-    copied = copy_contents(with_bytes, "archive_path")
+    copied = copy_contents(with_bytes, "archive_path").checkpoint()
     log = copied.select(F.col("path").alias("key"), F.lit("").alias("version"), _info(
-        archive_path=F.col("archive_path"), bytes=F.col("bytes")).alias("info"))
+        archive_path=F.col("archive_path"), bytes=F.col("bytes"), status=F.col("status")).alias("info"))
     archive.commit({}, log)
     return copied
 
@@ -265,13 +280,8 @@ def load_in_network(
     """
     store = Store(spark, store_root, INN_DATASETS)
     files = landing.files_of_kind(landed, landing.KIND_IN_NETWORK)
-    listing = files.select("path", "modificationTime")
-    pending = listing.join(store.committed_keys().withColumnRenamed("key", "path"), "path", "left_anti")
-    for batch in arrival_batches(pending, per_batch, ["modificationTime", "path"]):
-        batch_files = files.join(batch.select("path"), "path", "left_semi")
-        staged = stage_documents(
-            spark, batch_files, [inn.SECTION_REFERENCES, inn.SECTION_ITEMS], required=inn.REQUIRED_ITEM_KEYS
-        )
+    arrays = [inn.SECTION_REFERENCES, inn.SECTION_ITEMS]
+    for staged in _stage_pending(spark, files, store, per_batch, arrays, required=inn.REQUIRED_ITEM_KEYS):
         dim = inn.in_network_files(staged.headers(), staged.inventory)
         key = F.col("path")
         refs = inn.flatten_provider_references(

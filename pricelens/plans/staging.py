@@ -11,7 +11,7 @@ a re-read of staged rows, not a re-decompression of the inputs.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +29,18 @@ class StagedDocuments:
     folder: str
     inventory: DataFrame  # path, name, stem, kind, length, modificationTime
     arrays: tuple[str, ...]
+    batch_nr: int | None = None  # only this batch's files
     _cache: dict = field(default_factory=dict, compare=False, repr=False)
 
     def _rows(self) -> DataFrame:
-        return self.spark.read.schema(SPLIT_SCHEMA).parquet(self.folder)
+        if self.batch_nr is None:
+            return self.spark.read.schema(SPLIT_SCHEMA).parquet(self.folder)
+        rows = self.spark.read.schema(f"{SPLIT_SCHEMA}, batch int").parquet(self.folder)
+        return rows.filter(F.col("batch") == self.batch_nr).drop("batch")
+
+    def batch(self, nr: int) -> StagedDocuments:
+        """The staged rows and inventory of one batch (see ``stage_documents``)."""
+        return replace(self, batch_nr=nr, inventory=self.inventory.filter(F.col("batch") == nr).drop("batch"), _cache={})
 
     def section(self, name: str) -> DataFrame:
         """All rows of one section (path, ordinal, element), any status."""
@@ -70,11 +78,25 @@ def stage_documents(
     check: Callable[[str, object], bool] | None = None,
     folder: str | None = None,
     required: Mapping[str, Sequence[str]] | None = None,
+    batches: DataFrame | None = None,
 ) -> StagedDocuments:
     """Split ``files`` (inventory columns plus ``content`` or a readable
     ``path``) and write the rows under ``folder`` (a new work folder by
-    default).  Returns a handle to read them back."""
+    default).  Returns a handle to read them back.
+
+    ``batches`` (path, batch), one row per path, limits the work to its files and
+    keeps their rows apart by batch: file bytes are read once, however many
+    batches are committed from them."""
     folder = folder or new_work_folder(spark, "sections")
-    split_documents(files, arrays, check, required=required).write.partitionBy("section").parquet(folder)
     inventory = files.drop("content")
+    sections = ["section"]
+    if batches is not None:
+        batches = broadcast_if_small(batches)
+        files = files.join(batches, "path", "left_semi")
+        inventory = inventory.join(batches, "path")
+        sections = ["batch", "section"]
+    rows = split_documents(files, arrays, check, required=required)
+    if batches is not None:
+        rows = rows.join(batches, "path")
+    rows.write.partitionBy(*sections).parquet(folder)
     return StagedDocuments(spark, folder, inventory, tuple(arrays))

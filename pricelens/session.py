@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Staged sections (a handful per task) are written side by side, without
+    # sorting their text by section first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Arrow batches for the splitter: a batch holds whole files' bytes.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }

@@ -53,7 +53,7 @@ def test_fetch_and_download_from_file_urls(spark):
     )
     out = {r.name: r for r in download_files(plan, str(dest), partitions=2, attempts=2, pause_seconds=0).collect()}
     assert out["a.json.gz"].status == "ok" and (dest / "a.json.gz").read_bytes() == b"data"
-    assert out["../x"].status == "failed" and out["b.gz"].status == "failed" and out["b.gz"].attempts == 2
+    assert out["../x"].status == "refused" and out["b.gz"].status == "failed" and out["b.gz"].attempts == 2
     assert sorted(os.listdir(dest)) == ["a.json.gz"]  # no partial files left
     again = {r.name: r.status for r in download_files(plan.limit(1), str(dest), partitions=1).collect()}
     assert again == {"a.json.gz": "exists"}
@@ -63,11 +63,13 @@ def test_copy_contents_never_replaces(spark):
     dest = make_folder()
     (dest / "kept.gz").write_bytes(b"old")
     rows = spark.createDataFrame(
-        [("file:/l/new.gz", f"file:{dest}/new.gz", bytearray(b"new")), ("file:/l/kept.gz", f"file:{dest}/kept.gz", bytearray(b"x"))],
+        [("file:/l/new.gz", f"file:{dest}/new.gz", bytearray(b"new")), ("file:/l/kept.gz", f"file:{dest}/kept.gz", bytearray(b"olx")),
+         ("file:/m/kept.gz", f"file:{dest}/kept.gz", bytearray(b"old")), ("file:/n/kept.gz", f"file:{dest}/kept.gz", bytearray(b"old2"))],
         "path string, archive_path string, content binary",
     )
     out = {r.path: r.status for r in copy_contents(rows).collect()}
-    assert out == {"file:/l/new.gz": "ok", "file:/l/kept.gz": "exists"}
+    assert out == {
+        "file:/l/new.gz": "ok", "file:/l/kept.gz": "different", "file:/m/kept.gz": "same", "file:/n/kept.gz": "different"}
     assert (dest / "new.gz").read_bytes() == b"new" and (dest / "kept.gz").read_bytes() == b"old"
 
 

@@ -225,10 +225,10 @@ def test_rates_with_providers_and_npi_reports(small_tables):
     exp = groups(nn, ["npi", "billing_code"]).agg(
         n_rows=("npi", "size"), n_tins=("tin_value", "nunique"), min_rate=("negotiated_rate", "min"),
         max_rate=("negotiated_rate", "max")).reset_index()
-    same(analytics.npi_code_rates(spark_wp), exp, ["npi", "billing_code"])
+    same(analytics.npi_code_rates(rates_df, refs_df), exp, ["npi", "billing_code"])
 
     counts = groups(wp[wp.npi.notna()], ["billing_code"]).agg(n_rate_rows=("npi", "size"), exact=("npi", "nunique")).reset_index()
-    got = {r.billing_code: r for r in analytics.distinct_npis_per_code(spark_wp).collect()}
+    got = {r.billing_code: r for r in analytics.distinct_npis_per_code(rates_df, refs_df).collect()}
     for rec in counts.to_dict("records"):
         code = None if _na(rec["billing_code"]) else rec["billing_code"]
         assert got[code].n_rate_rows == rec["n_rate_rows"]
@@ -242,8 +242,7 @@ def test_tin_summary_and_changes(small_tables):
     exp = groups(pairs, ["tin_value"]).agg(
         n_codes=("billing_code", "nunique"), n_rows=("source", "size"), n_sources=("source", "nunique"),
         min_rate=("negotiated_rate", "min"), max_rate=("negotiated_rate", "max")).reset_index()
-    spark_pairs = analytics.rates_with_groups(rates_df, refs_df)
-    same(analytics.tin_rate_summary(spark_pairs), exp, ["tin_value"])
+    same(analytics.tin_rate_summary(rates_df, refs_df), exp, ["tin_value"])
 
     p = pairs[pairs.negotiated_rate.notna()].copy()
     tok = p.source.str.split("_").str[0]
@@ -263,7 +262,7 @@ def test_tin_summary_and_changes(small_tables):
                              "change": rec["mean"] / prev["mean"] - 1 if prev["mean"] != 0 else None})
             prev = rec
     exp = pd.DataFrame(rows)
-    same(analytics.rate_changes_by_snapshot(spark_pairs), exp, key + ["date"])
+    same(analytics.rate_changes_by_snapshot(rates_df, refs_df), exp, key + ["date"])
 
 
 def test_both_tables(tables):
