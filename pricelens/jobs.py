@@ -34,17 +34,19 @@ def backfill_rows(raw: RawTables) -> DataFrame:
     return toc.toc_rows(toc.all_index_urls(raw.toc_index), raw.toc_fetches)
 
 
-def stage_allowed_amounts(spark: SparkSession, raw: RawTables) -> StagedDocuments:
-    """Split every landed allowed-amount file (with the amount type check)."""
+def stage_allowed_amounts(spark: SparkSession, raw: RawTables, emit: list[str] | None = None) -> StagedDocuments:
+    """Split every landed allowed-amount file (with the amount type check);
+    ``emit`` as in ``stage_documents``."""
     files = landing.files_of_kind(raw.landed_files, landing.KIND_ALLOWED)
-    return stage_documents(spark, files, ["out_of_network"], check=amounts_are_numbers)
+    return stage_documents(spark, files, ["out_of_network"], check=amounts_are_numbers, emit=emit)
 
 
-def stage_in_network(spark: SparkSession, raw: RawTables) -> StagedDocuments:
-    """Split every landed in-network file into its two arrays and header."""
+def stage_in_network(spark: SparkSession, raw: RawTables, emit: list[str] | None = None) -> StagedDocuments:
+    """Split every landed in-network file into its two arrays and header;
+    ``emit`` as in ``stage_documents``."""
     files = landing.files_of_kind(raw.landed_files, landing.KIND_IN_NETWORK)
     return stage_documents(
-        spark, files, [inn.SECTION_REFERENCES, inn.SECTION_ITEMS], required=inn.REQUIRED_ITEM_KEYS
+        spark, files, [inn.SECTION_REFERENCES, inn.SECTION_ITEMS], required=inn.REQUIRED_ITEM_KEYS, emit=emit
     )
 
 
@@ -68,12 +70,12 @@ def _inn_files(staged: StagedDocuments) -> DataFrame:
 
 
 def provider_reference_rows(spark: SparkSession, raw: RawTables, staged: StagedDocuments | None = None) -> DataFrame:
-    staged = staged or stage_in_network(spark, raw)
+    staged = staged or stage_in_network(spark, raw, emit=[inn.SECTION_REFERENCES])
     return inn.flatten_provider_references(staged.ok_section(inn.SECTION_REFERENCES), _inn_files(staged))
 
 
 def in_network_rate_rows(spark: SparkSession, raw: RawTables, staged: StagedDocuments | None = None) -> DataFrame:
-    staged = staged or stage_in_network(spark, raw)
+    staged = staged or stage_in_network(spark, raw, emit=[inn.SECTION_ITEMS])
     return inn.flatten_in_network_rates(staged.ok_section(inn.SECTION_ITEMS), _inn_files(staged))
 
 
@@ -163,7 +165,7 @@ def late_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def oon_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Status and reason for every landed allowed-amount file."""
     raw = _raw(spark, folder)
-    return quarantine_report(stage_allowed_amounts(spark, raw), "fn").drop("counts")
+    return quarantine_report(stage_allowed_amounts(spark, raw, emit=[]), "fn").drop("counts")
 
 
 def oon_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +203,7 @@ def oon_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def inn_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Read status of every landed in-network file with its array sizes."""
     raw = _raw(spark, folder)
-    report = quarantine_report(stage_in_network(spark, raw), "source")
+    report = quarantine_report(stage_in_network(spark, raw, emit=[]), "source")
     return report.select(
         "path", "source", "status", "reason",
         F.coalesce(F.col("counts")[inn.SECTION_ITEMS], F.lit(0)).alias("n_items"),
@@ -229,7 +231,7 @@ def inn_sections(spark: SparkSession, folder: str) -> DataFrame:
 def inn_header(spark: SparkSession, folder: str) -> DataFrame:
     """One header record per accepted in-network file."""
     raw = _raw(spark, folder)
-    return _inn_files(stage_in_network(spark, raw)).select(
+    return _inn_files(stage_in_network(spark, raw, emit=[])).select(
         "source", "reporting_entity_name", "reporting_entity_type", "last_updated_on", "version"
     )
 
@@ -388,7 +390,7 @@ def inn_reference_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_in_network_items(spark: SparkSession, folder: str) -> DataFrame:
     """In-network items published more than once within a file."""
     raw = _raw(spark, folder)
-    staged = stage_in_network(spark, raw)
+    staged = stage_in_network(spark, raw, emit=[inn.SECTION_ITEMS])
     items = staged.ok_section(inn.SECTION_ITEMS).join(
         staged.inventory.select("path", F.col("stem").alias("source")), "path"
     )
@@ -515,7 +517,7 @@ DEFAULT_ARCHIVE_FOLDER = "file:/mnt/mrf/archive/allowed_amounts/"
 def oon_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted allowed-amount files and their archive destinations."""
     raw = _raw(spark, folder)
-    staged = stage_allowed_amounts(spark, raw)
+    staged = stage_allowed_amounts(spark, raw, emit=[])
     accepted = staged.status().filter(F.col("status") == "ok").select("path")
     return downloads.archive_plan(accepted, DEFAULT_ARCHIVE_FOLDER)
 
@@ -597,7 +599,7 @@ def allowed_amounts_merge(spark: SparkSession, folder: str) -> DataFrame:
 def npi_directory_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Provider directory keyed by NPI, merging in-network files in arrival order."""
     raw = _raw(spark, folder)
-    staged = stage_in_network(spark, raw)
+    staged = stage_in_network(spark, raw, emit=[inn.SECTION_REFERENCES])
     refs = provider_reference_rows(spark, raw, staged).checkpoint()
     files = staged.status().filter(F.col("status") == "ok").join(
         staged.inventory.select("path", F.col("stem").alias("source"), "modificationTime"), "path"

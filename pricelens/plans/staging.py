@@ -79,10 +79,12 @@ def stage_documents(
     folder: str | None = None,
     required: Mapping[str, Sequence[str]] | None = None,
     batches: DataFrame | None = None,
+    emit: Sequence[str] | None = None,
 ) -> StagedDocuments:
     """Split ``files`` (inventory columns plus ``content`` or a readable
     ``path``) and write the rows under ``folder`` (a new work folder by
-    default).  Returns a handle to read them back.
+    default).  Returns a handle to read them back.  ``emit`` names the arrays
+    whose elements are staged (all by default); every array is checked.
 
     ``batches`` (path, batch), one row per path, limits the work to its files and
     keeps their rows apart by batch: file bytes are read once, however many
@@ -95,7 +97,7 @@ def stage_documents(
         files = files.join(batches, "path", "left_semi")
         inventory = inventory.join(batches, "path")
         sections = ["batch", "section"]
-    rows = split_documents(files, arrays, check, required=required)
+    rows = split_documents(files, arrays, check, required=required, emit=emit)
     if batches is not None:
         rows = rows.join(batches, "path")
     rows.write.partitionBy(*sections).parquet(folder)

@@ -27,10 +27,10 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import broadcast_if_small
@@ -44,9 +44,14 @@ def new_commit_id() -> str:
 
 
 class Store:
-    """Datasets sharing one commit log under ``root``."""
+    """Datasets sharing one commit log under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
+    ``row_version`` turns a log version into what data rows carry as
+    ``_version``: a digest where versions are long texts."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str],
+                 row_version: Callable[[Column], Column] = lambda version: version):
+        self.row_version = row_version
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
@@ -58,7 +63,9 @@ class Store:
         (the missing folder is detected while listing, without a job)."""
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def log(self) -> DataFrame:
@@ -77,7 +84,7 @@ class Store:
         schema = f"{self.schemas[dataset]}, _key string, _version string, commit string"
         rows = self._parquet(f"{self.root}/data/{dataset}", schema)
         live = broadcast_if_small(
-            self.current().select(F.col("key").alias("_key"), F.col("version").alias("_version"), "commit")
+            self.current().select(F.col("key").alias("_key"), self.row_version(F.col("version")).alias("_version"), "commit")
         )
         visible = rows.join(live, ["_key", "_version", "commit"], "left_semi").drop("_version", "commit")
         return visible if with_key else visible.drop("_key")

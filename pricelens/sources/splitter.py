@@ -379,6 +379,7 @@ def _split_batches(
     check: Callable[[str, object], bool] | None,
     has_content: bool,
     required: Mapping[str, Sequence[str]] | None = None,
+    unwanted: frozenset[str] = frozenset(),
 ) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     chars = 0
@@ -396,6 +397,8 @@ def _split_batches(
                 first = head[:2]
                 chunks = _chain_first(head, chunks)
             for row in split_one(path, chunks, first, arrays, check, required):
+                if row[1] in unwanted:
+                    continue
                 rows.append(row)
                 chars += len(row[3])
                 if len(rows) >= _FLUSH_ROWS or chars >= _FLUSH_CHARS:
@@ -417,6 +420,7 @@ def split_documents(
     check: Callable[[str, object], bool] | None = None,
     partitions: int | None = None,
     required: Mapping[str, Sequence[str]] | None = None,
+    emit: Sequence[str] | None = None,
 ) -> DataFrame:
     """Split each file of ``files`` (columns ``path`` and, optionally,
     ``content``) into element, header and status rows.
@@ -424,17 +428,20 @@ def split_documents(
     ``arrays`` names the top-level arrays whose elements become rows;
     every other top-level key goes to the header.  ``check(section,
     element)`` may reject an element's types, which quarantines the file
-    with reason ``bad_type``.  Without a ``content`` column each task opens
+    with reason ``bad_type``.  ``emit`` names the arrays whose elements are
+    wanted as rows (all by default); the others are checked and counted alike.
+    Without a ``content`` column each task opens
     ``path`` itself.
     """
     ship_by_value(sys.modules[__name__])
     has_content = "content" in files.columns
     arrays = tuple(arrays)
     required = {k: tuple(v) for k, v in (required or {}).items()}
+    unwanted = frozenset() if emit is None else frozenset(arrays) - frozenset(emit)
     cols = ["path", "content"] if has_content else ["path"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _split_batches(batches, arrays, check, has_content, required)
+        return _split_batches(batches, arrays, check, has_content, required, unwanted)
 
     n = partitions or 4 * files.sparkSession.sparkContext.defaultParallelism
     return files.select(*cols).repartition(n, "path").mapInArrow(run, SPLIT_SCHEMA)

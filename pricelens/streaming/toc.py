@@ -2,7 +2,8 @@
 
 Each micro-batch keeps the status-200 fetches of indexed URLs, takes per
 URL its latest fetch (ties: greatest body), flattens it, and commits the
-rows with version ``fetched_at|body``.  The store keeps, per URL, the
+rows with version ``fetched_at|body``, which the log holds once per URL and the
+rows carry as a digest.  The store keeps, per URL, the
 greatest version, so a later successful fetch replaces the rows of an
 earlier one, a repeated delivery changes nothing and failed fetches leave
 earlier rows in place, whatever the batch boundaries.
@@ -25,18 +26,24 @@ def fetch_version() -> F.Column:
     return F.concat(F.lpad(F.unix_micros(F.col("fetched_at")).cast("string"), 20, "0"), F.lit("|"), F.col("body"))
 
 
+def toc_store(spark: SparkSession, store_root: str) -> Store:
+    return Store(spark, store_root, {"toc": TOC_SCHEMA}, row_version=F.sha1)
+
+
 def upsert_fetches(spark: SparkSession, fetches: DataFrame, urls: DataFrame, store: Store) -> None:
     """Commit the TOC rows of one batch of fetches, keyed by URL."""
     indexed = fetches.filter(F.col("http_status") == 200).join(urls.select("url").distinct(), "url", "left_semi")
     best = indexed.groupBy("url").agg(F.max(F.struct("fetched_at", "body")).alias("f")).select(
         "url", F.col("f.fetched_at").alias("fetched_at"), F.col("f.body").alias("body")
     )
-    best = best.select("url", "body", fetch_version().alias("_version")).withColumn(
-        "ok", toc.is_one_json_object(F.col("body"))
+    best = best.select(
+        "url", "body", fetch_version().alias("version"), toc.is_one_json_object(F.col("body")).alias("ok")
+    ).checkpoint()
+    docs = best.filter("ok").select(
+        "url", "body", F.col("url").alias("_key"), store.row_version(F.col("version")).alias("_version")
     )
-    docs = best.filter("ok").select("url", "body", F.col("url").alias("_key"), "_version")
     rows = toc.flatten_toc(docs, carry=["_key", "_version"])
-    log = best.select(F.col("url").alias("key"), F.col("_version").alias("version"), F.lit(None).cast("string").alias("info"))
+    log = best.select(F.col("url").alias("key"), "version", F.lit(None).cast("string").alias("info"))
     store.commit({"toc": rows}, log)
 
 
@@ -44,7 +51,7 @@ def start_toc_stream(fetches: DataFrame, urls: DataFrame, store_root: str, check
                      available_now: bool = True) -> StreamingQuery:
     """Run ``upsert_fetches`` over a stream of fetch results."""
     spark = fetches.sparkSession
-    store = Store(spark, store_root, {"toc": TOC_SCHEMA})
+    store = toc_store(spark, store_root)
 
     def batch(df: DataFrame, epoch: int) -> None:
         upsert_fetches(df.sparkSession, df, urls, store)
@@ -54,4 +61,4 @@ def start_toc_stream(fetches: DataFrame, urls: DataFrame, store_root: str, check
 
 
 def read_toc(spark: SparkSession, store_root: str) -> DataFrame:
-    return Store(spark, store_root, {"toc": TOC_SCHEMA}).read("toc")
+    return toc_store(spark, store_root).read("toc")
