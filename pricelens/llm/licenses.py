@@ -5,7 +5,8 @@ the pairs of known notices.  A match votes for a diagonal: the document
 position minus the position in the notice, which is where the notice would
 begin.  Votes are counted per diagonal, close diagonals are merged (a word
 added or left out moves the rest of a notice to the next one), and a span is
-accepted when its votes stand in order and cover enough of the notice.
+accepted when different positions of the notice, each where it should stand,
+cover enough of it.  A few words said over and over never add up to a notice.
 """
 
 from __future__ import annotations
@@ -87,24 +88,29 @@ def find_licenses(
     # A document's first word stays without a match, to stand for the document.
     hits = rows.join(table, "pair", "left").filter("notice is not null or at is null or at = 0")
     diagonals = hits.groupBy("row", "doc_id", "n_words", "notice", "label", "phrase", "n_pairs", (F.col("at") - F.col("position")).alias("diagonal")).agg(
-        F.count("position").alias("votes"), F.min("at").alias("first")
+        F.collect_set("position").alias("positions"), F.min("at").alias("first")
     )
 
-    # Diagonals at most ``gap`` from the one before belong to the same span.
-    order = Window.partitionBy("row", "notice").orderBy("diagonal")
+    # A notice's positions may lie on the diagonals up to ``gap`` further on.
+    close = Window.partitionBy("row", "notice").orderBy("diagonal").rangeBetween(0, gap)
+    positions = F.when(F.col("phrase"), F.col("positions")).otherwise(F.array_distinct(F.flatten(F.collect_list("positions").over(close))))
+    score = F.size(positions) / F.col("n_pairs")
+    verified = diagonals.withColumn("score", score).withColumn(
+        "found", F.coalesce(F.col("score") >= F.when(F.col("phrase"), 1.0).otherwise(coverage), F.lit(False))
+    )
+    # Verified diagonals at most ``gap`` from the one before are the same place.
+    order = Window.partitionBy("row", "notice", "found").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > F.lit(gap)) | F.col("phrase"), F.lit(True))
     spans = (
-        diagonals.withColumn("span", F.sum(apart.cast("int")).over(order))
-        .groupBy("row", "doc_id", "n_words", "notice", "label", "phrase", "n_pairs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"))
+        verified.withColumn("span", F.sum(apart.cast("int")).over(order))
+        .groupBy("row", "doc_id", "n_words", "notice", "label", "phrase", "found", "span")
+        .agg(F.max("score").alias("score"), F.min("first").alias("start"))
     )
-    score = F.least(F.col("votes") / F.col("n_pairs"), F.lit(1.0))
-    found = F.struct("start", "label", score.alias("score"))
     return (
         spans.groupBy("row", "doc_id", "n_words")
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("phrase") & (F.col("votes") == F.col("n_pairs")), F.struct("start", "label")))).alias("phrases"),
-            F.sort_array(F.collect_list(F.when(~F.col("phrase") & (score >= coverage), found))).alias("notices"),
+            F.sort_array(F.collect_list(F.when(F.col("found") & F.col("phrase"), F.struct("start", "label")))).alias("phrases"),
+            F.sort_array(F.collect_list(F.when(F.col("found") & ~F.col("phrase"), F.struct("start", "label", "score")))).alias("notices"),
         )
         .drop("row")
     )

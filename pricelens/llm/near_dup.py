@@ -114,9 +114,10 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
 def near_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """The group of near-duplicates of every row of ``docs`` (doc_id, text).
 
-    Returns one row per input row: doc_id, the row's name, fingerprint (bigint) and
-    component_id, the smallest doc_id reachable over links (the row's own
-    included; null only where every doc_id reachable is null).  Words are runs
+    Returns one row per input row: doc_id, the row's name, fingerprint (bigint),
+    root (one fingerprint of the group, which names it) and component_id, the
+    smallest doc_id reachable over links (the row's own included; null only where
+    every doc_id reachable is null).  Words are runs
     without ASCII white space, A-Z lower-cased; a text of fewer words than
     ``shingle`` is one shingle, a null text or one without words has
     fingerprint 0 and is linked like any other.
@@ -126,7 +127,7 @@ def near_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFra
     roots = components(links(prints.select("fingerprint"), distance)).toDF("fingerprint", "root")
     roots = stored(prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "roots")
     lowest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stored(roots.join(lowest, "root").select("fingerprint", "component_id"), "components")
+    groups = stored(roots.join(lowest, "root").select("fingerprint", "root", "component_id"), "components")
     return rows.join(groups, "fingerprint")
 
 
@@ -134,7 +135,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     """``docs`` with one row for each group of near-duplicates: the one with the
     smallest doc_id (of equal ids, the smallest text key)."""
     groups = near_groups(docs, shingle, distance)
-    first = groups.groupBy("component_id").agg(
+    first = groups.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key", "id_key")).alias("first")
     )
     return rows_named(docs, first.select("first.*"))

@@ -16,6 +16,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,6 +58,8 @@ def entity(headers: dict[str, str], body: bytes) -> bytes:
         while rest:
             size, _, rest = rest.partition(b"\r\n")
             n = int(size.split(b";")[0] or b"0", 16)
+            if n < 0:
+                raise ValueError("negative chunk size")
             if not n:
                 break
             parts.append(rest[:n])
@@ -119,7 +122,7 @@ def derive_records(record: bytes | None) -> list[tuple]:
             text = data.decode(found[1] if found else "utf-8", "replace")
         except LookupError:
             text = data.decode("utf-8", "replace")
-    except (ValueError, EOFError, OSError) as error:
+    except (ValueError, EOFError, OSError, zlib.error) as error:
         return [(None,) * 8 + (str(error)[:200],)]
 
     is_page = "html" in kind

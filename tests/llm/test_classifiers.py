@@ -51,9 +51,12 @@ def response(body: bytes, kind: str = "text/html; charset=latin-1", more: str =
 def test_derived_records(spark):
     page = "<title>T &amp; U</title><script>no</script><p>Caf\xe9<br>b <b>c</b></p><a href='/x?a=1&amp;b'>l</a>".encode("latin-1")
     rows = [(1, response(page)), (2, gzip.compress(response(gzip.compress(b"plain"), "text/plain", "Content-Encoding: gzip\r\n"))),
-            (3, response(b"\x89PNG", "image/png")), (4, None), (5, b"junk"), (6, b"WARC/1.0\r\nWARC-Type: request\r\n\r\n")]
+            (3, response(b"\x89PNG", "image/png")), (4, None), (5, b"junk"), (6, b"WARC/1.0\r\nWARC-Type: request\r\n\r\n"),
+            # Damaged on purpose: a compressed body and a chunk size.
+            (7, response(gzip.compress(b"plain" * 99)[:10] + b"\xff" * 20, "text/plain", "Content-Encoding: gzip\r\n")),
+            (8, response(b"-5\r\nplain\r\n", "text/plain", "Transfer-Encoding: chunked\r\n"))]
     got = {(r.key, r.warc_type): r for r in warc.derivatives(spark.createDataFrame(rows, "key int, record binary"), "key").collect()}
-    assert set(got) == {(1, "metadata"), (1, "conversion"), (2, "metadata"), (2, "conversion"), (3, "metadata"), (4, None), (5, None)}
+    assert set(got) == {(1, "metadata"), (1, "conversion"), (2, "metadata"), (2, "conversion"), (3, "metadata"), *((k, None) for k in (4, 5, 7, 8))}
     first, headers, rest = warc.read_headers(bytes(got[1, "conversion"].record))
     block = rest[: int(headers["Content-Length"])]
     assert block.decode() == "Café\nb c\nl" and headers["WARC-Refers-To"] == "<urn:x:1>"
@@ -61,4 +64,4 @@ def test_derived_records(spark):
     facts = json.loads(warc.read_headers(bytes(got[1, "metadata"].record))[2])
     assert facts["title"] == "T & U" and facts["links"] == [{"tag": "a", "url": "/x?a=1&b"}]
     assert warc.read_headers(bytes(got[2, "conversion"].record))[2].strip() == b"plain"
-    assert got[4, None].problem and got[5, None].problem
+    assert all(got[k, None].problem for k in (4, 5, 7, 8))

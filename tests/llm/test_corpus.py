@@ -112,12 +112,16 @@ def test_licenses(spark):
         (3, "Redistribution and use in source and in binary forms, with or without modification"),
         (4, None),
         (5, "license mit general license"),
+        (6, "licensed under " * 30),
+        (7, "so " + "licensed under the well known apache license version 2 0 " * 2),
     ]
     got = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert [(p.start, p.label) for p in got[1].phrases] == [(1, "mit"), (3, "mit"), (6, "gpl")]
     assert [n.label for n in got[2].notices] == ["cc-by-nc"] and [n.label for n in got[3].notices] == ["bsd"]
     assert (got[4].n_words, got[4].phrases, got[4].notices) == (0, [], [])
     assert (got[5].n_words, got[5].phrases) == (4, [])
+    assert (got[6].n_words, got[6].notices) == (60, [])
+    assert [(n.start, n.label) for n in got[7].notices] == [(1, "apache"), (11, "apache")]
 
 
 def test_quality(spark):

@@ -88,6 +88,8 @@ def test_near_groups_with_odd_rows(spark):
     kept = near_dup.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "7", "None"]
+    nameless = spark.createDataFrame([(None, t, "x") for t in ("one two three four five", "six seven eight nine ten", None)], DOCS)
+    assert near_dup.drop_near_copies(nameless).count() == 3
     empty = docs.limit(0)
     assert near_dup.near_groups(empty).count() == 0 == exact_dup.exact_groups(empty).count()
 
