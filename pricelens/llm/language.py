@@ -16,11 +16,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.sampling import sample
-
 WINDOW = 512
 WIDTHS = (2, 3, 4)
 FILTERS = 12
@@ -149,11 +147,12 @@ def learn(docs: DataFrame, may_learn: Column, per_language: int = 400, most_lang
     frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not frequent:
         return fit([], [])
-    chosen = [sample(known.filter(F.col("lang") == row.lang).select("doc_id", "lang"), per_language) for row in frequent]
-    ids = chosen[0]
-    for more in chosen[1:]:
-        ids = ids.unionByName(more)
-    # At most per_language * most_languages ids.
-    texts = known.select("doc_id", "lang", "text").join(F.broadcast(ids.distinct()), ["doc_id", "lang"])
-    texts = texts.select("lang", "text").limit(2 * per_language * len(frequent)).toPandas()
+    # One pass draws about three times as many texts as needed of every language,
+    # by hashed id; those with the smallest hashes are used.
+    shares = F.create_map(*[F.lit(x) for row in frequent for x in (row.lang, min(1.0, 3 * per_language / row["count"]))])
+    place = F.xxhash64("doc_id")
+    drawn = known.filter(F.pmod(place, F.lit(2**31)) < shares[F.col("lang")] * 2**31).select("lang", "text", place.alias("place"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", F.xxhash64("text")))
+    # At most per_language * most_languages texts.
+    texts = drawn.withColumn("rank", rank).filter(F.col("rank") <= per_language).orderBy("lang", "rank").select("lang", "text").toPandas()
     return fit(texts.text.tolist(), texts.lang.tolist())
