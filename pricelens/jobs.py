@@ -19,7 +19,7 @@ from pricelens.plans import loaders, merges
 from pricelens.plans.staging import StagedDocuments, stage_documents
 from pricelens.session import new_work_folder
 from pricelens.sources.splitter import SECTION_HEADER, amounts_are_numbers
-from pricelens.schemas import TOC_COLUMNS
+from pricelens.schemas import PLAN_COLUMNS, TOC_COLUMNS
 from pricelens.sources.tables import RawTables
 
 # ------------------------------------------------------------------ helpers
@@ -239,16 +239,16 @@ def inn_header(spark: SparkSession, folder: str) -> DataFrame:
 def inn_provider_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed in-network file and return the provider_references
     table: one row per provider group of each accepted file."""
-    root = new_work_folder(spark, "in-network")
-    return loaders.load_in_network(spark, _raw(spark, folder).landed_files, root).read("provider_references")
+    root, table = new_work_folder(spark, "in-network"), "provider_references"
+    return loaders.load_in_network(spark, _raw(spark, folder).landed_files, root, tables=[table]).read(table)
 
 
 def inn_rate_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every landed in-network file (appending provider references and
-    rates, with a per-file ledger counting items that miss a required key)
-    and return the in_network_rates table."""
-    root = new_work_folder(spark, "in-network")
-    return loaders.load_in_network(spark, _raw(spark, folder).landed_files, root).read("in_network_rates")
+    """Load the rates of every landed in-network file, with a per-file ledger
+    counting items that miss a required key, and return the in_network_rates
+    table."""
+    root, table = new_work_folder(spark, "in-network"), "in_network_rates"
+    return loaders.load_in_network(spark, _raw(spark, folder).landed_files, root, tables=[table]).read(table)
 
 
 # ------------------------------------------------------------------ allowed-amount reports
@@ -596,6 +596,23 @@ def allowed_amounts_merge(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("allowed_amounts")
 
 
+def plan_metadata_backfill(spark: SparkSession, folder: str, cutoff: str = "2024-06-01") -> DataFrame:
+    """Load allowed amounts while only tables of contents dated before ``cutoff``
+    are known, then correct the plan columns of the stored rows from all of them.
+    Returns one row per corrected file key; had_plan tells whether it had a plan
+    before."""
+    raw = _raw(spark, folder)
+    root = new_work_folder(spark, "plan-backfill")
+    rows = backfill_rows(raw).checkpoint()
+    early = toc.plan_metadata(rows.filter(F.col("date") < F.lit(cutoff).cast("date"))).checkpoint()
+    load = loaders.load_allowed_amounts(spark, raw.landed_files, early, root, archive_folder=root + "/archive")
+    corrected = merges.correct_plans(load.store, toc.plan_metadata(rows))
+    had_plan = early.select("fn", F.lit(True).alias("had_plan"))
+    return corrected.join(had_plan, "fn", "left").select(
+        "fn", "n_rows", F.coalesce("had_plan", F.lit(False)).alias("had_plan"), *PLAN_COLUMNS
+    )
+
+
 def npi_directory_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Provider directory keyed by NPI, merging in-network files in arrival order."""
     raw = _raw(spark, folder)

@@ -13,7 +13,7 @@ on the listing, which carries no file bytes, so planning stays cheap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -271,25 +271,27 @@ def load_in_network(
     store_root: str,
     per_batch: int = DEFAULT_FILES_PER_BATCH,
     hook: StepHook = _noop,
+    tables: Sequence[str] = tuple(INN_DATASETS),
 ) -> Store:
     """Load provider references and rates of every in-network file not yet
     in the ledger; both tables of a batch become visible together.
 
+    ``tables`` may name one of the two, for a store that holds only that one:
+    the elements of the other are checked and counted, but not written.
+
     The ledger row of each file holds its status, reason, array sizes and
     the number of items missing a required key.
     """
     store = Store(spark, store_root, INN_DATASETS)
     files = landing.files_of_kind(landed, landing.KIND_IN_NETWORK)
     arrays = [inn.SECTION_REFERENCES, inn.SECTION_ITEMS]
-    for staged in _stage_pending(spark, files, store, per_batch, arrays, required=inn.REQUIRED_ITEM_KEYS):
+    flatten = {
+        "provider_references": (inn.SECTION_REFERENCES, inn.flatten_provider_references),
+        "in_network_rates": (inn.SECTION_ITEMS, inn.flatten_in_network_rates),
+    }
+    emit = [flatten[table][0] for table in tables]
+    for staged in _stage_pending(spark, files, store, per_batch, arrays, required=inn.REQUIRED_ITEM_KEYS, emit=emit):
         dim = inn.in_network_files(staged.headers(), staged.inventory)
-        key = F.col("path")
-        refs = inn.flatten_provider_references(
-            staged.ok_section(inn.SECTION_REFERENCES), dim, with_path=True
-        ).withColumn("_key", key).withColumn("_version", F.lit("")).drop("path")
-        rates = inn.flatten_in_network_rates(
-            staged.ok_section(inn.SECTION_ITEMS), dim, with_path=True
-        ).withColumn("_key", key).withColumn("_version", F.lit("")).drop("path")
         status = staged.status().join(staged.inventory.select("path", F.col("stem").alias("source")), "path")
         log = status.select(
             F.col("path").alias("key"),
@@ -302,8 +304,10 @@ def load_in_network(
             ).alias("info"),
         )
         cid = store.begin()
-        store.write(cid, "provider_references", refs)
-        store.write(cid, "in_network_rates", rates)
+        for table in tables:
+            section, rows_of = flatten[table]
+            rows = rows_of(staged.ok_section(section), dim, with_path=True)
+            store.write(cid, table, rows.withColumn("_key", F.col("path")).withColumn("_version", F.lit("")))
         hook("data_written")
         store.finish(cid, log)
         hook("batch_committed")

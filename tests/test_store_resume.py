@@ -62,6 +62,23 @@ def test_in_network_resume(spark, small, step):
     assert bag(store.read("provider_references")) == bag(jobs.inn_provider_ingest(spark, small))
 
 
+def test_plans_known_later_correct_stored_rows(spark, small):
+    raw = jobs._raw(spark, small)
+    rows = jobs.backfill_rows(raw).checkpoint()
+    plans = toc.plan_metadata(rows)
+    # A third of the plans is unknown at first, another third has an old employer.
+    part = F.pmod(F.xxhash64("fn"), F.lit(3))
+    early = plans.filter(part != 0).withColumn("employer", F.when(part == 1, F.lit("OLD")).otherwise(F.col("employer")))
+    load = loaders.load_allowed_amounts(spark, raw.landed_files, early, new_work_folder(spark, "plans-test"))
+    ledger = bag(load.ledger())
+    got = {r.fn: r for r in merges.correct_plans(load.store, plans).collect()}
+    want = jobs.oon_ingest(spark, small).checkpoint()
+    assert bag(load.rows()) == bag(want) and bag(load.ledger()) == ledger
+    stored = want.join(plans.filter(part != 2).select("fn"), "fn", "left_semi").groupBy("fn").agg(F.count("*"), F.max("employer")).collect()
+    assert stored and {f: (r.n_rows, r.employer) for f, r in got.items()} == {f: (n, e) for f, n, e in stored}
+    assert merges.correct_plans(load.store, plans).count() == 0
+
+
 def test_toc_resume(spark, small):
     raw = jobs._raw(spark, small)
     root = new_work_folder(spark, "resume-test")
