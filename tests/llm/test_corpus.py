@@ -124,6 +124,34 @@ def test_licenses(spark):
     assert [(n.start, n.label) for n in got[7].notices] == [(1, "apache"), (11, "apache")]
 
 
+def test_usual_license_notices_with_changed_words(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version 3"
+    commons = "This work is licensed under a Creative Commons {} License."
+    whole = {
+        gnu.format("General Public License"): ["gpl"],
+        gnu.format("Lesser General Public License"): ["lgpl"],
+        gnu.format("Affero General Public License"): ["agpl"],
+        commons.format("Attribution 4.0 International"): ["cc-by"],
+        commons.format("Attribution-ShareAlike 3.0 Unported"): ["cc-by-sa"],
+        commons.format("Attribution-NonCommercial-NoDerivs 2.0"): ["cc-by-nc-nd"],
+        commons.format("Attribution-Share Alike 4.0 International"): ["cc-by-sa"],
+        "Licensed under the MIT License, the Apache License, Version 2.0 or CC BY-SA 4.0": ["mit", "apache", "cc-by-sa"],
+        "Licensed under the Eclipse Public License, Version 2.0": [],
+        "under the MIT press": [],
+    }
+    # Each inner word but those that name the license is changed in turn.
+    changed = {}
+    for n in licenses.NOTICES:
+        words = n.words.split()
+        for i in range(1, len(words) - 1):
+            if words[i] not in (n.name or "-").split():
+                changed[" ".join([*words[:i], "changed", *words[i + 1 :]])] = [n.label]
+    rows = list((whole | changed).items())
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id bigint, text string")
+    got = {r.doc_id: [n.label for n in r.notices] for r in licenses.find_licenses(docs).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(rows)] == rows
+
+
 def test_quality(spark):
     draw = np.random.default_rng(1)
     word = lambda: "".join(draw.choice(list("etaoinshrdlu"), draw.integers(2, 9)))
