@@ -4,11 +4,14 @@ Natural prose shrinks to a fairly fixed share of its size, which falls as the
 text gets longer.  Text below that band repeats itself; text above it is noise,
 such as encoded data.  The whole document is held against the band for its
 length, and so is each fixed chunk, which finds documents that are good only in
-part.
+part.  For this, letters of every alphabet count as one byte, as the two or three
+that UTF-8 gives to some would shrink to next to nothing.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +35,9 @@ BANDS = (Band(200, 0.42, 0.95), Band(512, 0.38, 0.80), Band(1024, 0.34, 0.72), B
 CHUNK = 4096
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
+#: Characters of alphabets beyond ASCII.  Those after them (Chinese, Japanese,
+#: Korean) say more each, and their UTF-8 bytes shrink about as Latin letters do.
+ALPHABETIC = re.compile("[\x80-\u2e7f]")
 
 SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
@@ -44,6 +50,15 @@ def in_band(n_bytes: int, ratio: float) -> bool:
     return band is None or band.lowest <= ratio <= band.highest
 
 
+def letter_bytes(text: str) -> bytes:
+    """UTF-8, but with one byte for each of the 128 most frequent characters of
+    alphabets beyond ASCII."""
+    # The codes from DC80 on are written as the bytes from 80 on.
+    for i, (c, _) in enumerate(Counter(ALPHABETIC.findall(text)).most_common(128)):
+        text = text.replace(c, chr(0xDC80 + i))
+    return text.encode("utf-8", "surrogateescape")
+
+
 def repeated_words(words: list[bytes], width: int = 3) -> int:
     """Words that stand in a run of ``width`` words found twice or more."""
     n = len(words)
@@ -76,11 +91,12 @@ def measure(text: str, compressor: zstandard.ZstdCompressor, most_bad_chunks: fl
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     ratio = lambda part: len(compressor.compress(part)) / len(part)
     whole = ratio(data) if data else None
+    letters = data if text.isascii() else letter_bytes(text)
     # A short rest belongs to the chunk before it.
-    edges = [*range(0, max(len(data) - CHUNK // 2, 1), CHUNK), len(data)]
-    chunks = [data[a:b] for a, b in zip(edges, edges[1:])] if len(data) > CHUNK * 3 // 2 else []
+    edges = [*range(0, max(len(letters) - CHUNK // 2, 1), CHUNK), len(letters)]
+    chunks = [letters[a:b] for a, b in zip(edges, edges[1:])] if len(letters) > CHUNK * 3 // 2 else []
     bad = sum(not in_band(len(c), ratio(c)) for c in chunks) / len(chunks) if chunks else 0.0
-    good = whole is None or in_band(len(data), whole) and bad <= most_bad_chunks
+    good = whole is None or in_band(len(letters), whole if letters is data else ratio(letters)) and bad <= most_bad_chunks
     return (
         len(words),
         len(text) - sum(map(text.count, SPACES)),

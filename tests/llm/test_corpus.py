@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -162,3 +163,17 @@ def test_quality(spark):
     assert [got[i].kept for i in range(1, 6)] == [True, False, False, False, False]
     assert not got[3].base_failed and got[2].n_repeat_words == 1200
     assert (got[5].n_words, got[5].word_chars, got[5].n_symbols, got[5].n_dup_lines, got[5].n_repeat_words) == (7, 8, 1, 1, 6)
+
+
+@pytest.mark.parametrize("first", [0x3B1, 0x430, 0x5D0, 0x915, 0xE01], ids=["Greek", "Cyrillic", "Hebrew", "Devanagari", "Thai"])
+def test_quality_is_the_same_in_every_alphabet(first):
+    draw = np.random.default_rng(2)
+    word = lambda letters, n: "".join(draw.choice(list(letters), n))
+    prose = " ".join(word("etaoinshrdlu", draw.integers(2, 9)) for _ in range(3000))
+    noise = " ".join(word("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 60) for _ in range(200))
+    # Made-up text: Latin letters are replaced one for one.
+    other = {ord(c): first + i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz")}
+    compressor = zstandard.ZstdCompressor(level=3)
+    kept = lambda text: quality.measure(text, compressor, 0.5)[-1]
+    for text, good in ((prose[:600], True), (prose[:3000], True), (prose, True), (noise, False), ("the same words " * 400, False)):
+        assert kept(text) == kept(text.translate(other)) == good
