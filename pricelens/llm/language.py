@@ -139,20 +139,24 @@ def fit(texts: list[str], languages: list[str], steps: int = 500, batch: int = 6
     return network
 
 
-def learn(docs: DataFrame, may_learn: Column, per_language: int = 400, most_languages: int = 50) -> ByteNetwork:
-    """Fit on at most ``per_language`` texts of each of the ``most_languages`` most
-    frequent values of ``lang``, out of the rows of ``docs`` (doc_id, text, lang)
-    where ``may_learn`` holds and the text has a letter."""
+def learn(docs: DataFrame, may_learn: Column, per_language: int = 400, most_texts: int = 20_000) -> ByteNetwork:
+    """Fit on texts of every value of ``lang``, out of the rows of ``docs`` (doc_id,
+    text, lang) where ``may_learn`` holds and the text has a letter: at most
+    ``per_language`` of each, and fewer where there are so many languages that this
+    would be more than ``most_texts``, but at least one."""
     known = docs.filter(may_learn & F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
-    if not frequent:
+    sizes = known.groupBy("lang").count().collect()
+    if not sizes:
         return fit([], [])
+    per_language = min(per_language, max(1, most_texts // len(sizes)))
     # One pass draws about three times as many texts as needed of every language,
-    # by hashed id; those with the smallest hashes are used.
-    shares = F.create_map(*[F.lit(x) for row in frequent for x in (row.lang, min(1.0, 3 * per_language / row["count"]))])
+    # by hashed id, and some more so that none is left without; those with the
+    # smallest hashes are used.
+    shares = [(row.lang, min(1.0, (3 * per_language + 30) / row["count"])) for row in sizes]
+    shares = F.broadcast(docs.sparkSession.createDataFrame(shares, "lang string, share double"))
     place = F.xxhash64("doc_id")
-    drawn = known.filter(F.pmod(place, F.lit(2**31)) < shares[F.col("lang")] * 2**31).select("lang", "text", place.alias("place"))
+    drawn = known.join(shares, "lang").filter(F.pmod(place, F.lit(2**31)) < F.col("share") * 2**31).select("lang", "text", place.alias("place"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", F.xxhash64("text")))
-    # At most per_language * most_languages texts.
+    # At most most_texts, or one for each language.
     texts = drawn.withColumn("rank", rank).filter(F.col("rank") <= per_language).orderBy("lang", "rank").select("lang", "text").toPandas()
     return fit(texts.text.tolist(), texts.lang.tolist())

@@ -42,6 +42,18 @@ def test_language_held_out(spark):
     assert all(r.lang == r.p.lang_pred for r in got)
 
 
+def test_every_language_is_learned(spark):
+    draw = random.Random(8)
+    # Made-up languages, each with letters of its own.
+    letters = {f"l{i:02}": draw.sample("abcdefghijklmnopqrstuvwxyz", 5) for i in range(60)}
+    text = lambda lang: " ".join("".join(draw.choices(letters[lang], k=5)) for _ in range(60))
+    rows = [(i, text(lang), lang) for i, lang in enumerate([*letters] * 8)]
+    network = language.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), F.lit(True), most_texts=240)
+    assert network.languages == [*letters]
+    found = [(lang, network.languages[int(network.probabilities(language.windows(text(lang))).mean(0).argmax())]) for lang in [*letters] * 3]
+    assert sum(a == b for a, b in found) > 0.9 * len(found)
+
+
 def response(body: bytes, kind: str = "text/html; charset=latin-1", more: str = "") -> bytes:
     block = f"HTTP/1.1 200 OK\r\nContent-Type: {kind}\r\n{more}\r\n".encode() + body
     head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Target-URI: http://a/\r\nContent-Length: {len(block)}\r\n\r\n"
