@@ -41,17 +41,18 @@ def rotate_perspectives(turns: DataFrame, context: Sequence[str] = ("system",),
     place = [F.col("conv_id").asc_nulls_first(), F.col("turn").asc_nulls_last(), F.col("speaker"), F.xxhash64("text")]
     ordered = stored(clean.repartitionByRange(*place).sortWithinPartitions(*place).withColumn("row", F.monotonically_increasing_id()), "turns")
 
+    # A dialogue's rows are numbered without gaps in each task, so its turns are
+    # numbered through by adding the same to all of a task.
     ordered = ordered.withColumn("task", F.shiftright("row", 33))
-    number = F.row_number().over(Window.partitionBy("conv_id", "task").orderBy("row")) - 1
+    tasks = ordered.groupBy("conv_id", "task").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")
+    tasks = tasks.select(F.col("conv_id").alias("_conv"), F.col("task").alias("_task"), shift.alias("shift"))
     parts = (
-        ordered.withColumn("run", F.floor(number / part_turns))
-        .groupBy("conv_id", "task", "run")
+        ordered.join(tasks, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("task") == F.col("_task")))
+        .groupBy("conv_id", F.floor((F.col("row") + F.col("shift")) / part_turns).alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("row", "speaker", "text"))).alias("turns"))
     )
-    runs = ordered.groupBy("conv_id", "task").agg(F.ceil(F.count("*") / part_turns).alias("n_runs"))
-    before = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(F.col("conv_id").alias("_conv"), F.col("task").alias("_task"), F.coalesce(F.sum("n_runs").over(before), F.lit(0)).alias("earlier"))
-    parts = parts.join(runs, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("task") == F.col("_task"))).drop("_conv", "_task")
 
     views = ordered.filter(~F.col("speaker").isin(*context)).select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("assistant")).distinct()
     views = parts.join(views, F.col("conv_id").eqNullSafe(F.col("_conv")))
@@ -73,7 +74,7 @@ def rotate_perspectives(turns: DataFrame, context: Sequence[str] = ("system",),
     return views.select(
         "conv_id",
         "assistant",
-        (F.col("earlier") + F.col("run")).cast("bigint").alias("part"),
+        "part",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("turns", lambda t: F.concat(header(t), t["text"], F.lit(END + "\n"))), "").alias("text"),
         F.flatten(F.transform("turns", runs_of)).alias("mask"),

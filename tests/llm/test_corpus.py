@@ -106,6 +106,22 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert trained in (["Ho<|im_end|>"], [])
 
 
+def test_dialogues_are_cut_by_length_alone(spark):
+    turns = [(conv, turn, "ab"[turn % 2], "x") for conv in range(200) for turn in range(200 if conv == 77 else 5)]
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")  # many tasks, whose borders fall inside dialogues
+    try:
+        table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+        got = chat.rotate_perspectives(table).collect()
+    finally:
+        spark.conf.set(merge, before)
+    sizes = {(r.conv_id, r.assistant, r.part): r.n_turns for r in got}
+    assert len(sizes) == len(got)
+    long = {(77, who, part): n for who in "ab" for part, n in enumerate((64, 64, 64, 8))}
+    assert sizes == long | {(conv, who, 0): 5 for conv in range(200) if conv != 77 for who in "ab"}
+
+
 def test_licenses(spark):
     rows = [
         (1, "x MIT  License, mit-license; the General public LICENSE"),
