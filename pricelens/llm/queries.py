@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import chat, exact_dup, language, licenses, mixing, near_dup, packing, quality, toxicity
+from pricelens.llm import chat, collocations, exact_dup, language, licenses, mixing, near_dup, packing, quality
+from pricelens.llm import resampling, suffix_model, toxicity
 from pricelens.llm.sampling import id_remainder
 
 #: Scores from here on count as toxic.
@@ -102,3 +103,19 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it stays."""
     return quality.quality(table(spark, folder, "documents"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; a fifth is held out."""
+    return suffix_model.score_texts(table(spark, folder, "documents"), id_remainder(5) != 1)
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents most like the benchmark texts, ranked."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
