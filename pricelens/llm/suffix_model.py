@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.storage import stored
 
 END = 10  # closes every text, and is the context of its first symbol
+PART = 4  # symbols of the runs counted first
 NONE = 9  # stands where a context would reach past the start of a text
 #: NUL would vanish from the codes of contexts; it is counted with \x01.
 _FOLD = bytes([1, *range(1, 256)])
@@ -48,10 +50,13 @@ def symbols(words: list[bytes]) -> bytes:
 # ------------------------------------------------------------------ counting
 
 
-def symbol_runs(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def symbol_runs(text: np.ndarray, depth: int, parts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of all runs of 1 to ``depth`` + 1 symbols in ``text``
     (whole texts, each with its end).  A code holds one byte for each symbol, the
-    newest in the highest, so its highest bytes name the run's shorter endings."""
+    newest in the highest, so its highest bytes name the run's shorter endings.
+
+    With ``parts``, sorted codes of up to ``PART`` symbols, only longer runs are
+    returned, and only those that begin and end with one of them."""
     before = np.concatenate([np.full(depth - 1, NONE, np.uint8), [np.uint8(END)], text])
     codes = text.astype(np.int64)
     inside = np.ones(len(text), bool)
@@ -61,23 +66,32 @@ def symbol_runs(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         inside &= symbol != END
     found, counts = np.unique(codes, return_counts=True)
     all_found, all_counts = [], []
-    for _ in range(depth + 1):
-        whole = (found & 255) != NONE
-        all_found.append(found[whole])
-        all_counts.append(counts[whole])
+    for length in range(depth + 1, 0 if parts is None else PART, -1):
+        wanted = (found & 255) != NONE
+        if parts is not None:
+            wanted &= _among(found >> 8 * (length - PART), parts)
+            wanted[wanted] = _among(found[wanted] & ((1 << 8 * PART) - 1), parts)
+        all_found.append(found[wanted])
+        all_counts.append(counts[wanted])
         found >>= 8
         starts = np.flatnonzero(np.diff(found, prepend=-1))
         found, counts = found[starts], np.add.reduceat(counts, starts) if len(starts) else counts
     return np.concatenate(all_found), np.concatenate(all_counts)
 
 
-def count_runs(docs: DataFrame, depth: int) -> DataFrame:
-    """(code, n): every run of up to ``depth`` + 1 symbols in the texts of ``docs``."""
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def count_runs(docs: DataFrame, depth: int, parts: np.ndarray | None = None) -> DataFrame:
+    """(code, n): the runs that ``symbol_runs`` finds in the texts of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = b"".join(symbols((t or b"").lower().split()) for t in batch.column(0).to_pylist())
-            codes, counts = symbol_runs(np.frombuffer(text, np.uint8), depth)
+            codes, counts = symbol_runs(np.frombuffer(text, np.uint8), depth, parts)
             yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts.astype(np.int64))], ["code", "n"])
 
     return docs.select(F.col("text").cast("binary")).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
@@ -140,23 +154,25 @@ def grow_tree(codes: np.ndarray, counts: np.ndarray, depth: int) -> SuffixModel:
     total = levels[0][1].sum()
     contexts, parents = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
     even = np.append(np.ones(len(known)), n_rare) / 256
-    rows = [((np.append(levels[0][1], 0) + even) / (total + 1))[None, :]]
+    rows = [((np.append(levels[0][1], 0) + even) / (total + 1))[None, :].astype(np.float32)]
     useful = [np.ones(1, bool)]
     for k in range(1, depth + 1):
         runs, n = levels[k]
         own, row_of = np.unique(runs & ((1 << 8 * k) - 1), return_inverse=True)
         parent = np.searchsorted(contexts[k - 1], own >> 8)
-        table = np.zeros((len(own), width))
+        table = np.zeros((len(own), width), np.float32)
         table[row_of, symbol[runs >> 8 * k]] = n
         seen = levels[k - 1][1][np.searchsorted(levels[k - 1][0], own)]
         kinds = np.maximum((table > 0).sum(1), 1)
         rest = np.maximum(seen - table.sum(1), 0) + kinds / 2
         shorter = rows[k - 1][parent]
-        others = np.where(table > 0, 0, shorter)
-        table += others * (rest / others.sum(1))[:, None]
+        others = np.where(table > 0, np.float32(0), shorter)
+        others *= (rest / others.sum(1)).astype(np.float32)[:, None]
+        table += others
         table /= table.sum(1, keepdims=True)
         # Twice the gain in likelihood against what as many free numbers gain by chance.
-        gain = seen * (table * np.log(table / shorter)).sum(1)
+        np.divide(table, shorter, out=shorter)
+        gain = seen * np.einsum("ij,ij->i", table, np.log(shorter, out=shorter))
         useful.append(gain > kinds / 2 * np.log(seen + 1))
         contexts.append(own)
         parents.append(parent)
@@ -190,10 +206,15 @@ def learn(docs: DataFrame, depth: int = 6, least_share: float = 1e-6) -> SuffixM
     """The model of all texts of ``docs``, with contexts of up to ``depth`` (at
     most 6) symbols.  Only runs that make up ``least_share`` of all places reach
     the driver: at most 1 / least_share of each length."""
-    runs = stored(count_runs(docs, depth), "runs")
-    places = runs.filter("code < 256").agg(F.sum("n")).first()[0] or 0
-    frequent = runs.filter(F.col("n") >= least_share * places).toPandas()
-    codes, counts = frequent["code"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
+    short = stored(count_runs(docs, min(depth, PART - 1)), "runs")
+    places = short.filter("code < 256").agg(F.sum("n")).first()[0] or 0
+    frequent = lambda runs: runs.filter(F.col("n") >= least_share * places).toPandas().astype("int64").sort_values("code")
+    runs = frequent(short)
+    if depth >= PART:
+        # No run is frequent unless its parts are, so most long ones need no counting.
+        parts = runs["code"].to_numpy()
+        runs = pd.concat([runs, frequent(count_runs(docs, depth, parts[parts >= 1 << 8 * (PART - 1)]))])
+    codes, counts = runs["code"].to_numpy(), runs["n"].to_numpy()
     if END not in codes:  # nothing to learn from, or only texts far too long
         codes, counts = np.append(codes, END), np.append(counts, 1)
     return grow_tree(codes, counts, depth)
