@@ -23,6 +23,8 @@ PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, tokens b
 #: A space that follows white space does not begin a token of its own.
 _RUN_BEFORE_SPACE = re.compile(r"\s ")
 _TOKEN_GROUP = re.compile(r"(?<=\S)(?= )")
+#: Characters of the texts that are cut into words together.
+_TOGETHER = 1_000_000
 
 
 class OpenSequences:
@@ -66,35 +68,62 @@ class WordTokenizer:
 
     This kind of tokenizer never joins a word to the space after it, so a text
     can be cut before each such space and the ids of words seen before reused.
-    Special tokens' strings in a text are ordinary text.
+    The new words of many texts are encoded as one text, whose ids are cut again
+    where a token begins with a space.
+
+    A text that names a special token gets its id there, as from the plain
+    tokenizer, or with ``special_as_text`` the ids of ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, special_as_text: bool = False, remembered: int = 600_000):
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+        self.model.encode_special_tokens = special_as_text
+        special = [] if special_as_text else [re.escape(t.content) for t in self.model.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")
+        vocabulary = self.model.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_word[[number for token, number in vocabulary.items() if token[0] == "\u0120"]] = True  # stands for a space
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, which are new."""
+        plain = [w for w in words if w[0] == " " and (w[1:].isalpha() or len(w.split()) == 1 and not w[-1].isspace() and w[1:2].strip())]
+        if plain:
+            [ids] = self._whole(["".join(plain)])
+            starts = (4 * np.flatnonzero(self.begins_word[np.frombuffer(ids, "<u4")])).tolist()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(plain, starts, [*starts[1:], len(ids)], strict=True))
+        others = [w for w in words if w not in self.known]
+        self.known.update(zip(others, self._whole(others)))
+
+    def _words(self, text: str) -> list[str]:
+        if _RUN_BEFORE_SPACE.search(text) or "\0" in text:
+            return _TOKEN_GROUP.split(text)
+        return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if _RUN_BEFORE_SPACE.search(text):
-                words = _TOKEN_GROUP.split(text)
-            else:
-                first, *rest = text.split(" ")
-                words = [first, *(" " + w for w in rest)]
+        at = 0
+        while at < len(texts):
+            start, size = at, 0
+            while at < len(texts) and (at == start or size + len(texts[at]) <= _TOGETHER):
+                size += len(texts[at])
+                at += 1
+            cut = [None if self.special.search(t) else self._words(t) for t in texts[start:at]]
             if len(self.known) > self.remembered:
-                self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+                self.known = {"": b""}
+            self._learn([w for w in set().union(*filter(None, cut)) if w and w not in self.known])
+            for text, words in zip(texts[start:at], cut):
+                yield self._whole([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, special_as_text: bool = False) -> WordTokenizer:
     """One for each Python worker, which keeps its words from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return WordTokenizer(path)
+    return WordTokenizer(path, special_as_text)
 
 
 def cuts(n_tokens: int, size: int) -> list[int]:
@@ -103,7 +132,8 @@ def cuts(n_tokens: int, size: int) -> list[int]:
     return [0, *range(n_tokens % size or size, n_tokens + 1, size)]
 
 
-def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2, open_sequences: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2, open_sequences: int = 4096,
+         special_as_text: bool = False) -> DataFrame:
     """Pieces of all ``docs`` (doc_id, text) placed in sequences of at most
     ``size`` tokens.
 
@@ -112,7 +142,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2, ope
     than a sequence are cut.  Returns per piece: doc_id, piece (from 0), start
     (tokens of the document before it), length, tokens (little-endian unsigned
     32-bit ids), sequence_id and offset (its place in the sequence, without
-    gaps).  A null or empty text is a piece with ``end_id`` alone; rows with
+    gaps).  ``special_as_text`` is for texts that must not hold special tokens even
+    if they spell one.  A null or empty text is a piece with ``end_id`` alone; rows with
     the same doc_id are packed as separate documents.
     """
     end = np.array([end_id], "<u4").tobytes()
@@ -122,7 +153,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2, ope
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(tokenizer)
+        words = word_tokenizer(tokenizer, special_as_text)
         sequences = OpenSequences(size, open_sequences)
         for batch in batches:
             base = batch.column(2)[0].as_py() if batch.num_rows else 0

@@ -15,6 +15,9 @@ from tokenizers import Tokenizer
 from pricelens.llm import chat, licenses, mixing, packing, quality
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+WORDS = {text: packing.WordTokenizer(TOKENIZER, text, remembered=500) for text in (False, True)}
+WHOLE = {text: Tokenizer.from_file(TOKENIZER) for text in (False, True)}
+WHOLE[True].encode_special_tokens = True
 DOCS = "doc_id bigint, text string, source string, row bigint"  # row clashes with a name used inside
 
 
