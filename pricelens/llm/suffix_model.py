@@ -202,7 +202,7 @@ def grow_tree(codes: np.ndarray, counts: np.ndarray, depth: int) -> SuffixModel:
     return SuffixModel(symbol, log_p, following, depth)
 
 
-def learn(docs: DataFrame, depth: int = 6, least_share: float = 1e-6) -> SuffixModel:
+def learn(docs: DataFrame, depth: int = 5, least_share: float = 1e-6) -> SuffixModel:
     """The model of all texts of ``docs``, with contexts of up to ``depth`` (at
     most 6) symbols.  Only runs that make up ``least_share`` of all places reach
     the driver: at most 1 / least_share of each length."""
@@ -223,6 +223,16 @@ def learn(docs: DataFrame, depth: int = 6, least_share: float = 1e-6) -> SuffixM
 # ------------------------------------------------------------------ scoring
 
 
+def byte_planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all first bytes in front, then all second ones and so
+    on: mostly small numbers then take little more than half the room."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def scored_blocks(docs: DataFrame, may_learn: Column, model: SuffixModel, block_words: int) -> DataFrame:
     """Documents in blocks of about ``block_words`` tokens (a longer document is
     a block of its own).
@@ -240,7 +250,7 @@ def scored_blocks(docs: DataFrame, may_learn: Column, model: SuffixModel, block_
         n_tokens = np.array([len(r[2]) for r in rows])
         learned = np.bincount(places[np.repeat([not r[1] for r in rows], n_tokens)], minlength=len(numbers))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers)).view(np.int64)
-        columns = [name, hashes, learned, [r[0] for r in rows], [r[1] for r in rows], score, n_tokens, places.tobytes()]
+        columns = [name, hashes, learned, [r[0] for r in rows], [r[1] for r in rows], score, n_tokens, byte_planes(places)]
         return pa.RecordBatch.from_arrays([pa.array([c]) for c in columns], [f.split()[0] for f in fields.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,7 +277,7 @@ def scored_blocks(docs: DataFrame, may_learn: Column, model: SuffixModel, block_
     return named.mapInArrow(run, fields)
 
 
-def score_texts(docs: DataFrame, may_learn: Column, depth: int = 6, least_share: float = 1e-6, block_words: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, may_learn: Column, depth: int = 5, least_share: float = 1e-6, block_words: int = 1_000_000) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by a model learned from the rows
     where ``may_learn`` holds.
 
@@ -289,9 +299,9 @@ def score_texts(docs: DataFrame, may_learn: Column, depth: int = 6, least_share:
     def base(block: pa.Table, found: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0] for name in block.column_names}
         n_tokens = row["n_tokens"].values.to_numpy()
-        count = np.zeros(len(row["tokens"].values))
+        places = from_planes(row["places"].as_buffer())
+        count = np.zeros(int(places.max()) + 1)
         count[found.column("pos").to_numpy()] = found.column("total").to_numpy()
-        places = np.frombuffer(row["places"].as_buffer(), np.uint32)
         starts = np.cumsum(n_tokens) - n_tokens
         each = np.log10((count + 0.5) / (n_all + 0.5 * (n_distinct + 1)))
         columns = {
@@ -305,5 +315,5 @@ def score_texts(docs: DataFrame, may_learn: Column, depth: int = 6, least_share:
         }
         return pa.table(columns)
 
-    texts = blocks.drop("n").groupBy("block")
+    texts = blocks.drop("tokens", "n").groupBy("block")
     return texts.cogroup(answers.groupBy("asking")).applyInArrow(base, LOG_SCHEMA)
