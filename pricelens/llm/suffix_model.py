@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.storage import stored
@@ -277,7 +277,7 @@ def scored_blocks(docs: DataFrame, may_learn: Column, model: SuffixModel, block_
     return named.mapInArrow(run, fields)
 
 
-def score_texts(docs: DataFrame, may_learn: Column, depth: int = 5, least_share: float = 1e-6, block_words: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, may_learn: Column, depth: int = 5, least_share: float = 1e-6, block_words: int = 3_000_000) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by a model learned from the rows
     where ``may_learn`` holds.
 
@@ -292,9 +292,13 @@ def score_texts(docs: DataFrame, may_learn: Column, depth: int = 5, least_share:
     model = learn(docs.filter(may_learn), depth, least_share)
     blocks = stored(scored_blocks(docs, may_learn, model, block_words), "blocks")
     asked = blocks.select("block", F.posexplode(F.arrays_zip("tokens", "n"))).select("block", "pos", "col.tokens", "col.n")
-    totals = stored(asked.groupBy("tokens").agg(F.sum("n").alias("total")).filter("total > 0"), "totals")
-    n_all, n_distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    answers = asked.join(totals, "tokens").select("block", "pos", "total").toDF("asking", "pos", "total")
+    # A group holds one row for each block with that token, however often it occurs.
+    same = Window.partitionBy("tokens")
+    first = F.min("block").over(same) == F.col("block")
+    counted = asked.select("block", "pos", "n", F.sum("n").over(same).alias("total"), first.alias("first"))
+    answers = stored(counted.filter("total > 0"), "answers")
+    n_all, n_distinct = answers.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if("first")).first()
+    answers = answers.select("block", "pos", "total").toDF("asking", "pos", "total")
 
     def base(block: pa.Table, found: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0] for name in block.column_names}
