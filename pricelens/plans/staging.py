@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.session import new_work_folder
+from pricelens.sources.large_documents import split_large_documents
 from pricelens.sources.splitter import SECTION_HEADER, SECTION_STATUS, SPLIT_SCHEMA, split_documents
 
+#: Compressed size from which one task would take too long for a file.
+LARGE_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class StagedDocuments:
@@ -80,11 +84,13 @@ def stage_documents(
     required: Mapping[str, Sequence[str]] | None = None,
     batches: DataFrame | None = None,
     emit: Sequence[str] | None = None,
+    large_bytes: int = LARGE_BYTES,
 ) -> StagedDocuments:
     """Split ``files`` (inventory columns plus ``content`` or a readable
     ``path``) and write the rows under ``folder`` (a new work folder by
     default).  Returns a handle to read them back.  ``emit`` names the arrays
-    whose elements are staged (all by default); every array is checked.
+    whose elements are staged (all by default); every array is checked.  Files of
+    ``large_bytes`` or more are shared by many tasks each.
 
     ``batches`` (path, batch), one row per path, limits the work to its files and
     keeps their rows apart by batch: file bytes are read once, however many
@@ -97,7 +103,10 @@ def stage_documents(
         files = files.join(batches, "path", "left_semi")
         inventory = inventory.join(batches, "path")
         sections = ["batch", "section"]
-    rows = split_documents(files, arrays, check, required=required, emit=emit)
+    large = F.col("length") >= large_bytes
+    rows = split_documents(files.filter(~large), arrays, check, required=required, emit=emit)
+    if not inventory.filter(large).isEmpty():
+        rows = rows.unionByName(split_large_documents(files.filter(large), arrays, check, required=required, emit=emit))
     if batches is not None:
         rows = rows.join(batches, "path")
     rows.write.partitionBy(*sections).parquet(folder)

@@ -254,53 +254,87 @@ def _parse_document(
     Raises ``Rejected`` on malformed input.  Returns the element counts via
     ``StopIteration.value``.
     """
-    buf = _Buffer(source)
     counts = {a: 0 for a in arrays}
     required = required or {}
     for section in required:
         counts[f"{section}_missing_keys"] = 0
     header: dict[str, str] = {}  # values as written in the document
     bad_type = False
-    buf.expect("{")
-    if buf.peek() == "}":
-        buf.pos += 1
-    else:
-        while True:
-            if buf.peek() != '"':
-                raise Rejected("bad_json")
-            key, _ = buf.value()
-            buf.expect(":")
-            if key in counts and buf.peek() == "[":
-                buf.pos += 1
-                if buf.peek() == "]":
-                    buf.pos += 1
-                else:
-                    while True:
-                        obj, text = buf.value()
-                        if check is not None and not bad_type and not check(key, obj):
-                            bad_type = True
-                        if key in required and (
-                            not isinstance(obj, dict) or any(k not in obj for k in required[key])
-                        ):
-                            counts[f"{key}_missing_keys"] += 1
-                        yield key, counts[key], text
-                        counts[key] += 1
-                        if buf.expect(",]") == "]":
-                            break
-            else:
-                _, text = buf.value()
-                if key not in arrays:
-                    header[key] = text
-            if buf.expect(",}") == "}":
-                break
-    if buf.peek() != "":
-        raise Rejected("bad_json")  # something after the object
+    for key, is_element, obj, text in parse_stretch(source, lambda name: name in counts):
+        if not is_element:
+            if key not in arrays:
+                header[key] = text
+            continue
+        if check is not None and not bad_type and not check(key, obj):
+            bad_type = True
+        if misses_key(obj, required.get(key)):
+            counts[f"{key}_missing_keys"] += 1
+        yield key, counts[key], text
+        counts[key] += 1
     if bad_type:
         raise Rejected("bad_type")
-    yield SECTION_HEADER, 0, "{" + ", ".join(f"{json.dumps(key)}: {text}" for key, text in header.items()) + "}"
+    yield SECTION_HEADER, 0, header_text(header)
     return counts
 
 
+def misses_key(item: object, keys: Sequence[str] | None) -> bool:
+    """Whether an element lacks one of the keys its array requires."""
+    return keys is not None and (not isinstance(item, dict) or any(k not in item for k in keys))
+
+
+def header_text(values: Mapping[str, str]) -> str:
+    """A JSON object of top-level keys and their values as written."""
+    return "{" + ", ".join(f"{json.dumps(key)}: {text}" for key, text in values.items()) + "}"
+
+
+def parse_stretch(
+    source: GzipText, by_element: Callable[[str], bool], begins: bool = True, ends: bool = True
+) -> Iterator[tuple[str | None, bool, object, str]]:
+    """Parse a document, or a stretch of one, into (key, is_element, value, text).
+
+    Arrays whose key satisfies ``by_element`` come element by element; every
+    other top-level value comes whole.  A stretch that does not begin the
+    document begins with an element of a top-level array (key None until that
+    array closes), and one that does not end it ends behind such an element.
+    Raises ``Rejected`` on malformed input.
+    """
+    buf = _Buffer(source)
+
+    def elements(key: str | None) -> Iterator[tuple[str | None, bool, object, str]]:
+        """Elements up to the closing bracket; returns False if the stretch ends before."""
+        while True:
+            yield key, True, *buf.value()
+            if not ends and buf.peek() == "":
+                return False
+            if buf.expect(",]") == "]":
+                return True
+
+    if not begins:
+        if not (yield from elements(None)):
+            return
+        more = buf.expect(",}") == ","
+    else:
+        buf.expect("{")
+        more = buf.peek() != "}"
+        buf.pos += not more
+    while more:
+        if buf.peek() != '"':
+            raise Rejected("bad_json")
+        key, _ = buf.value()
+        buf.expect(":")
+        if buf.peek() == "[" and by_element(key):
+            buf.pos += 1
+            if buf.peek() == "]":
+                buf.pos += 1
+            elif not (yield from elements(key)):
+                return
+        else:
+            yield key, False, *buf.value()
+        more = buf.expect(",}") == ","
+    if not ends or buf.peek() != "":
+        raise Rejected("bad_json")  # something after the object
+
+
 def _byte_chunks(content: bytes) -> Iterator[bytes]:
     view = memoryview(content)
     for start in range(0, len(view), _READ_CHUNK):
