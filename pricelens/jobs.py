@@ -15,7 +15,7 @@ from pricelens.functions import whole_number, ymd_date
 from pricelens.operators import allowed_amounts as oon
 from pricelens.operators import in_network as inn
 from pricelens.operators import analytics, downloads, graph, landing, model, similarity, toc
-from pricelens.plans import loaders, merges
+from pricelens.plans import archive, loaders, merges
 from pricelens.plans.staging import StagedDocuments, stage_documents
 from pricelens.session import new_work_folder
 from pricelens.sources.splitter import SECTION_HEADER, amounts_are_numbers
@@ -514,12 +514,23 @@ def inn_employer_files(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_ARCHIVE_FOLDER = "file:/mnt/mrf/archive/allowed_amounts/"
 
 
-def oon_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted allowed-amount files and their archive destinations."""
+def accepted_allowed_amounts(spark: SparkSession, raw: RawTables) -> DataFrame:
+    """(path): landed allowed-amount files that pass every check."""
+    return stage_allowed_amounts(spark, raw, emit=[]).status().filter(F.col("status") == "ok").select("path")
+
+
+def oon_archive(spark: SparkSession, folder: str, archive_folder: str = DEFAULT_ARCHIVE_FOLDER) -> DataFrame:
+    """Load every landed allowed-amount file, then archive the accepted ones.
+
+    The copies go to a new folder of this run, which is to be put in place as
+    ``archive_folder``; returned are the landed paths and their places there."""
     raw = _raw(spark, folder)
-    staged = stage_allowed_amounts(spark, raw, emit=[])
-    accepted = staged.status().filter(F.col("status") == "ok").select("path")
-    return downloads.archive_plan(accepted, DEFAULT_ARCHIVE_FOLDER)
+    root = new_work_folder(spark, "allowed-amounts")
+    load = loaders.load_allowed_amounts(spark, raw.landed_files, toc.plan_metadata(backfill_rows(raw)), root)
+    accepted = load.ledger().filter(F.col("status") == "ok").select("path")
+    files = raw.landed_files.join(accepted, "path", "left_semi")
+    done = archive.archive_files(spark, files, root + "/archive", root + "/_archive", replace=True)
+    return downloads.archive_plan(done, archive_folder)
 
 
 # ------------------------------------------------------------------ resumable loads and merges

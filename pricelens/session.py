@@ -49,6 +49,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Work folders handed out by this process.
+_made_here: set[str] = set()
+
+
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/pricelens/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/pricelens/{name}-{uuid.uuid4().hex[:12]}"
+    _made_here.add(folder)
+    return folder
+
+
+def require_own_folder(folder: str) -> None:
+    """Raise ``ValueError`` unless ``folder`` is, or lies in, a work folder of this
+    run: nowhere else may a job replace or remove files."""
+    path = folder.rstrip("/")
+    if ".." in path.split("/") or not any(path == own or path.startswith(own + "/") for own in _made_here):
+        raise ValueError(f"not a folder that this run made: {folder}")
