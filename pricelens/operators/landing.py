@@ -7,7 +7,7 @@ percent-encoded; ``+`` in a name is a literal plus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import decode_file_name, file_stem, last_segment
@@ -22,6 +22,15 @@ def decoded_name(path_col: str = "path"):
     return decode_file_name(last_segment(path_col))
 
 
+def file_kind(name: Column) -> Column:
+    """The kind of file that a decoded name tells."""
+    return (
+        F.when(name.endswith("allowed-amounts.json.gz"), F.lit(KIND_ALLOWED))
+        .when(name.endswith("in-network-rates.json.gz"), F.lit(KIND_IN_NETWORK))
+        .otherwise(F.lit(KIND_OTHER))
+    )
+
+
 def landing_inventory(files: DataFrame) -> DataFrame:
     """One row per listed file: path, name, stem, kind, length, modificationTime.
 
@@ -31,16 +40,11 @@ def landing_inventory(files: DataFrame) -> DataFrame:
     ``other``.  The content column is not read.
     """
     name = decoded_name()
-    kind = (
-        F.when(name.endswith("allowed-amounts.json.gz"), F.lit(KIND_ALLOWED))
-        .when(name.endswith("in-network-rates.json.gz"), F.lit(KIND_IN_NETWORK))
-        .otherwise(F.lit(KIND_OTHER))
-    )
     return files.select(
         "path",
         name.alias("name"),
         file_stem(name).alias("stem"),
-        kind.alias("kind"),
+        file_kind(name).alias("kind"),
         "length",
         "modificationTime",
     )
