@@ -22,7 +22,7 @@ documents asks for the totals of the distinct words it holds.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,6 +47,20 @@ def symbols(words: list[bytes]) -> bytes:
     return (b" ".join(words) + b"\n").translate(_FOLD)
 
 
+def together(texts: Iterable[bytes], size: int = 4_000_000) -> Iterator[list[bytes]]:
+    """Texts in lists of about ``size`` symbols: each symbol takes some dozen bytes
+    while it is worked on."""
+    some, n = [], 0
+    for text in texts:
+        some.append(text)
+        n += len(text)
+        if n >= size:
+            yield some
+            some, n = [], 0
+    if some:
+        yield some
+
+
 # ------------------------------------------------------------------ counting
 
 
@@ -90,9 +104,10 @@ def count_runs(docs: DataFrame, depth: int, parts: np.ndarray | None = None) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = b"".join(symbols((t or b"").lower().split()) for t in batch.column(0).to_pylist())
-            codes, counts = symbol_runs(np.frombuffer(text, np.uint8), depth, parts)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts.astype(np.int64))], ["code", "n"])
+            texts = (symbols((t.as_py() or b"").lower().split()) for t in batch.column(0))
+            for some in together(texts):
+                codes, counts = symbol_runs(np.frombuffer(b"".join(some), np.uint8), depth, parts)
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts.astype(np.int64))], ["code", "n"])
 
     return docs.select(F.col("text").cast("binary")).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
@@ -243,9 +258,7 @@ def scored_blocks(docs: DataFrame, may_learn: Column, model: SuffixModel, block_
     """
     fields = "block bigint, tokens array<bigint>, n array<bigint>, doc_id array<bigint>, held_out array<boolean>, score array<double>, n_tokens array<bigint>, places binary"
 
-    def block(rows: list, numbers: dict, name: int) -> pa.RecordBatch:
-        text = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
-        score = model.score(text, np.cumsum([len(r[3]) for r in rows]))
+    def block(rows: list, score: np.ndarray, numbers: dict, name: int) -> pa.RecordBatch:
         places = np.concatenate([r[2] for r in rows])
         n_tokens = np.array([len(r[2]) for r in rows])
         learned = np.bincount(places[np.repeat([not r[1] for r in rows], n_tokens)], minlength=len(numbers))
@@ -254,30 +267,35 @@ def scored_blocks(docs: DataFrame, may_learn: Column, model: SuffixModel, block_
         return pa.RecordBatch.from_arrays([pa.array([c]) for c in columns], [f.split()[0] for f in fields.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, name = [], 0, 0
+        rows, scores, size = [], [], 0
         numbers: dict[bytes, int] = defaultdict()
         numbers.default_factory = numbers.__len__
-        for batch in batches:
-            for row, doc_id, learns, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if not rows:
-                    name = row
-                words = (text or b"").lower().split()
+
+        def tokenized(batch: pa.RecordBatch) -> Iterator[bytes]:
+            """The symbols of each text; its tokens go to ``rows``."""
+            for row, doc_id, learns, text in zip(*batch.columns):
+                words = (text.as_py() or b"").lower().split()
                 tokens = [*words, b"\n"]
-                places = np.fromiter(map(numbers.__getitem__, tokens), np.uint32, len(tokens))
-                rows.append((doc_id, not learns, places, symbols(words)))
-                size += len(tokens)
+                rows.append((doc_id.as_py(), not learns.as_py(), np.fromiter(map(numbers.__getitem__, tokens), np.uint32, len(tokens)), row.as_py()))
+                yield symbols(words)
+
+        for batch in batches:
+            for some in together(tokenized(batch)):
+                scores.append(model.score(np.frombuffer(b"".join(some), np.uint8), np.cumsum([len(t) for t in some])))
+                size += sum(len(r[2]) for r in rows[-len(some) :])
                 if size >= block_words:
-                    yield block(rows, numbers, name)
-                    rows, size = [], 0
+                    yield block(rows, np.concatenate(scores), numbers, rows[0][3])
+                    rows.clear()
+                    scores, size = [], 0
                     numbers.clear()
         if rows:
-            yield block(rows, numbers, name)
+            yield block(rows, np.concatenate(scores), numbers, rows[0][3])
 
     named = docs.select(F.monotonically_increasing_id(), "doc_id", F.coalesce(may_learn, F.lit(False)), F.col("text").cast("binary"))
     return named.mapInArrow(run, fields)
 
 
-def score_texts(docs: DataFrame, may_learn: Column, depth: int = 5, least_share: float = 1e-6, block_words: int = 3_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, may_learn: Column, depth: int = 5, least_share: float = 1e-6, block_words: int = 2_000_000) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by a model learned from the rows
     where ``may_learn`` holds.
 
