@@ -26,7 +26,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +34,6 @@ from pyspark.sql import functions as F
 from pricelens.llm.storage import stored
 
 END = 10  # closes every text, and is the context of its first symbol
-PART = 4  # symbols of the runs counted first
 NONE = 9  # stands where a context would reach past the start of a text
 #: NUL would vanish from the codes of contexts; it is counted with \x01.
 _FOLD = bytes([1, *range(1, 256)])
@@ -47,7 +45,7 @@ def symbols(words: list[bytes]) -> bytes:
     return (b" ".join(words) + b"\n").translate(_FOLD)
 
 
-def together(texts: Iterable[bytes], size: int = 4_000_000) -> Iterator[list[bytes]]:
+def together(texts: Iterable[bytes], size: int = 2_000_000) -> Iterator[list[bytes]]:
     """Texts in lists of about ``size`` symbols: each symbol takes some dozen bytes
     while it is worked on."""
     some, n = [], 0
@@ -64,13 +62,10 @@ def together(texts: Iterable[bytes], size: int = 4_000_000) -> Iterator[list[byt
 # ------------------------------------------------------------------ counting
 
 
-def symbol_runs(text: np.ndarray, depth: int, parts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def symbol_runs(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of all runs of 1 to ``depth`` + 1 symbols in ``text``
     (whole texts, each with its end).  A code holds one byte for each symbol, the
-    newest in the highest, so its highest bytes name the run's shorter endings.
-
-    With ``parts``, sorted codes of up to ``PART`` symbols, only longer runs are
-    returned, and only those that begin and end with one of them."""
+    newest in the highest, so its highest bytes name the run's shorter endings."""
     before = np.concatenate([np.full(depth - 1, NONE, np.uint8), [np.uint8(END)], text])
     codes = text.astype(np.int64)
     inside = np.ones(len(text), bool)
@@ -80,33 +75,24 @@ def symbol_runs(text: np.ndarray, depth: int, parts: np.ndarray | None = None) -
         inside &= symbol != END
     found, counts = np.unique(codes, return_counts=True)
     all_found, all_counts = [], []
-    for length in range(depth + 1, 0 if parts is None else PART, -1):
-        wanted = (found & 255) != NONE
-        if parts is not None:
-            wanted &= _among(found >> 8 * (length - PART), parts)
-            wanted[wanted] = _among(found[wanted] & ((1 << 8 * PART) - 1), parts)
-        all_found.append(found[wanted])
-        all_counts.append(counts[wanted])
+    for _ in range(depth + 1):
+        whole = (found & 255) != NONE
+        all_found.append(found[whole])
+        all_counts.append(counts[whole])
         found >>= 8
         starts = np.flatnonzero(np.diff(found, prepend=-1))
         found, counts = found[starts], np.add.reduceat(counts, starts) if len(starts) else counts
     return np.concatenate(all_found), np.concatenate(all_counts)
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
-
-
-def count_runs(docs: DataFrame, depth: int, parts: np.ndarray | None = None) -> DataFrame:
+def count_runs(docs: DataFrame, depth: int) -> DataFrame:
     """(code, n): the runs that ``symbol_runs`` finds in the texts of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (symbols((t.as_py() or b"").lower().split()) for t in batch.column(0))
             for some in together(texts):
-                codes, counts = symbol_runs(np.frombuffer(b"".join(some), np.uint8), depth, parts)
+                codes, counts = symbol_runs(np.frombuffer(b"".join(some), np.uint8), depth)
                 yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts.astype(np.int64))], ["code", "n"])
 
     return docs.select(F.col("text").cast("binary")).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
@@ -221,15 +207,10 @@ def learn(docs: DataFrame, depth: int = 5, least_share: float = 1e-6) -> SuffixM
     """The model of all texts of ``docs``, with contexts of up to ``depth`` (at
     most 6) symbols.  Only runs that make up ``least_share`` of all places reach
     the driver: at most 1 / least_share of each length."""
-    short = stored(count_runs(docs, min(depth, PART - 1)), "runs")
-    places = short.filter("code < 256").agg(F.sum("n")).first()[0] or 0
-    frequent = lambda runs: runs.filter(F.col("n") >= least_share * places).toPandas().astype("int64").sort_values("code")
-    runs = frequent(short)
-    if depth >= PART:
-        # No run is frequent unless its parts are, so most long ones need no counting.
-        parts = runs["code"].to_numpy()
-        runs = pd.concat([runs, frequent(count_runs(docs, depth, parts[parts >= 1 << 8 * (PART - 1)]))])
-    codes, counts = runs["code"].to_numpy(), runs["n"].to_numpy()
+    runs = stored(count_runs(docs, depth), "runs")
+    places = runs.filter("code < 256").agg(F.sum("n")).first()[0] or 0
+    frequent = runs.filter(F.col("n") >= least_share * places).toPandas()
+    codes, counts = frequent["code"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
     if END not in codes:  # nothing to learn from, or only texts far too long
         codes, counts = np.append(codes, END), np.append(counts, 1)
     return grow_tree(codes, counts, depth)
@@ -295,7 +276,7 @@ def scored_blocks(docs: DataFrame, may_learn: Column, model: SuffixModel, block_
     return named.mapInArrow(run, fields)
 
 
-def score_texts(docs: DataFrame, may_learn: Column, depth: int = 5, least_share: float = 1e-6, block_words: int = 2_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, may_learn: Column, depth: int = 5, least_share: float = 1e-6, block_words: int = 1_000_000) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by a model learned from the rows
     where ``may_learn`` holds.
 
