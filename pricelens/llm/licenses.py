@@ -38,7 +38,8 @@ class Notice(NamedTuple):
 
     label: str
     words: str
-    #: Those of the words that must stand, as they tell the license from others.
+    #: Those of the words that must stand, as they tell the license from others and
+    #: from ordinary prose.
     name: str = ""
     #: Shared by licenses whose notices differ in few words; if empty, the label.
     family: str = ""
@@ -47,7 +48,7 @@ class Notice(NamedTuple):
 def _gnu() -> list[Notice]:
     forms = ("licensed under the gnu {}general public license", "gnu {}general public license as published by the free software foundation")
     kinds = (("gpl", ""), ("lgpl", "lesser "), ("lgpl", "library "), ("agpl", "affero "))
-    return [Notice(label, form.format(kind), kind or "general", "gnu") for form in forms for label, kind in kinds]
+    return [Notice(label, form.format(kind), f"{kind}general public license", "gnu") for form in forms for label, kind in kinds]
 
 
 def _creative_commons() -> list[Notice]:
@@ -71,18 +72,25 @@ def _creative_commons() -> list[Notice]:
 
 NOTICES = (
     *(Notice("mit", f"{verb} under the mit {noun}", f"mit {noun}") for verb in ("released", "licensed") for noun in ("license", "licence")),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", "obtaining a copy", "grant"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "obtaining a copy", "grant"),
+    Notice("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "organization obtaining a copy", "grant"),
+    Notice("bsl", "distributed under the boost software license version 1 0", "boost software license"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "without fee"),
+    Notice("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely", "anyone commercial"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered"),
+    Notice("artistic", "licensed under the artistic license 2 0", "artistic license"),
+    Notice("artistic", "under the terms of the artistic license", "artistic license"),
     Notice("apache", "licensed under the apache license version 2 0", "apache"),
     Notice("apache", "you may obtain a copy of the license at http www apache org licenses license 2 0", "apache"),
     *_gnu(),
-    Notice("mpl", "subject to the terms of the mozilla public license", "mozilla"),
-    Notice("mpl", "licensed under the mozilla public license", "mozilla"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification"),
+    Notice("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    Notice("mpl", "licensed under the mozilla public license", "mozilla public license"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification", "source binary forms"),
     *_creative_commons(),
     *(Notice("cc0", f"dedicated to the public domain {by} cc0", f"{by} cc0") for by in ("under", "via", "with", "using")),
     Notice("cc0", "licensed under cc0 1 0 universal", "cc0"),
-    Notice("cc0", "waived all copyright and related or neighboring rights to"),
+    Notice("cc0", "waived all copyright and related or neighboring rights to", "neighboring rights"),
 )
 #: ASCII letters in lower case, everything else in ASCII but digits a space.
 _FOLD = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -177,12 +185,15 @@ def find_licenses(
         )
     )
     notice = F.struct("start", "last", "family", "label", "score", "n_found")
+    best = F.udf(lambda found: found and best_fitting(found), "array<struct<start: bigint, label: string, score: double>>")
+    only = F.transform("notices", lambda n: F.struct(n["start"].alias("start"), n["label"].alias("label"), n["score"].alias("score")))
     return (
         spans.groupBy("row", "doc_id", "n_words")
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("found") & F.col("phrase"), F.struct("start", "label")))).alias("phrases"),
             F.collect_list(F.when(F.col("found") & ~F.col("phrase"), notice)).alias("notices"),
         )
-        .withColumn("notices", F.udf(lambda found: best_fitting(found), "array<struct<start: bigint, label: string, score: double>>")("notices"))
+        # Python sees only the few documents with more than one.
+        .withColumn("notices", F.coalesce(best(F.when(F.size("notices") > 1, F.col("notices"))), only))
         .drop("row")
     )

@@ -158,6 +158,15 @@ def test_usual_license_notices_with_changed_words(spark):
         "Licensed under the MIT License, the Apache License, Version 2.0 or CC BY-SA 4.0": ["mit", "apache", "cc-by-sa"],
         "Licensed under the Eclipse Public License, Version 2.0": [],
         "under the MIT press": [],
+        "Distributed under the Boost Software License, Version 1.0.": ["bsl"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ["isc"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "under the terms of the Artistic License": ["artistic"],
+        "He is licensed under the law of the general public": [],
+        "subject to the terms of the Mozilla contract": [],
+        "permission is hereby granted free of charge to any visitor": [],
+        "The artist waived all copyright and related claims, and the work is in the public domain of ideas.": [],
+        "Use of the source and of binary stars, with or without a telescope, is free": [],
     }
     # Each inner word but those that name the license is changed in turn.
     changed = {}
