@@ -5,14 +5,15 @@ wide slide over a window, each filter keeps its strongest response, and a
 softmax layer turns these into the languages' probabilities; a text's
 prediction is the mean over all its windows.  The network is trained in numpy.
 
-Bytes are folded into 64 classes first (letters without case, digits, white
-space, punctuation, the parts of longer UTF-8 characters), so that the response
-to a pair of bytes can be looked up in a small table.
+All 256 byte values are told apart, but for the case of ASCII letters, digits and
+punctuation, so alphabets whose letters differ in a character's first byte alone
+stay different.  The response to a pair of bytes is looked up in a table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,23 +26,23 @@ FILTERS = 12
 UNKNOWN = "und"
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte; 0 also fills up the last window."""
-    table = np.zeros(256, np.uint8)
-    for b in range(33, 128):
-        c = chr(b).lower()
-        table[b] = ord(c) - 96 if c.isalpha() else 27 if c.isdigit() else 28
-    table[128:192] = 29 + np.arange(64) % 32
-    table[192:] = 61 + (np.arange(64) >= 8) + (np.arange(64) >= 32)
+def _folded() -> np.ndarray:
+    """What the network sees of each byte: small letters for capital ones, one digit
+    for all, a space for other ASCII characters, and every byte of other alphabets as
+    it is.  0 is left to fill up the last window."""
+    table = np.arange(256, dtype=np.uint8)
+    for b in range(128):
+        c = chr(b)
+        table[b] = ord(c.lower()) if c.isalpha() else ord("0") if c.isdigit() else ord(" ")
     return table
 
 
-CLASSES = _classes()
+FOLDED = _folded()
 
 
 def windows(text: str) -> np.ndarray:
-    """Byte classes of the whole text, ``WINDOW`` to a row; at least one row."""
-    data = CLASSES[np.frombuffer(text.encode(), np.uint8)]
+    """Folded bytes of the whole text, ``WINDOW`` to a row; at least one row."""
+    data = FOLDED[np.frombuffer(text.encode(), np.uint8)]
     rows = np.zeros((max(1, -(-len(data) // WINDOW)), WINDOW), np.uint8)
     rows.ravel()[: len(data)] = data
     return rows
@@ -50,21 +51,26 @@ def windows(text: str) -> np.ndarray:
 @dataclass
 class ByteNetwork:
     languages: list[str]
-    filters: list[np.ndarray]  # per width: (width, 64 classes, FILTERS)
+    filters: list[np.ndarray]  # per width: (width, 256, FILTERS)
     dense: np.ndarray  # (widths * FILTERS, languages)
     bias: np.ndarray
 
+    @cached_property
+    def pairs(self) -> list[tuple[np.ndarray, ...]]:
+        """Per width, the response to every two bytes at its start and, for four bytes, at its end."""
+        both = lambda a, b: (a[:, None] + b[None]).reshape(-1, FILTERS)
+        return [tuple(both(f[i], f[i + 1]) for i in range(0, len(f) - 1, 2)) for f in self.filters]
+
     def pooled(self, rows: np.ndarray) -> np.ndarray:
         """The strongest response of each filter in each window."""
-        pair = rows[:, :-1].astype(np.int32) * 64 + rows[:, 1:]
+        pair = rows[:, :-1].astype(np.int32) * 256 + rows[:, 1:]
         found = []
-        for width, f in zip(WIDTHS, self.filters):
-            table = (f[0][:, None] + f[1][None]).reshape(-1, FILTERS)
-            response = table[pair[:, : WINDOW - width + 1]]
+        for width, f, tables in zip(WIDTHS, self.filters, self.pairs):
+            response = tables[0][pair[:, : WINDOW - width + 1]]
             if width == 3:
                 response += f[2][rows[:, 2:]]
             elif width == 4:
-                response += (f[2][:, None] + f[3][None]).reshape(-1, FILTERS)[pair[:, 2:]]
+                response += tables[1][pair[:, 2:]]
             found.append(response.max(1))
         return np.maximum(np.concatenate(found, 1), 0)
 
@@ -102,7 +108,7 @@ def fit(texts: list[str], languages: list[str], steps: int = 500, batch: int = 6
     """Train on texts and their languages, every language drawn equally often."""
     names = sorted(set(languages))
     random = np.random.default_rng(seed)
-    filters = [random.normal(0, 0.3, (w, 64, FILTERS)).astype(np.float32) for w in WIDTHS]
+    filters = [random.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS]
     dense = random.normal(0, 0.3, (len(WIDTHS) * FILTERS, len(names))).astype(np.float32)
     network = ByteNetwork(names, filters, dense, np.zeros(len(names), np.float32))
     if len(names) < 2:

@@ -17,6 +17,7 @@ import json
 import re
 import uuid
 import zlib
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,11 +27,16 @@ DERIVED_SCHEMA = (
     "warc_type string, record_id string, refers_to string, target_uri string, date string,"
     " payload_digest string, block_digest string, record binary, problem string"
 )
-_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript|title)\b.*?</\1\s*>|<!doctype[^>]*>")
-_BREAK = re.compile(r"(?i)<(?:br|hr|/?(?:p|div|h[1-6]|li|ul|ol|tr|table|section|article|nav|header|footer|blockquote|pre|body))\b[^>]*>")
-_TAG = re.compile(r"<[a-zA-Z/][^>]*>")
-_TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
-_LINK = re.compile(r"""(?is)<(a|link|img|script|iframe|source)\b[^>]*?\b(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+#: Elements that begin a new line of text.
+_BLOCKS = frozenset(
+    "br hr p div h1 h2 h3 h4 h5 h6 li ul ol tr table section article nav header footer blockquote pre body".split()
+)
+#: Elements whose content is not markup, and those that hide markup.
+_RAW, _HIDING = frozenset(("script", "style", "title")), frozenset(("noscript", "template"))
+_LINKING = frozenset(("a", "link", "img", "script", "iframe", "source"))
+_MARK = re.compile(r"<(?:!--|!doctype|(/?)([a-z][a-z0-9]*)|/)", re.I)
+_TARGET = re.compile(r"""\b(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CLOSING = {name: re.compile(rf"</{name}\s{{0,99}}>", re.I) for name in _RAW | _HIDING}
 _CHARSET = re.compile(r"(?i)charset=[\"']?([\w.:-]+)")
 
 
@@ -52,26 +58,102 @@ def digest(data: bytes) -> str:
 
 
 def entity(headers: dict[str, str], body: bytes) -> bytes:
-    """The body without its transfer and content encodings."""
+    """The body without its transfer and content encodings; an encoding other than
+    gzip and deflate is an error."""
     if "chunked" in named(headers, "Transfer-Encoding").lower():
-        parts, rest = [], body
-        while rest:
-            size, _, rest = rest.partition(b"\r\n")
-            n = int(size.split(b";")[0] or b"0", 16)
+        parts, at = [], 0
+        while at < len(body):
+            end = body.find(b"\r\n", at)
+            end = end if end >= 0 else len(body)
+            n = int(body[at:end].split(b";")[0] or b"0", 16)
             if n < 0:
                 raise ValueError("negative chunk size")
             if not n:
                 break
-            parts.append(rest[:n])
-            rest = rest[n + 2 :]
+            parts.append(body[end + 2 : end + 2 + n])
+            at = end + n + 4
         body = b"".join(parts)
-    return gzip.decompress(body) if "gzip" in named(headers, "Content-Encoding").lower() else body
-
-
-def plain_text(page: str) -> str:
-    """Visible text of an HTML page, a line for each block."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page.replace("\n", " ")))))
-    return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
+    for encoding in reversed(named(headers, "Content-Encoding").lower().split(",")):
+        match encoding.strip():
+            case "gzip" | "x-gzip":
+                body = gzip.decompress(body)
+            case "deflate":  # with or without a zlib header
+                try:
+                    body = zlib.decompress(body)
+                except zlib.error:
+                    body = zlib.decompress(body, -zlib.MAX_WBITS)
+            case "" | "identity":
+                pass
+            case other:
+                raise ValueError(f"content encoding {other} is not known")
+    return body
+
+
+class Page(NamedTuple):
+    title: str | None
+    links: list[dict[str, str]]
+    text: str
+
+
+def read_page(page: str) -> Page:
+    """Title, links and visible text (a line for each block) of an HTML page.
+
+    One pass forward: a tag ends at its first '>', and what is never closed is
+    looked for once only, so time grows in line with length for any input.  An
+    element or comment that is never closed hides nothing.
+    """
+    title, links, pieces = None, [], []
+    at = hidden_to = 0
+    unclosed = set()
+
+    def end_of(what: str, start: int) -> int:
+        """Where the comment or element ends; 0 when nothing closes it."""
+        if what in unclosed:
+            return 0
+        if what == "!--":
+            end = page.find("-->", start) + 3
+            end = end if end > 2 else 0
+        else:
+            found = _CLOSING[what].search(page, start)
+            end = found.end() if found else 0
+        if not end:
+            unclosed.add(what)
+        return end
+
+    while mark := _MARK.search(page, at):
+        start, name = mark.start(), (mark[2] or "").lower()
+        if start > at and at >= hidden_to:
+            pieces.append(page[at:start].replace("\n", " "))
+        if mark[0] == "<!--":
+            end = end_of("!--", mark.end())
+            pieces.append(" " if end else "<")
+            at = end or start + 1
+            continue
+        close = page.find(">", mark.end())
+        if close < 0:
+            at = start
+            break
+        at = close + 1
+        if not name:
+            pieces.append(" " if mark[0] != "</" else "")
+        elif name in _BLOCKS and at > hidden_to:
+            pieces.append("\n")
+        if mark[1] or not name:
+            continue
+        if name in _LINKING and (target := _TARGET.search(page, mark.end(), close)):
+            links.append({"tag": name, "url": html.unescape(target[1] or target[2] or target[3] or "")})
+        if name in _CLOSING and (end := end_of(name, at)):
+            pieces.append(" ")
+            if name in _HIDING:
+                hidden_to = max(hidden_to, end)
+                continue
+            if name == "title" and title is None:
+                title = " ".join(html.unescape(page[at : page.rindex("<", at, end)]).split())
+            at = end
+    if at >= hidden_to:
+        pieces.append(page[at:].replace("\n", " "))
+    lines = (" ".join(line.split()) for line in html.unescape("".join(pieces)).split("\n"))
+    return Page(title, links, "\n".join(filter(None, lines)))
 
 
 def write_record(kind: str, source: dict[str, str], content_type: str, block: bytes) -> tuple:
@@ -125,19 +207,18 @@ def derive_records(record: bytes | None) -> list[tuple]:
     except (ValueError, EOFError, OSError, zlib.error) as error:
         return [(None,) * 8 + (str(error)[:200],)]
 
-    is_page = "html" in kind
-    title = _TITLE.search(text) if is_page else None
+    page = read_page(text) if "html" in kind else None
     facts = {
         "source_headers": source,
         "http_status": status,
         "http_headers": headers,
         "payload_digest_matches": stated == digest(body) if stated else None,
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": [{"tag": m[1].lower(), "url": html.unescape(m[2] or m[3] or m[4] or "")} for m in _LINK.finditer(text)] if is_page else [],
+        "title": page.title if page else None,
+        "links": page.links if page else [],
     }
     derived = [write_record("metadata", source, "application/json", json.dumps(facts, ensure_ascii=False).encode())]
-    if is_page or kind.startswith("text/"):
-        derived.append(write_record("conversion", source, "text/plain", (plain_text(text) if is_page else text).encode()))
+    if page or kind.startswith("text/"):
+        derived.append(write_record("conversion", source, "text/plain", (page.text if page else text).encode()))
     return derived
 
 
