@@ -2,8 +2,8 @@
 
 Each micro-batch keeps the status-200 fetches of indexed URLs, takes per
 URL its latest fetch (ties: greatest body), flattens it, and commits the
-rows with version ``fetched_at|body``, which the log holds once per URL and the
-rows carry as a digest.  The store keeps, per URL, the
+rows with version ``fetched_at|digest of the body``, so the log holds no document.
+The store keeps, per URL, the
 greatest version, so a later successful fetch replaces the rows of an
 earlier one, a repeated delivery changes nothing and failed fetches leave
 earlier rows in place, whatever the batch boundaries.
@@ -21,13 +21,14 @@ from pricelens.schemas import TOC_SCHEMA
 
 
 def fetch_version() -> F.Column:
-    """Text ordered like (fetched_at, body); the instant is written as
-    zero-padded microseconds, independent of the session time zone."""
-    return F.concat(F.lpad(F.unix_micros(F.col("fetched_at")).cast("string"), 20, "0"), F.lit("|"), F.col("body"))
+    """Text ordered by fetched_at (fetches of one URL at one time are copies); the
+    instant is written as zero-padded microseconds, independent of the session time
+    zone."""
+    return F.concat(F.lpad(F.unix_micros(F.col("fetched_at")).cast("string"), 20, "0"), F.lit("|"), F.sha2("body", 256))
 
 
 def toc_store(spark: SparkSession, store_root: str) -> Store:
-    return Store(spark, store_root, {"toc": TOC_SCHEMA}, row_version=F.sha1)
+    return Store(spark, store_root, {"toc": TOC_SCHEMA})
 
 
 def upsert_fetches(spark: SparkSession, fetches: DataFrame, urls: DataFrame, store: Store) -> None:
@@ -40,7 +41,7 @@ def upsert_fetches(spark: SparkSession, fetches: DataFrame, urls: DataFrame, sto
         "url", "body", fetch_version().alias("version"), toc.is_one_json_object(F.col("body")).alias("ok")
     ).checkpoint()
     docs = best.filter("ok").select(
-        "url", "body", F.col("url").alias("_key"), store.row_version(F.col("version")).alias("_version")
+        "url", "body", F.col("url").alias("_key"), F.col("version").alias("_version")
     )
     rows = toc.flatten_toc(docs, carry=["_key", "_version"])
     log = best.select(F.col("url").alias("key"), "version", F.lit(None).cast("string").alias("info"))
