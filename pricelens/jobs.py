@@ -8,6 +8,8 @@ them first under the shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from pricelens.plans import archive, loaders, merges
 from pricelens.plans.staging import StagedDocuments, stage_documents
 from pricelens.session import new_work_folder
 from pricelens.sources.splitter import SECTION_HEADER, amounts_are_numbers
-from pricelens.schemas import PLAN_COLUMNS, TOC_COLUMNS
+from pricelens.schemas import PLAN_COLUMNS, TOC_COLUMNS, TOC_SCHEMA
 from pricelens.sources.tables import RawTables
 
 # ------------------------------------------------------------------ helpers
@@ -362,12 +364,23 @@ def rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rate_outliers(in_network_rate_rows(spark, _raw(spark, folder)))
 
 
+def _employer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (employer, file_key) pairs of the newest tables of contents."""
+    listed = toc.with_file_keys(toc_current(spark, folder)).filter(F.col("file_key").isNotNull())
+    return listed.select("employer", "file_key").distinct()
+
+
 def employer_code_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Negotiated rates per employer and billing code, over the in-network
     files that the employer's newest table of contents lists."""
-    listed = toc.with_file_keys(toc_current(spark, folder)).filter(F.col("file_key").isNotNull())
-    files = listed.select("employer", "file_key").distinct()
-    return analytics.employer_code_rates(files, in_network_rate_rows(spark, _raw(spark, folder)))
+    return analytics.employer_code_rates(_employer_files(spark, folder), in_network_rate_rows(spark, _raw(spark, folder)))
+
+
+def cheapest_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten cheapest providers per employer and billing code, over the in-network
+    files that the employer's newest table of contents lists."""
+    rates, refs = _inn_tables(spark, folder)
+    return analytics.cheapest_providers(_employer_files(spark, folder), rates, refs)
 
 
 def oon_claims_of_network_providers(spark: SparkSession, folder: str) -> DataFrame:
@@ -568,29 +581,43 @@ def inn_ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("in_network_rates")
 
 
+def _snapshots(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The dated TOC rows of each snapshot, oldest first.  They are stored by date
+    once, so that each snapshot reads its own rows alone."""
+    place = new_work_folder(spark, "snapshots")
+    rows = backfill_rows(_raw(spark, folder)).filter(F.col("date").isNotNull())
+    rows.withColumn("snapshot", F.col("date")).write.partitionBy("snapshot").parquet(place)
+    stored = spark.read.schema(f"{TOC_SCHEMA}, snapshot date").parquet(place)
+    for (date,) in sorted(stored.select("snapshot").distinct().collect()):
+        yield stored.filter(F.col("snapshot") == F.lit(date)).drop("snapshot")
+
+
 def toc_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current TOC: snapshots merged one date at a time, keyed by employer."""
-    rows = backfill_rows(_raw(spark, folder)).filter(F.col("date").isNotNull()).checkpoint()
-    dates = sorted(r[0] for r in rows.select("date").distinct().collect())
     root = new_work_folder(spark, "toc-current")
-    store = None
-    for d in dates:
-        store = merges.merge_toc_current(spark, rows.filter(F.col("date") == F.lit(d)), root)
-    if store is None:
-        return rows.limit(0)
-    return store.read("toc")
+    for snapshot in _snapshots(spark, folder):
+        merges.merge_toc_current(spark, snapshot, root)
+    return merges.toc_current_store(spark, root).read("toc")
 
 
 def plan_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each version of an employer's plans appeared and was dropped,
     snapshots merged one date at a time."""
-    rows = backfill_rows(_raw(spark, folder)).filter(F.col("date").isNotNull()).checkpoint()
     root = new_work_folder(spark, "plan-history")
-    for (date,) in sorted(rows.select("date").distinct().collect()):
-        merges.merge_plan_snapshot(spark, rows.filter(F.col("date") == F.lit(date)), root)
+    for snapshot in _snapshots(spark, folder):
+        merges.merge_plan_snapshot(spark, snapshot, root)
     return merges.plan_history_view(merges.plan_store(spark, root))
 
 
+def oon_plan_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted allowed-amount file under the plan versions valid at its own date."""
+    raw = _raw(spark, folder)
+    staged = stage_allowed_amounts(spark, raw, emit=[])
+    files = oon.allowed_amount_files(staged.headers(), staged.inventory, toc.plan_metadata(backfill_rows(raw)))
+    files = files.select("path", "fn", "last_updated_on", "employer", "plan_id")
+    return oon.plans_as_of(files, plan_history(spark, folder))
+
+
 def allowed_amounts_merge(spark: SparkSession, folder: str) -> DataFrame:
     """allowed_amounts upserted by file key, files loaded in arrival order."""
     raw = _raw(spark, folder)

@@ -114,3 +114,22 @@ def flatten_allowed_amounts(
         *PLAN_COLUMNS,
         "path",
     ).select(*ALLOWED_AMOUNTS_COLUMNS, *(["path"] if with_path else []))
+
+
+def plans_as_of(files: DataFrame, history: DataFrame) -> DataFrame:
+    """Each file (path, fn, last_updated_on, employer, plan_id) with every version of
+    its plan in ``history`` (see ``plan_history_view``) that was valid at the file's own
+    date; a file without one gives a row with nulls.
+
+    Joined on employer and plan; the few versions of a plan are then compared by date.
+    """
+    h = history.select(
+        F.col("employer").alias("_employer"), F.col("plan_id").alias("_plan_id"),
+        "plan_id_type", "plan_name", "plan_market_type", "valid_from", "valid_to",
+    )
+    dated = F.col("last_updated_on")
+    valid = (F.col("valid_from") <= dated) & (F.col("valid_to").isNull() | (F.col("valid_to") > dated))
+    same_plan = (F.col("employer") == F.col("_employer")) & (F.col("plan_id") == F.col("_plan_id"))
+    return files.join(h, same_plan & valid, "left").select(
+        "path", "fn", "last_updated_on", "employer", "plan_id", "plan_id_type", "plan_name", "plan_market_type", "valid_from"
+    )

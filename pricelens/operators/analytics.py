@@ -319,6 +319,28 @@ def employer_code_rates(employer_files: DataFrame, rates: DataFrame) -> DataFram
     )
 
 
+def cheapest_providers(employer_files: DataFrame, rates: DataFrame, refs: DataFrame, k: int = 10) -> DataFrame:
+    """For each employer, billing code and class, the ``k`` TINs with the lowest rate
+    in the employer's files (ties: smallest TIN).  Percentages are not amounts and
+    stay out.
+
+    Rates shrink to one minimum per file, code and TIN before employers are joined,
+    and each task keeps only its ``k`` lowest of a group before the last shuffle.
+    """
+    code = ["billing_code_type", "billing_code", "billing_class"]
+    amounts = rates.filter(F.col("negotiated_rate").isNotNull() & ~F.col("negotiated_type").eqNullSafe("percentage"))
+    lowest = amounts.groupBy("source", "provider_reference", *code).agg(F.min("negotiated_rate").alias("rate"))
+    tins = refs.filter(F.col("tin_value").isNotNull()).select(
+        "source", F.col("provider_group_id").alias("provider_reference"), "tin_value"
+    ).distinct()
+    per_file = lowest.join(tins, ["source", "provider_reference"]).groupBy(
+        F.col("source").alias("file_key"), *code, "tin_value"
+    ).agg(F.min("rate").alias("rate"))
+    offered = employer_files.join(per_file, "file_key").groupBy("employer", *code, "tin_value").agg(F.min("rate").alias("min_rate"))
+    rank = F.row_number().over(Window.partitionBy("employer", *code).orderBy("min_rate", "tin_value"))
+    return offered.withColumn("rank", rank).filter(F.col("rank") <= k).select("employer", *code, "rank", "tin_value", "min_rate")
+
+
 def oon_claims_of_network_providers(rates: DataFrame, refs: DataFrame, oon_rows: DataFrame) -> DataFrame:
     """Out-of-network payments to providers who hold an in-network rate for the
     same billing code, against the range of those rates.  Percentages are not

@@ -208,6 +208,12 @@ def location_file_keys(locations: DataFrame, col: str = "location") -> DataFrame
     )
 
 
+def file_key(location: Column) -> Column:
+    """The file key of one location, as ``location_file_keys`` gives it."""
+    name = F.coalesce(query_param(location, "fn"), decode_query_value(last_segment(strip_query(location))))
+    return file_stem(ascii_name(name))
+
+
 def distinct_locations(toc: DataFrame) -> DataFrame:
     """Distinct non-null locations with the number of TOC rows naming them."""
     return (
@@ -230,6 +236,10 @@ def with_file_keys(toc: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- plan lookup
 
 
+#: Of several plans that list a file, the greatest in this order counts.
+PLAN_ORDER = ["date", "filename", "plan_id", "plan_id_type", "plan_market_type", "employer", "entity_name", "entity_type"]
+
+
 def plan_metadata(toc: DataFrame) -> DataFrame:
     """One plan record per allowed-amount file key: fn, plan_id,
     plan_id_type, plan_market_type, employer, entity_name, entity_type.
@@ -239,11 +249,10 @@ def plan_metadata(toc: DataFrame) -> DataFrame:
     lowest, as in ``max(struct(...))``.
     """
     rows = with_file_keys(toc.filter(F.col("description") == ALLOWED_AMOUNT_DESCRIPTION))
-    order = ["date", "filename", "plan_id", "plan_id_type", "plan_market_type", "employer", "entity_name", "entity_type"]
     best = (
         rows.filter(F.col("file_key").isNotNull())
         .groupBy(F.col("file_key").alias("fn"))
-        .agg(F.max(F.struct(*order)).alias("m"))
+        .agg(F.max(F.struct(*PLAN_ORDER)).alias("m"))
     )
     return best.select(
         "fn",
