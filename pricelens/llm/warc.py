@@ -103,6 +103,7 @@ def read_page(page: str) -> Page:
     element or comment that is never closed hides nothing.
     """
     title, links, pieces = None, [], []
+    flat = page.replace("\n", " ")
     at = hidden_to = 0
     unclosed = set()
 
@@ -123,7 +124,7 @@ def read_page(page: str) -> Page:
     while mark := _MARK.search(page, at):
         start, name = mark.start(), (mark[2] or "").lower()
         if start > at and at >= hidden_to:
-            pieces.append(page[at:start].replace("\n", " "))
+            pieces.append(flat[at:start])
         if mark[0] == "<!--":
             end = end_of("!--", mark.end())
             pieces.append(" " if end else "<")
@@ -134,10 +135,12 @@ def read_page(page: str) -> Page:
             at = start
             break
         at = close + 1
+        if name in _BLOCKS:
+            if at > hidden_to:
+                pieces.append("\n")
+            continue
         if not name:
             pieces.append(" " if mark[0] != "</" else "")
-        elif name in _BLOCKS and at > hidden_to:
-            pieces.append("\n")
         if mark[1] or not name:
             continue
         if name in _LINKING and (target := _TARGET.search(page, mark.end(), close)):
@@ -151,7 +154,7 @@ def read_page(page: str) -> Page:
                 title = " ".join(html.unescape(page[at : page.rindex("<", at, end)]).split())
             at = end
     if at >= hidden_to:
-        pieces.append(page[at:].replace("\n", " "))
+        pieces.append(flat[at:])
     lines = (" ".join(line.split()) for line in html.unescape("".join(pieces)).split("\n"))
     return Page(title, links, "\n".join(filter(None, lines)))
 
