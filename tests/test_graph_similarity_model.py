@@ -141,3 +141,21 @@ def test_approx_similarity_identical_networks(spark):
     assert got["f1"] == ("f2", 1.0) and got["f2"] == ("f1", 1.0) and got["f3"] == ("f1", 1.0)
     assert got["f4"][0] == "f1" and abs(got["f4"][1] - 20 / 32) < 1e-12
     assert "f5" not in got
+
+
+def test_approx_similarity_compares_few_sets_per_file(spark, monkeypatch):
+    # Made-up provider groups: sixty files that overlap each other by more than half.
+    files = {f"f{i:02d}": [f"n{k}" for k in range(60)] + [f"own{i}-{k}" for k in range(i // 2)] for i in range(60)}
+    rows = [("1", "ein", npis, 1, src) for src, npis in files.items()]
+    df = spark.createDataFrame(rows, "tin_value string, tin_type string, npi_lst array<string>, provider_group_id bigint, source string")
+    pairs, compare = [], similarity._exact_for_pairs
+
+    def counted(candidates, *args):
+        pairs.append(candidates.groupBy("a").count().agg({"count": "max"}).first()[0] or 0)
+        return compare(candidates, *args)
+
+    monkeypatch.setattr(similarity, "_exact_for_pairs", counted)
+    got = {r.source: r.jaccard for r in similarity.most_similar_approx(df).collect()}
+    truth = brute_best({k: set(v) for k, v in files.items()})
+    assert got.keys() == truth.keys() and max(pairs) <= 17
+    assert sum(got[a] >= truth[a][2] - 0.05 for a in truth) >= 0.95 * len(truth)
