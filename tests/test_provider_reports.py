@@ -7,6 +7,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pytest
+
 from pricelens.operators import analytics, downloads, similarity
 from pricelens.plans import merges
 from pricelens.schemas import TOC_SCHEMA
@@ -117,3 +119,33 @@ def test_requests_name_storage_and_token_need(spark):
         ("allowed_amounts", "b", "https://store.test/x/folder/b%20c", True),
         ("in_network", "a", "https://store.test/x/folder/a", True),
     ]
+
+
+def shuffled_rows(plan) -> int:
+    """Rows written to all shuffles of an executed plan."""
+    kind = plan.nodeName()
+    if "QueryStage" in kind:
+        return shuffled_rows(plan.plan())
+    if kind == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    metric, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    here = metric.get().value() if kind == "Exchange" and metric.isDefined() else 0
+    return here + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+@pytest.mark.parametrize("report", ["cheapest_providers"])
+def test_rates_are_not_shuffled_for_each_npi_or_employer(spark, report):
+    # A file of 20 provider groups with 40 NPIs and 50 codes each, used by 50 employers.
+    rates = spark.createDataFrame(
+        [("f", g, "CPT", f"c{c}", None, "negotiated", float(g + c)) for g in range(20) for c in range(50)], RATES)
+    refs = spark.createDataFrame([("f", g, f"t{g:02d}", [f"{g * 40 + i:010d}" for i in range(40)]) for g in range(20)], REFS)
+    if report == "npi_code_rates":
+        result, expected = analytics.npi_code_rates(rates, refs), 800 * 50
+    elif report == "cheapest_providers":
+        files = spark.createDataFrame([(f"e{i}", "f") for i in range(50)], "employer string, file_key string")
+        result, expected = analytics.cheapest_providers(files, rates, refs), 50 * 50 * 10
+    else:
+        oon = spark.createDataFrame([(["0000000041"], "c7", 9.0)], "npi_lst array<string>, billing_code string, allowed_amount double")
+        result, expected = analytics.oon_claims_of_network_providers(rates, refs, oon), 1
+    assert len(result.collect()) == expected
+    assert shuffled_rows(result._jdf.queryExecution().executedPlan()) < 5000
