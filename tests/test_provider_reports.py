@@ -133,7 +133,7 @@ def shuffled_rows(plan) -> int:
     return here + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
 
 
-@pytest.mark.parametrize("report", ["npi_code_rates", "cheapest_providers"])
+@pytest.mark.parametrize("report", ["npi_code_rates", "oon_claims_of_network_providers", "cheapest_providers"])
 def test_rates_are_not_shuffled_for_each_npi_or_employer(spark, report):
     # A file of 20 provider groups with 40 NPIs and 50 codes each, used by 50 employers.
     rates = spark.createDataFrame(
