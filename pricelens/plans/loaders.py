@@ -30,6 +30,7 @@ from pricelens.session import checkpoint_root
 from pricelens.schemas import (
     ALLOWED_AMOUNTS_SCHEMA,
     IN_NETWORK_RATES_SCHEMA,
+    PLAN_COLUMNS,
     PROVIDER_REFERENCES_SCHEMA,
     TOC_SCHEMA,
 )
@@ -99,12 +100,11 @@ def number_batches(pending: DataFrame, per_batch: int, order: list[str]) -> tupl
     return assigned, sorted({b for *_, b in plan})
 
 
-def _stage_pending(spark: SparkSession, files: DataFrame, store: Store, per_batch: int, arrays: list[str],
-                   **options) -> Iterator[StagedDocuments]:
-    """Split every file that ``store`` has not committed yet in one pass over
-    the bytes, and yield the staged rows batch by batch, in arrival order."""
-    committed = store.committed_keys().withColumnRenamed("key", "path")
-    pending = files.select("path", "modificationTime").join(committed, "path", "left_anti")
+def stage_in_batches(spark: SparkSession, files: DataFrame, pending: DataFrame, per_batch: int, arrays: list[str],
+                     **options) -> Iterator[StagedDocuments]:
+    """Split the ``pending`` ones (path, modificationTime) of ``files`` in one pass
+    over the bytes, and yield the staged rows batch by batch, in arrival order.
+    ``options`` are those of ``stage_documents``."""
     numbered, ids = number_batches(pending, per_batch, ["modificationTime", "path"])
     if ids:
         batches = numbered.groupBy("path").agg(F.min("batch").alias("batch"))
@@ -112,6 +112,13 @@ def _stage_pending(spark: SparkSession, files: DataFrame, store: Store, per_batc
         yield from (staged.batch(i) for i in ids)
 
 
+def _stage_pending(spark: SparkSession, files: DataFrame, store: Store, *args, **options) -> Iterator[StagedDocuments]:
+    """``stage_in_batches`` for every file that ``store`` has not committed yet."""
+    committed = store.committed_keys().withColumnRenamed("key", "path")
+    pending = files.select("path", "modificationTime").join(committed, "path", "left_anti")
+    return stage_in_batches(spark, files, pending, *args, **options)
+
+
 def _info(**cols) -> F.Column:
     return F.to_json(F.struct(*[c.alias(k) for k, c in cols.items()]))
 
@@ -182,6 +189,16 @@ class AllowedAmountLoad:
         return self.store.current().select(F.col("key").alias("path"), info.alias("i")).select("path", "i.*")
 
 
+def allowed_amount_batches(
+    spark: SparkSession, files: DataFrame, plans: DataFrame, per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> Iterator[tuple[StagedDocuments, DataFrame]]:
+    """Allowed-amount ``files`` batch by batch, in arrival order: the staged batch and
+    its allowed_amounts rows with their ``path``."""
+    pending, by_stem = files.select("path", "modificationTime"), plans.withColumnRenamed("fn", "stem")
+    for staged in stage_in_batches(spark, files, pending, per_batch, ["out_of_network"], check=amounts_are_numbers, lookup=by_stem):
+        yield staged, staged_rows(staged, staged_files(staged), oon.DEFAULT_PARENT)
+
+
 def load_allowed_amounts(
     spark: SparkSession,
     landed: DataFrame,
@@ -195,27 +212,39 @@ def load_allowed_amounts(
     """Quarantine, flatten, append and archive every allowed-amount file of
     ``landed`` not yet in the ledger.
 
-    All files are split and checked in one pass over their bytes.  Per batch:
+    All files are split and checked in one pass over their bytes, and their plans
+    are looked up once, so a batch handles only its own files.  Per batch:
     write the accepted files' rows, then commit the ledger rows (path,
     status, reason, row count, document date).  Accepted files are copied
     to ``archive_folder`` only after their batch is committed; the copy is
     itself recorded, so each file is archived once.
     """
     store = Store(spark, store_root, OON_DATASETS)
-    plans = plans.checkpoint()  # the plan lookup is computed once per load
     archive = Store(spark, store_root + "/_archive", {}) if archive_folder else None
     files = landing.files_of_kind(landed, landing.KIND_ALLOWED)
-    for staged in _stage_pending(spark, files, store, per_batch, ["out_of_network"], check=amounts_are_numbers):
-        _commit_allowed_amounts(spark, store, staged, plans, parent, hook)
+    by_stem = plans.withColumnRenamed("fn", "stem")
+    for staged in _stage_pending(spark, files, store, per_batch, ["out_of_network"], check=amounts_are_numbers, lookup=by_stem):
+        _commit_allowed_amounts(store, staged, parent, hook)
         hook("batch_committed")
     if archive is not None:
         archive_accepted(spark, store, archive, landed, archive_folder)
     return AllowedAmountLoad(store, archive)
 
 
-def _commit_allowed_amounts(spark, store: Store, staged: StagedDocuments, plans, parent, hook) -> None:
-    files = oon.allowed_amount_files(staged.headers(), staged.inventory, plans)
-    rows = oon.flatten_allowed_amounts(staged.ok_section("out_of_network"), files, parent, with_path=True)
+def staged_files(staged: StagedDocuments) -> DataFrame:
+    """``allowed_amount_files`` of a batch, with the plans looked up for its inventory."""
+    plans = staged.inventory.select(F.col("stem").alias("fn"), *PLAN_COLUMNS).distinct()
+    return oon.allowed_amount_files(staged.headers(), staged.inventory, plans)
+
+
+def staged_rows(staged: StagedDocuments, files: DataFrame, parent: str) -> DataFrame:
+    """allowed_amounts rows of a batch, with their ``path``."""
+    return oon.flatten_allowed_amounts(staged.ok_section("out_of_network"), files, parent, with_path=True)
+
+
+def _commit_allowed_amounts(store: Store, staged: StagedDocuments, parent, hook) -> None:
+    files = staged_files(staged)
+    rows = staged_rows(staged, files, parent)
     keyed = rows.withColumn("_key", F.col("path")).withColumn("_version", F.lit("")).drop("path")
     cid = store.begin()
     written = store.write(cid, "allowed_amounts", keyed)

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens import jobs
-from pricelens.operators import toc
+from pricelens.operators import landing, toc
 from pricelens.plans import loaders, merges
+from pricelens.schemas import PLAN_COLUMNS
 from pricelens.session import new_work_folder
+from tests.documents import gz, landed
 from tests.oracle import _norm
 
 
@@ -62,6 +64,21 @@ def test_in_network_resume(spark, small, step):
     assert bag(store.read("provider_references")) == bag(jobs.inn_provider_ingest(spark, small))
 
 
+def test_batches_hold_their_own_files_and_plans(spark):
+    names = [f"f{i}_allowed-amounts.json" for i in range(5)]
+    files = landing.files_of_kind(landed(spark, {f"{n}.gz": gz('{"out_of_network": []}') for n in names}), landing.KIND_ALLOWED)
+    plans = spark.createDataFrame([(n, "p" + n[1]) for n in names[:3] + ["other"]], "fn string, plan_id string")
+    plans = plans.select("fn", *[F.col("plan_id").alias(c) for c in PLAN_COLUMNS])
+    found = {}
+    for staged, _ in loaders.allowed_amount_batches(spark, files, plans, per_batch=2):
+        places = {p.partition("/batch=")[2].partition("/")[0] for p in staged.inventory.inputFiles() + staged.status().inputFiles()}
+        got = {r.stem: r.plan_id for r in staged.inventory.collect()}
+        assert len(places) == bool(got) and staged.status().count() == len(got)
+        assert not got.keys() & found.keys()
+        found |= got
+    assert found == {n: "p" + n[1] if n in names[:3] else None for n in names}
+
+
 def test_plans_known_later_correct_stored_rows(spark, small):
     raw = jobs._raw(spark, small)
     rows = jobs.backfill_rows(raw).checkpoint()
