@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelens.operators.landing import landing_inventory
 from pricelens.plans import loaders
 from pricelens.plans.store import Store
+from pricelens.session import checkpoint_root
 
 
 def landing_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 500) -> DataFrame:
@@ -45,7 +46,10 @@ def start_allowed_amount_stream(
 ) -> StreamingQuery:
     """Load allowed-amount files of the ``files`` stream into the
     allowed_amounts store, quarantining bad files and archiving accepted
-    ones after their batch is committed."""
+    ones after their batch is committed.  ``plans`` is computed once, when the
+    stream starts."""
+    checkpoint_root(files.sparkSession)
+    plans = plans.checkpoint()
 
     def batch(df: DataFrame, epoch: int) -> None:
         loaders.load_allowed_amounts(df.sparkSession, df, plans, store_root, archive_folder=archive_folder)
