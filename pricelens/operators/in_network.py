@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import id_text, id_text_list, join_codes, whole_number, ymd_date
-from pricelens.operators.joins import broadcast_if_small
+from pricelens.operators.joins import broadcast_if_small, dealt_out
 from pricelens.schemas import (
     DOCUMENT_HEADER_SCHEMA,
     IN_NETWORK_ITEM_SCHEMA,
@@ -100,30 +100,31 @@ def flatten_provider_references(refs: DataFrame, files: DataFrame, with_path: bo
     ).select(*PROVIDER_REFERENCES_COLUMNS, *extra)
 
 
-def flatten_in_network_rates(items: DataFrame, files: DataFrame, with_path: bool = False) -> DataFrame:
+def flatten_in_network_rates(items: DataFrame, files: DataFrame, with_path: bool = False, by_code: bool = False) -> DataFrame:
     """``in_network`` elements (path, element) -> one row per item x
     negotiated rate x price x provider reference id (in_network_rates).
 
     Service codes and modifiers are joined with ';' ('' when absent); the
     header's entity name and type come from the per-file dimension.
+
+    Every value is computed at the level it belongs to, before the next explode.
+    With ``by_code``, prices are shuffled by source and billing code before they are
+    repeated for each of their provider references: grouping the rows by these two
+    and any other columns then needs no shuffle of its own.
     """
     dim = broadcast_if_small(files.select("path", "source", "reporting_entity_name", "reporting_entity_type"))
     parsed = items.select("path", F.from_json("element", IN_NETWORK_ITEM_SCHEMA).alias("it")).join(dim, "path")
-    item_cols = [
+    columns = [
+        "path", "source", "reporting_entity_name", "reporting_entity_type",
         "negotiation_arrangement", "name", "billing_code_type", "billing_code_type_version",
         "billing_code", "description",
     ]
-    file_cols = ["path", "source", "reporting_entity_name", "reporting_entity_type"]
-    per_item = parsed.select(
-        *file_cols, *[F.col(f"it.{c}").alias(c) for c in item_cols], F.explode("it.negotiated_rates").alias("r")
-    )
-    per_rate = per_item.select(
-        *file_cols, *item_cols,
-        F.col("r.provider_references").alias("refs"),
-        F.explode("r.negotiated_prices").alias("pp"),
+    per_item = parsed.select(*columns[:4], *[F.col(f"it.{c}").alias(c) for c in columns[4:]], F.col("it.negotiated_rates").alias("rates"))
+    per_rate = per_item.select(*columns, F.explode("rates").alias("r")).select(
+        *columns, F.transform("r.provider_references", whole_number).alias("refs"), F.col("r.negotiated_prices").alias("prices")
     )
-    per_price = per_rate.select(
-        *file_cols, *item_cols,
+    per_price = per_rate.select(*columns, "refs", F.explode("prices").alias("pp")).select(
+        *columns,
         F.col("pp.negotiated_type").alias("negotiated_type"),
         rate_value(F.col("pp.negotiated_rate")).alias("negotiated_rate"),
         F.col("pp.expiration_date").alias("expiration_date"),
@@ -131,6 +132,9 @@ def flatten_in_network_rates(items: DataFrame, files: DataFrame, with_path: bool
         join_codes(F.col("pp.service_code")).alias("service_code"),
         join_codes(F.col("pp.billing_code_modifier")).alias("billing_code_modifier"),
         F.col("pp.additional_information").alias("additional_information"),
-        F.explode("refs").alias("provider_reference"),
-    ).withColumn("provider_reference", whole_number("provider_reference"))
-    return per_price.select(*IN_NETWORK_RATES_COLUMNS, *(["path"] if with_path else []))
+        "refs",
+    )
+    if by_code:
+        per_price = dealt_out(per_price, "source", "billing_code")
+    rows = per_price.select("*", F.explode("refs").alias("provider_reference"))
+    return rows.select(*IN_NETWORK_RATES_COLUMNS, *(["path"] if with_path else []))
