@@ -4,12 +4,13 @@ with expected rows written by hand or found by brute force."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 from collections import defaultdict
 
 import pytest
 
-from pricelens.operators import analytics, downloads, similarity
+from pricelens.operators import analytics, downloads, in_network, similarity
 from pricelens.plans import merges
 from pricelens.schemas import TOC_SCHEMA
 from pricelens.session import new_work_folder
@@ -149,3 +150,43 @@ def test_rates_are_not_shuffled_for_each_npi_or_employer(spark, report):
         result, expected = analytics.oon_claims_of_network_providers(rates, refs, oon), 1
     assert len(result.collect()) == expected
     assert shuffled_rows(result._jdf.queryExecution().executedPlan()) < 5000
+
+
+def exchanges(df) -> list[str]:
+    """The shuffles of the physical plan before it runs, each once."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+
+
+def test_employers_and_codes_are_not_shuffled_together(spark):
+    rates = spark.createDataFrame([("f", 1, "CPT", "A", None, "negotiated", 10.0)], RATES)
+    files = spark.createDataFrame([("e1", "f")], "employer string, file_key string")
+    assert not [e for e in exchanges(analytics.employer_code_rates(files, rates)) if "employer" in e]
+
+
+def test_means_and_changes_share_a_shuffle(spark):
+    rates = spark.createDataFrame([("2024-01-01_f", 1, "CPT", "A", None, "negotiated", 10.0)], RATES)
+    refs = spark.createDataFrame([("2024-01-01_f", 1, "t", ["1"])], REFS)
+    found = exchanges(analytics.rate_changes_by_snapshot(rates, refs))
+    assert len([e for e in found if "tin_value" in e]) == 1
+
+
+def test_rates_dealt_out_by_code_are_the_same_and_grouped_in_place(spark):
+    item = {"billing_code": "A", "negotiated_rates": [
+        {"provider_references": [1, 2, 2], "negotiated_prices": [{"negotiated_rate": 5}, {"negotiated_rate": "7.5"}]},
+        {"provider_references": None, "negotiated_prices": [{"negotiated_rate": 9}]},
+    ]}
+    items = spark.createDataFrame([("p", json.dumps(item))] * 2, "path string, element string")
+    files = spark.createDataFrame([("p", "f", "n", "t")], "path string, source string, reporting_entity_name string, reporting_entity_type string")
+    dealt = in_network.flatten_in_network_rates(items, files, by_code=True)
+    assert rows(dealt) == rows(in_network.flatten_in_network_rates(items, files)) and dealt.count() == 12
+    copies = analytics.in_network_rate_dedupe(dealt)
+    assert not [e for e in exchanges(copies) if "provider_reference" in e]
+    assert sorted(r.n_copies for r in copies.collect()) == [2, 2, 4, 4]
+
+
+def test_rates_are_read_before_they_are_repeated_for_providers(spark):
+    items = spark.createDataFrame([("p", "{}")], "path string, element string")
+    files = spark.createDataFrame([("p", "f", "n", "t")], "path string, source string, reporting_entity_name string, reporting_entity_type string")
+    plan = in_network.flatten_in_network_rates(items, files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS negotiated_rate#" in plan and "AS negotiated_rate#" not in plan.partition("Generate explode(")[0]
