@@ -66,7 +66,7 @@ def rate_value(v: Column) -> Column:
 def in_network_files(headers: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row per accepted file: path, source (stem), header fields."""
     h = headers.select("path", F.from_json("element", DOCUMENT_HEADER_SCHEMA).alias("h"))
-    return h.join(inventory.select("path", F.col("stem").alias("source")), "path").select(
+    return h.join(inventory.select("path", F.col("stem").alias("source")).hint("merge"), "path").select(
         "path",
         "source",
         F.col("h.reporting_entity_name").alias("reporting_entity_name"),

@@ -43,6 +43,11 @@ StepHook = Callable[[str], None]
 DEFAULT_FILES_PER_BATCH = 2000
 DEFAULT_URLS_PER_BATCH = 20000
 
+#: Batches grow with the load instead of becoming more than about twice this number:
+#: each has a fixed cost, and a stopped load repeats a small part of its work either way.
+MOST_BATCHES = 8
+
+
 def _noop(step: str) -> None:
     return None
 
@@ -54,8 +59,9 @@ def arrival_batches(pending: DataFrame, per_batch: int, order: list[str]) -> lis
 
 
 def number_batches(pending: DataFrame, per_batch: int, order: list[str]) -> tuple[DataFrame, list[int]]:
-    """Split a listing into batches of about ``per_batch`` rows, in arrival
-    order: the listing with its ``batch`` number, and the numbers in use.
+    """Split a listing into batches of about ``per_batch`` rows (more when they
+    would be too many, see ``MOST_BATCHES``), in arrival order: the listing with its
+    ``batch`` number, and the numbers in use.
 
     ``order[0]`` is the arrival column: a timestamp (files, grouped by UTC
     arrival day) or text (URLs, one group).  Only the row count per day
@@ -72,6 +78,7 @@ def number_batches(pending: DataFrame, per_batch: int, order: list[str]) -> tupl
         day = F.lit(0).cast("bigint")
     keyed = pending.withColumn("_day", day).checkpoint()
     counts = sorted((r[0], r[1]) for r in keyed.groupBy("_day").count().collect())
+    per_batch = max(per_batch, -(-sum(n for _, n in counts) // MOST_BATCHES))
     plan: list[tuple[int, int, int, int]] = []  # (day, parts, part, batch)
     batch, filled = 0, 0
     for d, n in counts:
@@ -238,12 +245,13 @@ def staged_files(staged: StagedDocuments) -> DataFrame:
 
 
 def staged_rows(staged: StagedDocuments, files: DataFrame, parent: str) -> DataFrame:
-    """allowed_amounts rows of a batch, with their ``path``."""
-    return oon.flatten_allowed_amounts(staged.ok_section("out_of_network"), files, parent, with_path=True)
+    """allowed_amounts rows of a batch, with their ``path``; ``files`` names the
+    accepted ones."""
+    return oon.flatten_allowed_amounts(staged.section("out_of_network"), files, parent, with_path=True)
 
 
 def _commit_allowed_amounts(store: Store, staged: StagedDocuments, parent, hook) -> None:
-    files = staged_files(staged)
+    files = staged_files(staged).checkpoint()
     rows = staged_rows(staged, files, parent)
     keyed = rows.withColumn("_key", F.col("path")).withColumn("_version", F.lit("")).drop("path")
     cid = store.begin()
@@ -251,9 +259,9 @@ def _commit_allowed_amounts(store: Store, staged: StagedDocuments, parent, hook)
     hook("data_written")
     # Row counts come from the written rows (no second flatten).
     counts = written.groupBy(F.col("_key").alias("path")).agg(F.count("*").alias("n_rows"))
-    status = staged.status().join(staged.inventory.select("path", F.col("stem").alias("fn")), "path")
+    status = staged.status().join(staged.inventory.select("path", F.col("stem").alias("fn")).hint("merge"), "path")
     dates = files.select("path", "last_updated_on")
-    ledger = status.join(counts, "path", "left").join(dates, "path", "left")
+    ledger = status.join(counts.hint("merge"), "path", "left").join(dates.hint("merge"), "path", "left")
     log = ledger.select(
         F.col("path").alias("key"),
         F.lit("").alias("version"),
@@ -321,7 +329,7 @@ def load_in_network(
     emit = [flatten[table][0] for table in tables]
     for staged in _stage_pending(spark, files, store, per_batch, arrays, required=inn.REQUIRED_ITEM_KEYS, emit=emit):
         dim = inn.in_network_files(staged.headers(), staged.inventory)
-        status = staged.status().join(staged.inventory.select("path", F.col("stem").alias("source")), "path")
+        status = staged.status().join(staged.inventory.select("path", F.col("stem").alias("source")).hint("merge"), "path")
         log = status.select(
             F.col("path").alias("key"),
             F.lit("").alias("version"),
@@ -335,7 +343,7 @@ def load_in_network(
         cid = store.begin()
         for table in tables:
             section, rows_of = flatten[table]
-            rows = rows_of(staged.ok_section(section), dim, with_path=True)
+            rows = rows_of(staged.section(section), dim, with_path=True)  # dim names the accepted files
             store.write(cid, table, rows.withColumn("_key", F.col("path")).withColumn("_version", F.lit("")))
         hook("data_written")
         store.finish(cid, log)

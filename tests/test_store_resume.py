@@ -79,6 +79,18 @@ def test_batches_hold_their_own_files_and_plans(spark):
     assert found == {n: "p" + n[1] if n in names[:3] else None for n in names}
 
 
+def test_batches_are_few_and_joined_without_broadcasts(spark):
+    files = {f"f{i}_allowed-amounts.json.gz": gz('{"out_of_network": []}') for i in range(4)}
+    files = landing.files_of_kind(landed(spark, files), landing.KIND_ALLOWED)
+    plans = spark.createDataFrame([], "fn string, " + ", ".join(f"{c} string" for c in PLAN_COLUMNS))
+    batches = [rows._jdf.queryExecution().executedPlan().toString() for _, rows in loaders.allowed_amount_batches(spark, files, plans, per_batch=2)]
+    assert batches and not any("Broadcast" in plan for plan in batches)
+    many = spark.range(200).select(F.concat(F.lit("f"), "id").alias("path"), F.timestamp_seconds(F.col("id") * 40_000).alias("modificationTime"))
+    numbered, ids = loaders.number_batches(many, 1, ["modificationTime", "path"])
+    assert 1 < len(ids) <= 2 * loaders.MOST_BATCHES
+    assert numbered.count() == 200 and numbered.filter(~F.col("batch").isin(ids)).isEmpty()
+
+
 def test_plans_known_later_correct_stored_rows(spark, small):
     raw = jobs._raw(spark, small)
     rows = jobs.backfill_rows(raw).checkpoint()
