@@ -79,32 +79,30 @@ def number_batches(pending: DataFrame, per_batch: int, order: list[str]) -> tupl
     keyed = pending.withColumn("_day", day).checkpoint()
     counts = sorted((r[0], r[1]) for r in keyed.groupBy("_day").count().collect())
     per_batch = max(per_batch, -(-sum(n for _, n in counts) // MOST_BATCHES))
-    plan: list[tuple[int, int, int, int]] = []  # (day, parts, part, batch)
+    plan: list[tuple[int, int, int]] = []  # (first day, parts, first batch), oldest first
     batch, filled = 0, 0
     for d, n in counts:
         if n > per_batch:
             if filled:
                 batch, filled = batch + 1, 0
             parts = -(-n // per_batch)
-            plan.extend((d, parts, p, batch + p) for p in range(parts))
+            plan.append((d, parts, batch))
             batch += parts
             continue
         if filled and filled + n > per_batch:
             batch, filled = batch + 1, 0
-        plan.append((d, 1, 0, batch))
+        if not filled:
+            plan.append((d, 1, batch))
         filled += n
-    if len(plan) <= 1:  # everything fits one batch
-        return keyed.drop("_day").withColumn("batch", F.lit(0)), [0] * len(plan)
-    assignment = spark.createDataFrame(plan, "_day bigint, _parts int, _part int, batch int")
+    last = batch + bool(filled)
+    if last <= 1:  # everything fits one batch
+        return keyed.drop("_day").withColumn("batch", F.lit(0)), [0] * last
+    # A few ranges of days, so their batches are an expression and need no join.
     row_hash = F.xxhash64(*[F.col(c) for c in order])
-    assigned = (
-        keyed.join(F.broadcast(assignment.select("_day", "_parts").distinct()), "_day")
-        .withColumn("_part", F.pmod(row_hash, F.col("_parts")).cast("int"))
-        .join(F.broadcast(assignment.select("_day", "_part", "batch")), ["_day", "_part"])
-        .drop("_day", "_parts", "_part")
-        .checkpoint()
-    )
-    return assigned, sorted({b for *_, b in plan})
+    number = F.coalesce(*[
+        F.when(F.col("_day") >= d, F.pmod(row_hash, F.lit(parts)).cast("int") + first) for d, parts, first in reversed(plan)
+    ])
+    return keyed.withColumn("batch", number).drop("_day").checkpoint(), list(range(last))
 
 
 def stage_in_batches(spark: SparkSession, files: DataFrame, pending: DataFrame, per_batch: int, arrays: list[str],
@@ -122,7 +120,7 @@ def stage_in_batches(spark: SparkSession, files: DataFrame, pending: DataFrame,
 def _stage_pending(spark: SparkSession, files: DataFrame, store: Store, *args, **options) -> Iterator[StagedDocuments]:
     """``stage_in_batches`` for every file that ``store`` has not committed yet."""
     committed = store.committed_keys().withColumnRenamed("key", "path")
-    pending = files.select("path", "modificationTime").join(committed, "path", "left_anti")
+    pending = files.select("path", "modificationTime").join(committed.hint("merge"), "path", "left_anti")
     return stage_in_batches(spark, files, pending, *args, **options)
 
 

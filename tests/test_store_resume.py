@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pricelens import jobs
 from pricelens.operators import landing, toc
 from pricelens.plans import loaders, merges
+from pricelens.plans.store import Store
 from pricelens.schemas import PLAN_COLUMNS
 from pricelens.session import new_work_folder
+from pricelens.sources.splitter import split_documents
 from tests.documents import gz, landed
 from tests.oracle import _norm
 
@@ -144,3 +146,35 @@ def test_npi_directory_batches_and_repeats(spark, small):
     for s in sources + sources[:1]:
         d = merges.merge_npi_directory(spark, refs.filter(F.col("source") == s), order.filter(F.col("source") == s), root)
     assert bag(d) == one
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_rows_are_joined_to_the_log_only_where_a_key_was_replaced(spark):
+    store = Store(spark, new_work_folder(spark, "read-test"), {"t": "v bigint"})
+
+    def commit(key, version, value):
+        log = spark.createDataFrame([(key, version, None)], "key string, version string, info string")
+        store.commit({"t": log.selectExpr(f"{value}L AS v", "key AS _key", "version AS _version")}, log)
+
+    commit("a", "1", 1)
+    commit("b", "1", 2)
+    assert "Join" not in physical_plan(store.read("t"))
+    assert bag(store.read("t")) == {(1,): 1, (2,): 1}
+    commit("a", "2", 3)
+    commit("a", "2", 4)  # an equal version changes nothing
+    commit("b", "0", 5)
+    assert bag(store.read("t")) == {(3,): 1, (2,): 1}
+
+
+def test_batches_are_numbered_and_staged_without_passing_files_through_the_driver(spark):
+    days = [landed(spark, {f"{d}_F{i}_allowed-amounts.json.gz": gz('{"out_of_network": []}') for i in range(4)}) for d in range(3)]
+    later = [day.withColumn("modificationTime", F.col("modificationTime") + F.make_dt_interval(F.lit(d))) for d, day in enumerate(days)]
+    files = landing.files_of_kind(later[0].union(later[1]).union(later[2]), landing.KIND_ALLOWED)
+    numbered, ids = loaders.number_batches(files.select("path", "modificationTime"), 3, ["modificationTime", "path"])
+    assert numbered.count() == 12 and {r.batch for r in numbered.collect()} <= set(ids) and len(ids) == 6
+    rows = split_documents(files.join(numbered.select("path", "batch").hint("merge"), "path"), ["out_of_network"])
+    assert {(r.path, r.batch) for r in rows.collect()} == {(r.path, r.batch) for r in numbered.collect()}
+    assert "Broadcast" not in physical_plan(rows)
