@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import id_text, id_text_list, join_codes, whole_number, ymd_date
-from pricelens.operators.joins import broadcast_if_small, dealt_out
+from pricelens.operators.joins import broadcast_if_small, dealt_out, spread_over_tasks
 from pricelens.schemas import (
     DOCUMENT_HEADER_SCHEMA,
     IN_NETWORK_ITEM_SCHEMA,
@@ -76,15 +76,20 @@ def in_network_files(headers: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def flatten_provider_references(refs: DataFrame, files: DataFrame, with_path: bool = False) -> DataFrame:
+def _with_files(elements: DataFrame, dim: DataFrame, spread: bool) -> DataFrame:
+    """Staged ``elements`` with the values of their file."""
+    return spread_over_tasks(elements, dim, "element") if spread else elements.join(broadcast_if_small(dim), "path")
+
+
+def flatten_provider_references(refs: DataFrame, files: DataFrame, with_path: bool = False, spread: bool = False) -> DataFrame:
     """``provider_references`` elements (path, element) -> one row per
     provider group: tin_value, tin_type, npi_lst, provider_group_id, source.
 
     NPIs stay a list, each cut to its first 10 characters; an empty or
-    absent list keeps its row.
+    absent list keeps its row.  ``spread`` as in ``flatten_in_network_rates``.
     """
-    dim = broadcast_if_small(files.select("path", "source"))
-    parsed = refs.select("path", F.from_json("element", PROVIDER_REFERENCE_SCHEMA).alias("r")).join(dim, "path")
+    elements = _with_files(refs.select("path", "element"), files.select("path", "source"), spread)
+    parsed = elements.select("path", "source", F.from_json("element", PROVIDER_REFERENCE_SCHEMA).alias("r"))
     groups = parsed.select(
         "path", "source", whole_number("r.provider_group_id").alias("provider_group_id"),
         F.explode("r.provider_groups").alias("g"),
@@ -100,7 +105,9 @@ def flatten_provider_references(refs: DataFrame, files: DataFrame, with_path: bo
     ).select(*PROVIDER_REFERENCES_COLUMNS, *extra)
 
 
-def flatten_in_network_rates(items: DataFrame, files: DataFrame, with_path: bool = False, by_code: bool = False) -> DataFrame:
+def flatten_in_network_rates(
+    items: DataFrame, files: DataFrame, with_path: bool = False, by_code: bool = False, spread: bool = False
+) -> DataFrame:
     """``in_network`` elements (path, element) -> one row per item x
     negotiated rate x price x provider reference id (in_network_rates).
 
@@ -110,10 +117,12 @@ def flatten_in_network_rates(items: DataFrame, files: DataFrame, with_path: bool
     Every value is computed at the level it belongs to, before the next explode.
     With ``by_code``, prices are shuffled by source and billing code before they are
     repeated for each of their provider references: grouping the rows by these two
-    and any other columns then needs no shuffle of its own.
+    and any other columns then needs no shuffle of its own.  With ``spread``, items are
+    dealt evenly over all tasks before they are parsed, for rows that are written as they come.
     """
-    dim = broadcast_if_small(files.select("path", "source", "reporting_entity_name", "reporting_entity_type"))
-    parsed = items.select("path", F.from_json("element", IN_NETWORK_ITEM_SCHEMA).alias("it")).join(dim, "path")
+    dim = files.select("path", "source", "reporting_entity_name", "reporting_entity_type")
+    elements = _with_files(items.select("path", "element"), dim, spread)
+    parsed = elements.select(*dim.columns, F.from_json("element", IN_NETWORK_ITEM_SCHEMA).alias("it"))
     columns = [
         "path", "source", "reporting_entity_name", "reporting_entity_type",
         "negotiation_arrangement", "name", "billing_code_type", "billing_code_type_version",

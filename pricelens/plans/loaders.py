@@ -341,7 +341,7 @@ def load_in_network(
         cid = store.begin()
         for table in tables:
             section, rows_of = flatten[table]
-            rows = rows_of(staged.section(section), dim, with_path=True)  # dim names the accepted files
+            rows = rows_of(staged.section(section), dim, with_path=True, spread=True)  # dim names the accepted files
             store.write(cid, table, rows.withColumn("_key", F.col("path")).withColumn("_version", F.lit("")))
         hook("data_written")
         store.finish(cid, log)

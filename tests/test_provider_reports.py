@@ -190,3 +190,15 @@ def test_rates_are_read_before_they_are_repeated_for_providers(spark):
     files = spark.createDataFrame([("p", "f", "n", "t")], "path string, source string, reporting_entity_name string, reporting_entity_type string")
     plan = in_network.flatten_in_network_rates(items, files)._jdf.queryExecution().optimizedPlan().toString()
     assert "AS negotiated_rate#" in plan and "AS negotiated_rate#" not in plan.partition("Generate explode(")[0]
+
+
+def test_items_spread_over_tasks_give_the_same_rows(spark):
+    price = {"negotiated_rate": 5, "negotiated_type": "fee"}
+    items = [("p", json.dumps({"billing_code": str(i), "negotiated_rates": [
+        {"provider_references": [1, 2], "negotiated_prices": [price]}]})) for i in range(40)]
+    items = spark.createDataFrame(items + items[:3], "path string, element string")
+    files = spark.createDataFrame([("p", "f", "n", "t")], "path string, source string, reporting_entity_name string, reporting_entity_type string")
+    spread = in_network.flatten_in_network_rates(items, files, spread=True)
+    assert rows(spread) == rows(in_network.flatten_in_network_rates(items, files)) and spread.count() == 86
+    assert spread.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+    assert "Broadcast" not in spread._jdf.queryExecution().executedPlan().toString()
