@@ -202,3 +202,11 @@ def test_items_spread_over_tasks_give_the_same_rows(spark):
     assert rows(spread) == rows(in_network.flatten_in_network_rates(items, files)) and spread.count() == 86
     assert spread.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
     assert "Broadcast" not in spread._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rates_are_not_sorted_to_meet_their_providers(spark):
+    rates = spark.createDataFrame([("f", 1, "CPT", "A", None, "negotiated", 10.0)], RATES)
+    refs = spark.createDataFrame([("f", 1, "t", ["1", "2"])], REFS)
+    found = analytics.rates_with_providers(rates, refs)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.npi for r in found.collect()] == ["1", "2"]
